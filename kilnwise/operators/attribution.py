@@ -281,6 +281,7 @@ def _shap_batches(btab, key: str):
                     "feature": np.tile(np.array(tab.names, dtype=object), n),
                     "shap_value": phi.ravel(),
                     "base_value": np.full(n * m, base),
+                    "feature_value": X[:, name_idx].ravel(),
                 }
             )
 
@@ -288,7 +289,11 @@ def _shap_batches(btab, key: str):
 
 
 def shap_values(lots: DataFrame, model: TreeModel, key: str = "lot_no", tables: ShapTables | None = None) -> DataFrame:
-    """Long (key, feature, shap_value, base_value) for every row and model feature."""
+    """Long (key, feature, shap_value, base_value, feature_value) per row and model feature.
+
+    The row's own feature value rides along so chart tables need no join
+    back to the wide lot table.
+    """
     spark = lots.sparkSession
     ship_package(spark)
     tab = tables or build_tables(model)
@@ -299,6 +304,7 @@ def shap_values(lots: DataFrame, model: TreeModel, key: str = "lot_no", tables:
             T.StructField("feature", T.StringType()),
             T.StructField("shap_value", T.DoubleType()),
             T.StructField("base_value", T.DoubleType()),
+            T.StructField("feature_value", T.DoubleType()),
         ]
     )
     cols = list(dict.fromkeys([key, *model.inputs]))

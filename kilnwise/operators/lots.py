@@ -102,9 +102,15 @@ def build_lot_dataset(
     required: Sequence[str] = REQUIRED_CHANNELS,
     optional: Sequence[str] = OPTIONAL_CHANNELS,
 ) -> DataFrame:
-    """The lot dataset: one row per labelled lot with weighted features and rate."""
+    """The lot dataset: one row per labelled lot with weighted features and rate.
+
+    The run-level join is checkpointed once: the readings are scanned and
+    reduced a single time, and both the weight medians and the roll-up read
+    the small run-level table.
+    """
     features = feature_names(required, optional)
-    weights = lot_weights(join_run_labels(run_stats, labels))
+    joined = join_run_labels(run_stats, labels).checkpoint(eager=True)
+    weights = lot_weights(joined)
     agg = weights.groupBy(LOT).agg(*rate_aggs(), *weighted_feature_aggs(features))
     return _with_rate(agg).select(
         LOT, "work_date", "last_ts", *QUANTITIES, "defect_rate", *features

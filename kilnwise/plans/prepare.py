@@ -135,6 +135,11 @@ def build_lot_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.build_lot_dataset(stats, tables.labels(spark, data_dir))
 
 
+def lot_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lot dataset checkpointed once, for jobs that read it several times."""
+    return build_lot_dataset(spark, data_dir).checkpoint(eager=True)
+
+
 def zone_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.zone_differences(build_lot_dataset(spark, data_dir))
 
@@ -145,8 +150,7 @@ def format_lot_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_lot_dataset(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The lot dataset with its stratum and split columns (not written)."""
-    lots = build_lot_dataset(spark, data_dir)
-    return stratified_split(lots, seed=seed, keep_columns=True)
+    return stratified_split(lot_table(spark, data_dir), seed=seed, keep_columns=True)
 
 
 def prepare_lot_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -162,6 +166,7 @@ def prepare_lot_dataset(spark: SparkSession, data_dir: str, out_dir: str | None
     clean = R.ingest(raw, required, OPTIONAL_CHANNELS)
     stats = RS.run_statistics(clean, required, OPTIONAL_CHANNELS)
     lots = L.build_lot_dataset(stats, tables.labels(spark, data_dir), required, OPTIONAL_CHANNELS)
+    lots = lots.checkpoint(eager=True)
     split = stratified_split(lots, seed=42, keep_columns=True).drop("stratum")
     path = os.path.join(out_dir, "lots")
     store.write_lot_table(split, path)
@@ -171,3 +176,11 @@ def prepare_lot_dataset(spark: SparkSession, data_dir: str, out_dir: str | None
 def write_lot_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The split lot table as written (partitioned by split) and read back."""
     return prepare_lot_dataset(spark, data_dir, out_dir)
+
+
+def read_lot_split(spark: SparkSession, data_dir: str, split: str = "validation") -> DataFrame:
+    """One split of the stored lot table by name or alias (written first if needed)."""
+    store.canonical_split(split)
+    out_dir = new_run_dir(spark, "prepare")
+    prepare_lot_dataset(spark, data_dir, out_dir)
+    return store.read_lot_split(spark, os.path.join(out_dir, "lots"), split)

@@ -183,6 +183,35 @@ WITH lots AS ({BUILD_LOT_DATASET}),
      edges AS (SELECT d, list_sort(list_distinct(e)) AS m FROM q)
 SELECT lot_no, defect_rate,
        CASE WHEN d < 4 THEN 0
-            ELSE CAST(list_count(list_filter(m[2:len(m) - 1], x -> x < defect_rate)) AS INTEGER) END AS stratum
+            ELSE CAST(list_count(list_filter(m[2:len(m) - 1], lambda x: x < defect_rate)) AS INTEGER) END AS stratum
 FROM lots, edges
 """
+
+_FEATS = feature_names()
+
+ORDERED_RUN_READINGS = f"""
+WITH clean AS ({INGEST_READINGS})
+SELECT run_no, CAST(row_number() OVER (PARTITION BY run_no ORDER BY ts, logged_at,
+         {", ".join(f"{c} NULLS FIRST" for c in _ALL)}) AS INTEGER) AS seq,
+       ts, {", ".join(_ALL)}, logged_at
+FROM clean
+"""
+
+FEATURE_COLUMNS = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{f}', {i + 1})" for i, f in enumerate(_FEATS)
+) + ") AS t(feature, position)"
+
+SCALE_TARGET = f"""
+WITH lots AS ({BUILD_LOT_DATASET})
+SELECT lot_no, defect_rate, defect_rate * 100000 AS scaled_target, defect_rate * 100000 / 100000 AS restored FROM lots
+"""
+
+FEATURE_RANGES = f"""
+WITH lots AS ({BUILD_LOT_DATASET})
+{" UNION ALL ".join(f"SELECT '{f}' AS feature, min({f}) AS lo, max({f}) AS hi FROM lots" for f in _FEATS)}
+"""
+
+MEDIAN_PROFILE = f"""
+WITH lots AS ({BUILD_LOT_DATASET})
+{" UNION ALL ".join(f"SELECT '{f}' AS feature, median({f}) AS median FROM lots" for f in _FEATS)}
+"""
