@@ -1,0 +1,74 @@
+"""A keyed table maintained as committed versions, one per batch id.
+
+Each batch writes a complete new version ``v=<batch_id>`` computed from the
+newest committed version before it, then drops a commit marker. Replaying a
+batch id rewrites the same version from the same predecessor, so replays
+are harmless; readers only see committed versions.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_MARK = "_COMMITTED"
+
+
+def _local(path: str) -> str:
+    return path[5:] if path.startswith("file:") else path
+
+
+def committed_versions(root: str) -> list[int]:
+    base = _local(root)
+    if not os.path.isdir(base):
+        return []
+    out = []
+    for name in os.listdir(base):
+        if name.startswith("v=") and os.path.exists(os.path.join(base, name, _MARK)):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def latest_before(root: str, batch_id: int) -> int | None:
+    older = [v for v in committed_versions(root) if v < batch_id]
+    return older[-1] if older else None
+
+
+def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    versions = committed_versions(root)
+    if not versions:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(os.path.join(root, f"v={versions[-1]}", "data"))
+
+
+def merge_version(
+    spark: SparkSession, root: str, batch_id: int, updates: DataFrame, keys: list[str], replaced: DataFrame | None = None
+) -> None:
+    """Write version ``batch_id``: the previous rows whose keys are not replaced, plus ``updates``.
+
+    ``replaced`` names the keys to drop (default: the keys of ``updates``).
+    """
+    prev_v = latest_before(root, batch_id)
+    drop_keys = (replaced if replaced is not None else updates).select(*keys).distinct()
+    if prev_v is None:
+        merged = updates
+    else:
+        prev = spark.read.schema(updates.schema).parquet(os.path.join(root, f"v={prev_v}", "data"))
+        merged = prev.join(drop_keys, keys, "left_anti").unionByName(updates)
+    target = os.path.join(root, f"v={batch_id}")
+    merged.write.mode("overwrite").parquet(os.path.join(target, "data"))
+    open(os.path.join(_local(target), _MARK), "w").close()
+
+
+def batch_folder(root: str, batch_id: int) -> str:
+    return os.path.join(root, f"batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+    """All batch folders below ``root`` as one table (empty when none)."""
+    if not os.path.isdir(_local(root)) or not any(n.startswith("batch=") for n in os.listdir(_local(root))):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root).select(*[F.col(f.name) for f in schema.fields])
