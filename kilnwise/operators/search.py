@@ -1,6 +1,6 @@
 """Setting search: candidate scoring, the per-lot search, grids and requests.
 
-The reference searched one lot at a time. Here the lots are the
+A search per lot in turn would not scale. Here the lots are the
 data-parallel axis: each search round is one (lot x trial) table scored in
 a narrow pass, and per-lot winners come from partial aggregates. Trial
 values are hashes of (seed, lot, trial, feature), so a retried task or a

@@ -1,4 +1,4 @@
-"""Reference SQL of the model and request jobs, in DuckDB dialect.
+"""Expected-result SQL of the model and request jobs, in DuckDB dialect.
 
 Tree scoring is a recursive descent: every (model, lot, tree) starts at
 node 0 and follows the split rule until a leaf. The saved models fix the

@@ -1,4 +1,4 @@
-"""Reference SQL of the prepare stage, as plain DuckDB-dialect statements.
+"""Expected-result SQL of the prepare stage, as plain DuckDB-dialect statements.
 
 Each constant states what a prepare job returns over views named like the
 line's tables (``furnace_readings``, ``run_labels``, ``sensor_tags``). The

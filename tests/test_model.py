@@ -164,7 +164,7 @@ def test_large_model_additivity_and_paths(spark, small_dir):
         (modeling.latest_model_nodes, model_sql.LATEST_MODEL_NODES),
     ],
 )
-def test_model_jobs_match_reference_sql(spark, small_dir, job, sql):
+def test_model_jobs_match_expected_sql(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), duck(small_dir).execute(sql).fetchall())
 
 

@@ -1,4 +1,4 @@
-"""Cleaning, run statistics and the lot roll-up on hand-made cases and against reference SQL."""
+"""Cleaning, run statistics and the lot roll-up on hand-made cases and against expected-result SQL."""
 
 from __future__ import annotations
 
@@ -128,7 +128,7 @@ def test_exact_median_per_group(spark):
         (P.ordered_run_readings, SQL.ORDERED_RUN_READINGS),
     ],
 )
-def test_prepare_jobs_match_reference_sql(spark, folder, job, sql):
+def test_prepare_jobs_match_expected_sql(spark, folder, job, sql):
     d = os.path.join(data_root(), folder)
     assert_same(job(spark, d), duck(d).execute(sql).fetchall())
 
