@@ -68,6 +68,22 @@ class TreeModel:
         used = {int(f) for f in self.feat[~self.is_leaf].ravel() if f >= 0}
         return [self.inputs[i] for i in sorted(used)]
 
+    def subset(self, trees: np.ndarray) -> TreeModel:
+        """The model restricted to the given tree positions (base score kept)."""
+        k = np.asarray(trees, dtype=np.int64)
+        return TreeModel(
+            self.model_id, self.base_score, self.scale_factor, self.learning_rate, self.max_depth,
+            self.feature_names, self.inputs, self.feat[k], self.thr[k], self.left[k], self.right[k],
+            self.missing_left[k], self.leaf[k], self.cover[k], self.gain[k], self.is_leaf[k],
+            self.depth, [self.node_ids[i] for i in k],
+        )
+
+    def trees_using(self, features: Sequence[str]) -> np.ndarray:
+        """Positions of the trees with a split on any of ``features``."""
+        idx = [self.inputs.index(f) for f in features if f in self.inputs]
+        uses = np.isin(self.feat, idx) & ~self.is_leaf
+        return np.flatnonzero(uses.any(axis=1))
+
     def truncated(self, n_trees: int) -> TreeModel:
         """The model restricted to its first ``n_trees`` trees."""
         k = n_trees

@@ -210,6 +210,12 @@ def _grid_batches(bmodel, grid: dict, block: int = 16):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = bmodel.value
         ia, ib = model.inputs.index(grid["a"]), model.inputs.index(grid["b"])
+        # Only trees splitting on a or b change across the grid; the others add
+        # a per-lot constant that is scored once per lot.
+        varying = model.trees_using([grid["a"], grid["b"]])
+        fixed = np.setdiff1d(np.arange(model.n_trees), varying)
+        grid_model = model.subset(varying)
+        fixed_model = model.subset(fixed)
         av = np.repeat(np.asarray(grid["a_values"]), GRID)
         bv = np.tile(np.asarray(grid["b_values"]), GRID)
         cells = GRID * GRID
@@ -218,6 +224,7 @@ def _grid_batches(bmodel, grid: dict, block: int = 16):
                 continue
             X = M.feature_matrix(pdf, model.inputs)
             base = M.predict_rate(model, X)
+            const = M.leaf_values(fixed_model, X).sum(axis=1)
             best_p = np.empty(len(pdf))
             best_k = np.empty(len(pdf), dtype=np.int64)
             for lo in range(0, len(pdf), block):
@@ -225,7 +232,8 @@ def _grid_batches(bmodel, grid: dict, block: int = 16):
                 g = np.repeat(rows, cells, axis=0)
                 g[:, ia] = np.tile(av, len(rows))
                 g[:, ib] = np.tile(bv, len(rows))
-                p = M.predict_rate(model, g).reshape(len(rows), cells)
+                varying_sum = M.leaf_values(grid_model, g).sum(axis=1).reshape(len(rows), cells)
+                p = (model.base_score + const[lo : lo + block, None] + varying_sum) / model.scale_factor
                 k = np.argmin(p, axis=1)
                 best_k[lo : lo + block] = k
                 best_p[lo : lo + block] = p[np.arange(len(rows)), k]
@@ -267,7 +275,10 @@ def grid_search(lots: DataFrame, model: M.TreeModel, grid: dict) -> DataFrame:
         ]
     )
     cols = list(dict.fromkeys([LOT, *model.inputs]))
-    return lots.select(*cols).mapInPandas(_grid_batches(bmodel, grid), schema)
+    # Scoring 1,600 points per lot is compute-heavy for few rows: spread the
+    # lots over at least every core (a round-robin shuffle of the lot table).
+    tasks = max(lots.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return lots.select(*cols).repartition(tasks).mapInPandas(_grid_batches(bmodel, grid), schema)
 
 
 # ---------------------------------------------------------------- requests

@@ -233,3 +233,23 @@ def test_boosting_beats_the_mean_on_a_planted_signal(spark):
     y = test["defect_rate"].to_numpy()
     train_mean = lots.where(F.col("split") == "train").agg(F.avg("defect_rate")).first()[0]
     assert np.sqrt(np.mean((y - pred) ** 2)) < 0.6 * np.sqrt(np.mean((y - train_mean) ** 2))
+
+
+def test_grid_search_equals_brute_force(spark, small_dir):
+    lots = prepare.lot_table(spark, small_dir)
+    model = modeling.load_latest(spark, small_dir)
+    grid = S.surface_grid(lots, RP.shap_importance(A.shap_values(lots, model)))
+    fast = {r["lot_no"]: r for r in S.grid_search(lots, model, grid).collect()}
+    pdf = lots.orderBy("lot_no").limit(4).toPandas()
+    X = M.feature_matrix(pdf, model.inputs)
+    ia, ib = model.inputs.index(grid["a"]), model.inputs.index(grid["b"])
+    for r in range(len(pdf)):
+        g = np.repeat(X[r : r + 1], 1600, axis=0)
+        g[:, ia] = np.repeat(grid["a_values"], 40)
+        g[:, ib] = np.tile(grid["b_values"], 40)
+        p = M.predict_rate(model, g)
+        k = int(np.argmin(p))
+        got = fast[pdf["lot_no"][r]]
+        assert got["predicted_defect_rate"] == pytest.approx(p[k], abs=1e-15)
+        assert (got["a_value"], got["b_value"]) == (g[k, ia], g[k, ib])
+        assert got["improvement"] == pytest.approx(M.predict_rate(model, X[r : r + 1])[0] - p[k], abs=1e-15)
