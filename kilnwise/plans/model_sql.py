@@ -123,3 +123,30 @@ f AS (SELECT col || '_mean' AS feature, tag_label, k, 0 AS s FROM c
       UNION ALL SELECT col || '_std', tag_label, k, 1 FROM c)
 SELECT feature, tag_label, CAST(row_number() OVER (ORDER BY k, s) AS INTEGER) AS position FROM f
 """
+
+
+def _t(x: str) -> str:
+    return f"(sign({x}) * greatest(abs({x}) - 0.5, 0))"
+
+
+BEST_REGULARIZED_SPLITS = f"""
+WITH lots AS ({BUILD_LOT_DATASET}),
+m AS (SELECT avg(defect_rate * 100000) AS p FROM lots),
+g AS (SELECT l.lot_no, m.p - l.defect_rate * 100000 AS g, {", ".join("l." + f for f in feature_names())} FROM lots l, m),
+long AS (UNPIVOT g ON {_FEATS} INTO NAME feature VALUE value),
+pv AS (SELECT feature, value, sum(g) AS gs, CAST(count(*) AS DOUBLE) AS h FROM long GROUP BY feature, value),
+run AS (
+  SELECT feature, value,
+         sum(gs) OVER (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS gl,
+         sum(h) OVER (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hl,
+         sum(gs) OVER (PARTITION BY feature) AS gt, sum(h) OVER (PARTITION BY feature) AS ht,
+         lead(value) OVER (PARTITION BY feature ORDER BY value) AS nv
+  FROM pv),
+c AS (SELECT feature, (value + nv) / 2 AS threshold, gl, hl, gt - gl AS gr, ht - hl AS hr, gt, ht
+      FROM run WHERE nv IS NOT NULL AND hl >= 5 AND ht - hl >= 5),
+s AS (SELECT *, {_t("gl")} ^ 2 / (hl + 3) + {_t("gr")} ^ 2 / (hr + 3) - {_t("gt")} ^ 2 / (ht + 3) AS gain FROM c),
+b AS (SELECT *, row_number() OVER (PARTITION BY feature ORDER BY gain DESC, threshold) AS rn FROM s)
+SELECT feature, threshold, gain, CAST(hl AS BIGINT) AS left_count, CAST(hr AS BIGINT) AS right_count,
+       -0.1 * {_t("gl")} / (hl + 3) AS left_weight, -0.1 * {_t("gr")} / (hr + 3) AS right_weight
+FROM b WHERE rn = 1
+"""

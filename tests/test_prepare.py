@@ -150,3 +150,13 @@ def test_written_lot_table_reads_back_by_split(spark, small_dir, tmp_path):
     with pytest.raises(ValueError):
         store.read_lot_split(spark, str(tmp_path / "prep" / "lots"), "holdout")
     assert lots.where(F.col("split").isNull()).count() == 0
+
+
+def test_run_statistics_plan_prunes_columns_and_stays_in_the_jvm(spark, small_dir):
+    plan = P.run_statistics(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "MapInPandas" not in plan
+    scan = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert scan, plan
+    read_schema = scan[0].split("ReadSchema:")[1]
+    assert "dryer_1_zone_op" not in read_schema and "run_no" in read_schema
+    assert "IsNotNull(run_no)" in scan[0]
