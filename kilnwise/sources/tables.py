@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from kilnwise.schemas import TABLE_SCHEMAS
 
@@ -18,9 +19,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Parquet keeps column pruning and filter pushdown; the declared schema
     makes a type drift in the export an error rather than a silent cast.
+    Only declared columns that the files really have are scanned (their
+    names come from the Parquet footer), so an absent column stays absent
+    instead of turning into NULLs, and a missing required channel can be
+    reported as an error.
     """
-    schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    present = set(spark.read.parquet(path).columns)
+    fields = [f for f in TABLE_SCHEMAS[name].fields if f.name in present]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,3 +160,12 @@ def test_run_statistics_plan_prunes_columns_and_stays_in_the_jvm(spark, small_di
     read_schema = scan[0].split("ReadSchema:")[1]
     assert "dryer_1_zone_op" not in read_schema and "run_no" in read_schema
     assert "IsNotNull(run_no)" in scan[0]
+
+
+def test_scan_keeps_absent_columns_absent(spark, small_dir, tmp_path):
+    raw = P.tables.readings(spark, small_dir).drop("quench_cp", "washer_temp")
+    raw.write.parquet(str(tmp_path / "furnace_readings.parquet"))
+    scanned = P.tables.readings(spark, str(tmp_path))
+    assert "quench_cp" not in scanned.columns and "washer_temp" not in scanned.columns
+    with pytest.raises(ValueError):
+        R.select_channels(scanned)
