@@ -1,4 +1,8 @@
-"""Builders of small hand-made inputs with the declared schemas."""
+"""Builders of small hand-made inputs with the declared schemas.
+
+All readings and labels built here are made up for the tests; the channel
+values only sit near the line's usual magnitudes.
+"""
 
 from __future__ import annotations
 
