@@ -2,8 +2,9 @@
 
 Jobs write under the shared folder the cluster names in
 ``spark.checkpoint.dir``: it is reachable from every executor and survives
-the loss of one. A private folder is only made when the session names none,
-as in a local test session.
+the loss of one. Where the session names none, a folder below the warehouse
+is used. The folder may lie in any store that Spark reads, so paths are only
+ever handed to Spark.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -22,16 +24,15 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = spark.conf.get(_CONF, None) or sc.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="kilnwise-")
+        current = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_kilnwise"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
     return current
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one job's outputs below the shared folder."""
-    base = shared_dir(spark)
-    return os.path.join(base, "kilnwise", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """The name of a fresh folder for one job's outputs below the shared folder."""
+    return f"{shared_dir(spark).rstrip('/')}/kilnwise/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()
@@ -42,31 +43,20 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run pandas code inside tasks pickle functions by module
     reference, so executors need the package. It is zipped once per
-    application into the shared folder and added with ``addPyFile``, the
-    same mechanism as ``--py-files``.
+    application on the driver, and ``addPyFile`` sends it to the executors,
+    the same mechanism as ``--py-files``.
     """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    try:
-        import kilnwise as pkg
-
-        pkg_dir = os.path.dirname(os.path.abspath(pkg.__file__))
-        target = os.path.join(shared_dir(spark), "kilnwise-py", app)
-        local_target = target.replace("file:", "", 1) if target.startswith("file:") else target
-        os.makedirs(local_target, exist_ok=True)
-        archive = os.path.join(local_target, "kilnwise.zip")
-        if not os.path.exists(archive):
-            import zipfile
-
-            with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-                root = os.path.dirname(pkg_dir)
-                for dirpath, _dirs, files in os.walk(pkg_dir):
-                    for f in files:
-                        if f.endswith((".py", ".sql")):
-                            full = os.path.join(dirpath, f)
-                            zf.write(full, os.path.relpath(full, root))
-        sc.addPyFile(archive)
-    finally:
-        _SHIPPED.add(app)
+    pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    root = os.path.dirname(pkg_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="kilnwise-py-"), "kilnwise.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
