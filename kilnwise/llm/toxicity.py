@@ -28,7 +28,7 @@ from kilnwise.sources.workspace import ship_package
 WINDOW, STRIDE = 48, 32
 LEADING_BYTES = (5, 4)
 WIDTH, HIDDEN = 4, 6
-SAMPLE_PER_CLASS = 2_000
+SAMPLE_PER_CLASS = 1_000
 LEAST_DOCS = 3
 BATCH, LEAST_STEPS = 256, 20
 
@@ -223,15 +223,17 @@ def score(model: Model, texts: list[str | None]) -> np.ndarray:
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Model:
-    """Train on labelled documents, up to ``per_class`` of each class, chosen by a hash of the id.
+    """Train on the documents of up to ``per_class`` labels of each class, chosen by a hash of the id.
 
-    Labels other than 0 and 1 and rows without an id are left out; with no labelled
-    document of a class every text scores alike.
+    Labels other than 0 and 1 and rows without an id are left out; without any label every
+    text scores alike.
     """
-    marks = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("_id"), F.col("toxic").alias("_toxic"))
-    known = docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("_id"))
-    order = [F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"), "_toxic"]
-    rows = [r for c in (0, 1) for r in known.where(F.col("_toxic") == c).orderBy(*order).limit(per_class).select("text", "_toxic").collect()]
+    order = [F.xxhash64("_id"), "_id", "_toxic"]
+    marks = labels.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("_id"), F.col("toxic").alias("_toxic")).distinct()
+    zero, one = (marks.where(F.col("_toxic") == c).orderBy(*order).limit(per_class) for c in (0, 1))
+    # At most twice ``per_class`` ids are broadcast; texts stay where they are.
+    known = docs.select("doc_id", "text").join(F.broadcast(zero.unionByName(one)), F.col("doc_id") == F.col("_id"))
+    rows = known.orderBy(*order, F.xxhash64("text")).limit(2 * per_class).select("text", "_toxic").collect()
     return train([r[0] for r in rows], np.array([r[1] for r in rows], dtype=np.int64))
 
 
