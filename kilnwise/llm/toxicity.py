@@ -28,7 +28,7 @@ from kilnwise.sources.workspace import ship_package
 WINDOW, STRIDE = 48, 32
 LEADING_BYTES = (5, 4)
 WIDTH, HIDDEN = 4, 6
-SAMPLE_PER_CLASS = 1_000
+SAMPLE_PER_CLASS = 2_000
 LEAST_DOCS = 3
 BATCH, LEAST_STEPS = 256, 20
 
@@ -139,9 +139,9 @@ def _gather(vectors: list[np.ndarray], ids: list[np.ndarray], first: np.ndarray,
 
 def _typical(keys_of_words: np.ndarray, owner: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys that several texts hold and how much more toxic than clean texts hold them (log ratio)."""
-    pairs = np.unique(np.stack([keys_of_words, owner.astype(np.uint64)], axis=1), axis=0)
-    keys, at = np.unique(pairs[:, 0], return_inverse=True)
-    toxic = label[pairs[:, 1].astype(np.int64)] == 1
+    once = np.unique(lexer.mix(keys_of_words + lexer.mix(owner.astype(np.uint64))), return_index=True)[1]
+    keys, at = np.unique(keys_of_words[once], return_inverse=True)
+    toxic = label[owner[once]] == 1
     hits = np.bincount(at, weights=toxic, minlength=len(keys))
     misses = np.bincount(at, weights=~toxic, minlength=len(keys))
     clean_per_toxic = max(1, (label == 0).sum()) / max(1, (label == 1).sum())
@@ -156,6 +156,7 @@ def train(texts: list[str | None], labels: np.ndarray, epochs: int = 8, seed: in
     parts = [lexer.words(texts[s]) for s in lexer.blocks(texts)]
     counts = np.concatenate([p.counts for p in parts]) if parts else np.zeros(0, dtype=np.int64)
     kinds = [np.concatenate(k) for k in zip(*map(_inputs, parts), strict=True)] if parts else [np.zeros(0, np.uint64)] * 3
+    del parts
     word_owner = np.repeat(np.arange(len(counts)), counts)
     keys, vectors, ids = [], [], []
     for kind in kinds:
