@@ -18,6 +18,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -35,7 +36,7 @@ from kilnwise.sources.workspace import new_run_dir, ship_package
 SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 END_ID = 2
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 class Encoder(dict):
@@ -77,6 +78,12 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, self.piece.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def encoder_for(definition: str) -> Encoder:
+    """The worker's encoder; later tasks of the same worker find its pieces again."""
+    return Encoder(definition)
+
+
 class TokenFileWriter:
     def __init__(self, out: BinaryIO, id_bytes: int):
         self.out, self.id_bytes = out, id_bytes
@@ -149,7 +156,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
         definition = spark.sparkContext.broadcast(f.read())
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, writer, uri, tokens = Encoder(definition.value), None, "", 0
+        encoder, writer, uri, tokens = encoder_for(definition.value), None, "", 0
         end = array(encoder.type, [end_id]).tobytes()
         for batch in batches:
             if writer is None:
