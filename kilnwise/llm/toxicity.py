@@ -30,6 +30,7 @@ LEADING_BYTES = (5, 4)
 WIDTH, HIDDEN = 4, 6
 SAMPLE_PER_CLASS = 2_000
 LEAST_DOCS = 3
+PRIOR_DOCS = 4
 BATCH, LEAST_STEPS = 256, 20
 
 
@@ -146,8 +147,8 @@ def _typical(keys_of_words: np.ndarray, owner: np.ndarray, label: np.ndarray) ->
     misses = np.bincount(at, weights=~toxic, minlength=len(keys))
     clean_per_toxic = max(1, (label == 0).sum()) / max(1, (label == 1).sum())
     keep = hits + misses >= LEAST_DOCS
-    # One imagined toxic text and its share of clean ones draw rare keys towards 0.
-    return keys[keep], np.log((hits + 1) * clean_per_toxic / (misses + clean_per_toxic))[keep]
+    # A few imagined toxic texts and their share of clean ones draw rare keys towards 0.
+    return keys[keep], np.log((hits + PRIOR_DOCS) * clean_per_toxic / (misses + PRIOR_DOCS * clean_per_toxic))[keep]
 
 
 def train(texts: list[str | None], labels: np.ndarray, epochs: int = 8, seed: int = 7) -> Model:
@@ -197,7 +198,7 @@ def train(texts: list[str | None], labels: np.ndarray, epochs: int = 8, seed: in
                 s += 0.01 * (g[k] ** 2 - s)
                 net[k] = net[k] - 0.02 * (m / (1 - 0.9**done)) / (np.sqrt(s / (1 - 0.99**done)) + 1e-7)
             for v, i in zip(vectors, ids, strict=True):
-                np.add.at(v, i[at[there]], -0.5 * d_x[:, there].T)
+                np.add.at(v, i[at[there]], -0.1 * d_x[:, there].T)
                 v[0] = 0
     return Model(keys, vectors, net)
 
