@@ -138,7 +138,7 @@ def format_lot_table(lots: DataFrame, features: Sequence[str] | None = None) ->
     return lots.select(
         LOT,
         F.date_format("work_date", "yyyy-MM-dd").alias("work_date"),
-        F.date_format("last_ts", "yyyy-MM-dd HH:mm:ss").alias("last_ts"),
+        F.col("last_ts").cast("string").alias("last_ts"),
         *QUANTITIES,
         "defect_rate",
         *features,

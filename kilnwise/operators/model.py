@@ -5,12 +5,11 @@ is fixed by ``n_trees`` and ``max_depth`` (at most n_trees * (2^(depth+1)-1)
 nodes), so the node table is checked against that bound and then read to
 the driver and broadcast; the lots never leave the executors.
 
-Two scoring paths give the same numbers:
+Lots are scored by a vectorised descent of all trees at once, in Arrow
+batches that carry only the model's inputs.
 
-* small models compile to one SQL expression (a ``CASE`` per tree), which
-  stays inside whole-stage codegen;
-* large ones are scored in Arrow batches by ``mapInPandas`` with a
-  vectorised level-by-level descent of all trees at once.
+A split node that lacks its threshold or a child can't route a lot, so it
+counts as a leaf. A leaf without a value adds nothing.
 """
 
 from __future__ import annotations
@@ -20,17 +19,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kilnwise.sources.workspace import ship_package
 
-# Models with at most this many nodes are scored by a compiled SQL expression.
-EXPRESSION_NODE_LIMIT = 1024
-# Largest node table ever read to the driver.
-NODE_HARD_LIMIT = 5_000_000
-
 
 @dataclass
 class TreeModel:
@@ -84,16 +78,6 @@ class TreeModel:
         uses = np.isin(self.feat, idx) & ~self.is_leaf
         return np.flatnonzero(uses.any(axis=1))
 
-    def truncated(self, n_trees: int) -> TreeModel:
-        """The model restricted to its first ``n_trees`` trees."""
-        k = n_trees
-        return TreeModel(
-            self.model_id, self.base_score, self.scale_factor, self.learning_rate, self.max_depth,
-            self.feature_names, self.inputs, self.feat[:k], self.thr[:k], self.left[:k], self.right[:k],
-            self.missing_left[:k], self.leaf[:k], self.cover[:k], self.gain[:k], self.is_leaf[:k],
-            self.depth, self.node_ids[:k],
-        )
-
 
 def latest_model_id(models: DataFrame) -> str:
     """The largest model_id compared as text (ids are YYYYMMDD-HHMMSS)."""
@@ -143,7 +127,7 @@ def build_model(meta: dict, rows: Sequence[dict]) -> TreeModel:
         for r in nodes:
             i = pos[int(r["node_id"])]
             cover[t, i] = r["cover"] or 0.0
-            if r["feature"] is None:
+            if any(r[c] is None for c in ("feature", "threshold", "left_child", "right_child")):
                 leaf[t, i] = r["leaf_value"] or 0.0
                 left[t, i] = right[t, i] = i
             else:
@@ -195,7 +179,7 @@ def load_model(models: DataFrame, nodes: DataFrame, model_id: str | None = None)
     mine = model_nodes(nodes, model_id)
     bound = int(meta["n_trees"]) * (2 ** (int(meta["max_depth"]) + 1) - 1)
     count = mine.count()
-    if count > min(bound, NODE_HARD_LIMIT):
+    if count > bound:
         raise ValueError(f"model {model_id} has {count} nodes, more than its bound {bound}")
     rows = [r.asDict() for r in mine.collect()]
     return build_model(meta, rows)
@@ -238,51 +222,22 @@ def feature_matrix(pdf: pd.DataFrame, names: Sequence[str]) -> np.ndarray:
 # ---------------------------------------------------------------- Spark scoring
 
 
-def _tree_expr(model: TreeModel, t: int, i: int = 0) -> Column:
-    if model.is_leaf[t, i]:
-        return F.lit(float(model.leaf[t, i]))
-    x = F.col(model.inputs[int(model.feat[t, i])])
-    thr = F.lit(float(model.thr[t, i]))
-    if model.missing_left[t, i]:
-        cond = x.isNull() | F.isnan(x) | (x < thr)
-    else:
-        cond = x < thr
-    return F.when(cond, _tree_expr(model, t, int(model.left[t, i]))).otherwise(
-        _tree_expr(model, t, int(model.right[t, i]))
-    )
-
-
-def prediction_expr(model: TreeModel) -> Column:
-    """The model as one SQL expression in rate units (for small models)."""
-    total = F.lit(float(model.base_score))
-    for t in range(model.n_trees):
-        total = total + _tree_expr(model, t)
-    return total / F.lit(float(model.scale_factor))
-
-
-def _score_batches(bmodel, out: str):
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = bmodel.value
-        for pdf in batches:
-            X = feature_matrix(pdf, model.inputs)
-            pdf[out] = predict_rate(model, X) if len(pdf) else np.zeros(0)
-            yield pdf
-
-    return score
-
-
-def with_prediction(df: DataFrame, model: TreeModel, out: str = "predicted_defect_rate", force_batches: bool = False) -> DataFrame:
+def with_prediction(df: DataFrame, model: TreeModel, out: str = "predicted_defect_rate") -> DataFrame:
     """Append the model's predicted defect rate to every row of ``df``.
 
     Narrow: no shuffle, each task scores its own rows.
     """
-    if model.n_nodes <= EXPRESSION_NODE_LIMIT and not force_batches:
-        return df.withColumn(out, prediction_expr(model))
-    spark = df.sparkSession
-    ship_package(spark)
-    bmodel = spark.sparkContext.broadcast(model)
-    schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.DoubleType())])
-    return df.mapInPandas(_score_batches(bmodel, out), schema)
+    ship_package(df.sparkSession)
+    held = df.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        for inputs in batches:
+            yield pd.Series(predict_rate(held.value, feature_matrix(inputs, held.value.inputs)))
+
+    # The constant keeps the struct non-empty for a model without splits.
+    inputs = F.struct(F.lit(0).alias("_"), *[F.col(c) for c in model.inputs])
+    return df.withColumn(out, predict(inputs))
 
 
 def _staged_batches(bmodel, target: str):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kilnwise.functions.names import clean_name_col
 from kilnwise.functions.timeparse import parse_tag_min
 from kilnwise.operators.ordering import number_within_groups
-from kilnwise.schemas import OPTIONAL_CHANNELS, REQUIRED_CHANNELS
+from kilnwise.schemas import OPTIONAL_CHANNELS, REQUIRED_CHANNELS, TABLE_SCHEMAS
 
 RUN = "run_no"
 TIME_TEXT = "tag_min"
@@ -28,14 +28,17 @@ def required_channels_from_tags(tags: DataFrame) -> list[str]:
     """Column names of the channels flagged required in the channel catalog.
 
     The catalog is a fixed, tiny table (one row per channel), so its names
-    are read to the driver to build the projection.
+    are read to the driver to build the projection. Their order is that of the
+    declared schema, whatever the order of the catalog.
     """
     rows = (
         tags.where(F.col("required"))
         .select(clean_name_col(F.col("tag_label")).alias("c"))
         .collect()
     )
-    return [r["c"] for r in rows]
+    named = {r["c"] for r in rows}
+    known = [f.name for f in TABLE_SCHEMAS["furnace_readings"].fields if f.name in named]
+    return known + sorted(named - set(known))
 
 
 def select_channels(

@@ -22,6 +22,11 @@ def _std0(c: str) -> Column:
     return F.coalesce(F.stddev_samp(c), F.lit(0.0))
 
 
+def _to_second(ts: Column) -> Column:
+    """A time without its fraction of a second; it never passes through a time zone."""
+    return ts - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), ts) % 1)
+
+
 def run_stat_aggs(
     required: Sequence[str] = REQUIRED_CHANNELS, optional: Sequence[str] = OPTIONAL_CHANNELS
 ) -> list[Column]:
@@ -35,7 +40,7 @@ def run_stat_aggs(
         ]
     for c in optional:
         aggs += [F.avg(c).alias(f"{c}_mean"), _std0(c).alias(f"{c}_std")]
-    aggs.append(F.date_trunc("second", F.max("ts")).cast("timestamp_ntz").alias("last_ts"))
+    aggs.append(_to_second(F.max("ts")).alias("last_ts"))
     return aggs
 
 
@@ -73,7 +78,7 @@ def run_statistics(
 def run_last_reading(clean: DataFrame) -> DataFrame:
     """Latest reading time per run, cut (not rounded) to the second."""
     return clean.groupBy(RUN).agg(
-        F.date_trunc("second", F.max("ts")).cast("timestamp_ntz").alias("last_ts")
+        _to_second(F.max("ts")).alias("last_ts")
     )
 
 
@@ -84,10 +89,8 @@ def run_cadence(clean: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("record_count"),
     )
-    seconds = F.unix_micros(F.col("last_ts").cast("timestamp")) - F.unix_micros(
-        F.col("first_ts").cast("timestamp")
-    )
-    secs = seconds.cast("double") / 1e6
+    gap = F.col("last_ts") - F.col("first_ts")
+    secs = sum((F.extract(F.lit(unit), gap) * n for unit, n in (("DAY", 86_400), ("HOUR", 3_600), ("MINUTE", 60), ("SECOND", 1))), F.lit(0)).cast("double")
     return agg.select(
         RUN,
         "first_ts",

@@ -297,10 +297,11 @@ def select_requested_lots(requests: DataFrame, lots: DataFrame) -> DataFrame:
     return capped.select("request_id", "position", "seq", LOT)
 
 
-def unanswerable_requests(requests: DataFrame, selected: DataFrame) -> DataFrame:
-    """Requests that name no known lot, reported as errors."""
+def unanswerable_requests(requests: DataFrame, lots: DataFrame) -> DataFrame:
+    """Requests that name no known lot, reported as errors, whatever their limit of lots."""
     ids = requests.select("request_id").distinct()
-    return ids.join(selected.select("request_id").distinct(), "request_id", "left_anti").withColumn(
+    known = requests.join(lots.select(LOT).distinct(), LOT, "left_semi")
+    return ids.join(known.select("request_id").distinct(), "request_id", "left_anti").withColumn(
         "error", F.lit("request names no known lot")
     )
 

@@ -19,14 +19,16 @@ from kilnwise.sources import store
 from kilnwise.sources.workspace import new_run_dir
 
 
-def _shap(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, M.TreeModel]:
+def _shap(
+    spark: SparkSession, data_dir: str, model_id: str | None = None, model_dir: str | None = None
+) -> tuple[DataFrame, DataFrame, M.TreeModel]:
     lots = lot_table(spark, data_dir)
-    model = load_latest(spark, data_dir)
+    model = load_latest(spark, model_dir or data_dir, model_id)
     return lots, A.shap_values(lots, model), model
 
 
-def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, shap, _ = _shap(spark, data_dir)
+def shap_values(spark: SparkSession, data_dir: str, model_id: str | None = None, model_dir: str | None = None) -> DataFrame:
+    _, shap, _ = _shap(spark, data_dir, model_id, model_dir)
     return shap.select("lot_no", "feature", "shap_value", "base_value")
 
 
@@ -96,7 +98,7 @@ def grid_search_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.grid_search(lots, model, grid)
 
 
-def explain_defect_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, split: str = "train") -> DataFrame:
+def explain_defect_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, split: str = "train", sample_size: int = 2000) -> DataFrame:
     """The analysis stage on a bounded sample of one split (train by default).
 
     Attributions, interactions, per-lot rankings and chart tables are
@@ -108,7 +110,7 @@ def explain_defect_model(spark: SparkSession, data_dir: str, out_dir: str | None
     model = load_latest(spark, data_dir)
     wanted = store.canonical_split(split)
     lots = split_lot_dataset(spark, data_dir).where(F.col("split") == F.lit(wanted)).cache()
-    sample = lots.join(bounded_sample(lots, 2000, seed=42).select("lot_no"), "lot_no", "left_semi").cache()
+    sample = lots.join(bounded_sample(lots, sample_size, seed=42).select("lot_no"), "lot_no", "left_semi").cache()
     shap = A.shap_values(sample, model).cache()
     importance = RP.shap_importance(shap).cache()
     strength = A.interaction_strength(sample, model).cache()

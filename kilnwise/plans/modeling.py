@@ -28,15 +28,20 @@ def latest_model_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.tree_nodes(spark, data_dir).join(F.broadcast(latest), "model_id", "left_semi")
 
 
-def predicted_lots(spark: SparkSession, data_dir: str, model_id: str | None = None, lots: DataFrame | None = None) -> DataFrame:
-    model = load_latest(spark, data_dir, model_id)
+def predicted_lots(
+    spark: SparkSession, data_dir: str, model_id: str | None = None, lots: DataFrame | None = None, model_dir: str | None = None
+) -> DataFrame:
+    model = load_latest(spark, model_dir or data_dir, model_id)
     lots = lots if lots is not None else build_lot_dataset(spark, data_dir)
     return M.with_prediction(lots, model).withColumn("model_id", F.lit(model.model_id))
 
 
-def predict_lots(spark: SparkSession, data_dir: str, model_id: str | None = None) -> DataFrame:
-    """Each lot's predicted defect rate under a saved model (the latest by default)."""
-    return predicted_lots(spark, data_dir, model_id).select("lot_no", "model_id", "predicted_defect_rate")
+def predict_lots(spark: SparkSession, data_dir: str, model_id: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Each lot's predicted defect rate under a saved model (the latest by default).
+
+    Models are those of ``data_dir``, or of the folder a training wrote to (``model_dir``).
+    """
+    return predicted_lots(spark, data_dir, model_id, model_dir=model_dir).select("lot_no", "model_id", "predicted_defect_rate")
 
 
 def lot_errors(spark: SparkSession, data_dir: str, model_id: str | None = None) -> DataFrame:

@@ -24,12 +24,12 @@ def tunable_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.tunable_features_table(spark, tables.sensor_tags(spark, data_dir), lots.columns)
 
 
-def _setup(spark: SparkSession, data_dir: str, split: str | None = None):
+def _setup(spark: SparkSession, data_dir: str, split: str | None = None, model_id: str | None = None, model_dir: str | None = None):
     """Lots (optionally one split), the latest model and train-split bounds."""
     lots = split_lot_dataset(spark, data_dir).checkpoint(eager=True)
     tunable = [f for f, _ in FT.tunable_features(tables.sensor_tags(spark, data_dir), lots.columns)]
     bounds = S.train_bounds(lots.where(F.col("split") == "train"), tunable)
-    model = load_latest(spark, data_dir)
+    model = load_latest(spark, model_dir or data_dir, model_id)
     chosen = lots if split is None else lots.where(F.col("split") == F.lit(store.canonical_split(split)))
     return chosen.drop("split", "stratum"), model, bounds
 
@@ -52,9 +52,15 @@ def optimal_setting_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.optimal_ranges(trials, list(bounds))
 
 
-def recommend_settings(spark: SparkSession, data_dir: str, split: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """The search result of every lot, best first; written as a report under the model_id."""
-    lots, model, bounds = _setup(spark, data_dir, split)
+def recommend_settings(
+    spark: SparkSession, data_dir: str, split: str | None = None, out_dir: str | None = None,
+    model_id: str | None = None, model_dir: str | None = None,
+) -> DataFrame:
+    """The search result of every lot, best first; written as a report under the model_id.
+
+    ``model_dir`` is a folder with models of one's own training; the latest counts unless named.
+    """
+    lots, model, bounds = _setup(spark, data_dir, split, model_id, model_dir)
     best = S.best_settings(S.search_trials(lots, model, bounds, N_TRIALS, SEARCH_SEED), list(bounds))
     out_dir = out_dir or new_run_dir(spark, "recommend")
     name = f"{store.canonical_split(split)}_optimization" if split else "optimization"
@@ -65,10 +71,10 @@ def recommend_settings(spark: SparkSession, data_dir: str, split: str | None = N
 def select_requested_lots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Requests resolved to known lots; requests with none are written as errors."""
     requests = tables.requests(spark, data_dir)
-    lots = build_lot_dataset(spark, data_dir)
+    lots = lot_table(spark, data_dir)
     selected = S.select_requested_lots(requests, lots).cache()
     out_dir = out_dir or new_run_dir(spark, "requests")
-    S.unanswerable_requests(requests, selected).write.mode("overwrite").parquet(os.path.join(out_dir, "errors"))
+    S.unanswerable_requests(requests, lots).write.mode("overwrite").parquet(os.path.join(out_dir, "errors"))
     return selected
 
 
@@ -78,22 +84,24 @@ def lot_base_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.lot_base_rows(selected, lots, feature_names())
 
 
-def answer_requests(spark: SparkSession, requests: DataFrame, data_dir: str) -> DataFrame:
-    """Search only the distinct lots the requests name, then lay results out per request."""
+def answer_requests(spark: SparkSession, requests: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Search only the distinct lots the requests name, then lay results out per request.
+
+    Returns the answers and the requests that name no known lot.
+    """
     lots, model, bounds = _setup(spark, data_dir)
     selected = S.select_requested_lots(requests, lots).cache()
     wanted = lots.join(selected.select(S.LOT).distinct(), S.LOT, "left_semi")
     best = S.best_settings(S.search_trials(wanted, model, bounds, N_TRIALS, SEARCH_SEED), list(bounds))
-    return selected.join(best, S.LOT).select(
+    answers = selected.join(best, S.LOT).select(
         "request_id", "position", S.LOT, S.PRED, "baseline_prediction", "improvement", *bounds
     )
+    return answers, S.unanswerable_requests(requests, lots)
 
 
 def recommend_for_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     requests = tables.requests(spark, data_dir)
-    answers = answer_requests(spark, requests, data_dir).cache()
+    answers, errors = answer_requests(spark, requests, data_dir)
     out_dir = out_dir or new_run_dir(spark, "requests")
-    lots = build_lot_dataset(spark, data_dir)
-    errors = S.unanswerable_requests(requests, S.select_requested_lots(requests, lots))
     errors.write.mode("overwrite").parquet(os.path.join(out_dir, "errors"))
     return answers

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from kilnwise.operators import reports as RP
 from kilnwise.operators import training as TR
 from kilnwise.plans.prepare import lot_table, split_lot_dataset
 from kilnwise.schemas import TRAINED_MODELS, TREE_NODES
-from kilnwise.sources import store
+from kilnwise.sources import store, tables
 from kilnwise.sources.workspace import new_run_dir
 
 ROWS_PER_TASK = 200_000
@@ -37,7 +37,8 @@ def train_model(
     """Fit on the train split with early stopping on validation; save and report.
 
     ``lots`` carries a ``split`` column. The new model is appended to
-    ``<out_dir>/trained_models`` and ``<out_dir>/tree_nodes``; its gain
+    ``trained_models`` and ``tree_nodes`` in ``out_dir``, where the other
+    jobs find it when they are given that folder; its gain
     importance and per-split metrics are written under its model_id.
     Returns the model and its per-split metrics in rate units.
     """
@@ -50,23 +51,25 @@ def train_model(
         (F.col("split") == "validation").alias("_valid"),
         F.xxhash64("lot_no").alias("_h"),
     )
-    # Every boosting level is one pass over this table, so it is sized to
-    # whole tasks of ROWS_PER_TASK lots and checkpointed once.
-    n_tasks = max(1, math.ceil(prepared.count() / ROWS_PER_TASK))
+    # Every boosting level is one pass over this table, so it is spread over
+    # all cores, in tasks of ROWS_PER_TASK lots at most, and checkpointed once.
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(prepared.count() / ROWS_PER_TASK))
     prepared = prepared.repartition(n_tasks, "lot_no").checkpoint(eager=True)
     ens, records, _curve = TR.fit_boosted_trees(prepared, features, p)
-    model_id = model_id or dt.datetime.now().strftime("%Y%m%d-%H%M%S")
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    # Sorts by time; the last part keeps trainings that start together apart.
+    model_id = model_id or f"{now:%Y%m%d-%H%M%S-%f}-{uuid.uuid4().hex[:4]}"
     rows = TR.node_rows(records, features, p, model_id)
     meta = {
-        "model_id": model_id, "trained_at": dt.datetime.now().replace(microsecond=0),
+        "model_id": model_id, "trained_at": now.replace(microsecond=0),
         "base_score": float(ens.base), "scale_factor": p.scale_factor, "n_trees": len(records),
         "max_depth": p.max_depth, "learning_rate": p.learning_rate, "feature_names": features,
         "note": f"boosted on train lots, early stopping after {p.patience} rounds",
     }
     nodes_df = spark.createDataFrame(rows, TREE_NODES)
     meta_df = spark.createDataFrame([tuple(meta[f.name] for f in TRAINED_MODELS.fields)], TRAINED_MODELS)
-    meta_df.write.mode("append").parquet(os.path.join(out_dir, "trained_models"))
-    nodes_df.write.mode("append").parquet(os.path.join(out_dir, "tree_nodes"))
+    meta_df.write.mode("append").parquet(tables.table_path(out_dir, "trained_models"))
+    nodes_df.write.mode("append").parquet(tables.table_path(out_dir, "tree_nodes"))
     model = M.build_model(meta, [dict(zip([f.name for f in TREE_NODES.fields], r)) for r in rows])
     scored = M.with_prediction(lots, model)
     metrics = RP.error_metrics(scored, group="split", constant_target="one_or_zero")
@@ -75,9 +78,9 @@ def train_model(
     return model, spark.read.schema(metrics.schema).json(path)
 
 
-def train_defect_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_defect_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, params: TR.BoostParams | None = None) -> DataFrame:
     """Train the defect-rate model on the train lots and report its error per split."""
     out_dir = out_dir or new_run_dir(spark, "train")
     lots = split_lot_dataset(spark, data_dir).checkpoint(eager=True)
-    _, metrics = train_model(spark, lots, out_dir)
+    _, metrics = train_model(spark, lots, out_dir, params)
     return metrics.select("split", "n_lots", "mae", "rmse", "r2")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,10 @@ def write_rejected(rejected: DataFrame, path: str) -> None:
 
 
 def write_clean_readings(clean: DataFrame, path: str) -> None:
+    """Rows are dealt out by reading time first: few files per day, and busy days span several tasks."""
     (
         clean.withColumn("reading_date", F.to_date("ts"))
+        .repartitionByRange("reading_date", "ts")
         .write.mode("overwrite")
         .partitionBy("reading_date")
         .parquet(path)
@@ -64,9 +67,12 @@ def read_lot_split(spark: SparkSession, path: str, split: str) -> DataFrame:
     ``defect_rate`` or ``lot_no``.
     """
     wanted = canonical_split(split)
-    if not os.path.exists(path.replace("file:", "")) and "://" not in path:
-        raise FileNotFoundError(f"no lot table at {path}")
-    df = read_lot_table(spark, path)
+    try:
+        df = read_lot_table(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no lot table at {path}") from error
     for needed in ("lot_no", "defect_rate"):
         if needed not in df.columns:
             raise ValueError(f"lot table lacks column {needed}")

@@ -143,10 +143,6 @@ def test_large_model_additivity_and_paths(spark, small_dir):
     total = shap.groupBy("lot_no").agg((F.first("base_value") + F.sum("shap_value")).alias("t"))
     worst = total.join(pred, "lot_no").select(F.max(F.abs(F.col("t") - F.col("predicted_defect_rate")))).first()[0]
     assert worst < 1e-12
-    small = M.load_model(prepare.tables.trained_models(spark, small_dir), prepare.tables.tree_nodes(spark, small_dir), "20261201-140500")
-    a = M.with_prediction(lots, small, "p1").select("lot_no", "p1")
-    b = M.with_prediction(lots, small, "p2", force_batches=True).select("lot_no", "p2")
-    assert a.join(b, "lot_no").where(F.col("p1") != F.col("p2")).count() == 0
     inter = A.interaction_values(lots.limit(3), model).groupBy("lot_no", "feature_a").agg(F.sum("interaction").alias("s"))
     check = inter.join(shap.withColumnRenamed("feature", "feature_a"), ["lot_no", "feature_a"])
     assert check.select(F.max(F.abs(F.col("s") - F.col("shap_value")))).first()[0] < 1e-12
@@ -198,7 +194,7 @@ def test_request_resolution_keeps_order_and_repeats(spark):
     ).withColumn("requested_at", F.current_timestamp().cast("timestamp_ntz"))
     got = [(r["request_id"], r["position"], r["lot_no"]) for r in S.select_requested_lots(reqs, lots).orderBy("request_id", "position").collect()]
     assert got == [(1, 1, "B"), (1, 2, "A"), (1, 3, "B"), (3, 1, "A")]
-    assert [r["request_id"] for r in S.unanswerable_requests(reqs, S.select_requested_lots(reqs, lots)).collect()] == [2]
+    assert [r["request_id"] for r in S.unanswerable_requests(reqs, lots).collect()] == [2]
 
 
 def test_regularised_leaf_and_score():
@@ -253,3 +249,13 @@ def test_grid_search_equals_brute_force(spark, small_dir):
         assert got["predicted_defect_rate"] == pytest.approx(p[k], abs=1e-15)
         assert (got["a_value"], got["b_value"]) == (g[k, ia], g[k, ib])
         assert got["improvement"] == pytest.approx(M.predict_rate(model, X[r : r + 1])[0] - p[k], abs=1e-15)
+
+
+def test_incomplete_splits_count_as_leaves(spark):
+    nodes = [(0, 0, "x", 1.0, 1, 2, None), (0, 1, "x", 0.5, None, 2, None), (0, 2, None, None, None, None, None), (1, 0, None, None, None, None, 3.0)]
+    rows = [dict(zip(("tree_id", "node_id", "feature", "threshold", "left_child", "right_child", "leaf_value"), n, strict=True))
+            | {"missing_left": None, "cover": None, "gain": None} for n in nodes]
+    meta = {"model_id": "m", "base_score": 1.0, "scale_factor": 2.0, "feature_names": ["x"]}
+    model = M.build_model(meta, rows)
+    lots = spark.createDataFrame([(0.1,), (2.0,), (None,)], "x double")
+    assert [r.p for r in M.with_prediction(lots, model, "p").collect()] == [2.0, 2.0, 2.0]

@@ -169,3 +169,24 @@ def test_scan_keeps_absent_columns_absent(spark, small_dir, tmp_path):
     assert "quench_cp" not in scanned.columns and "washer_temp" not in scanned.columns
     with pytest.raises(ValueError):
         R.select_channels(scanned)
+
+
+def test_reading_times_ignore_clock_changes(spark):
+    from datetime import datetime
+
+    from kilnwise.operators import lots, runs
+
+    times = [(1, datetime(2022, 3, 13, 1, 30)), (1, datetime(2022, 3, 13, 2, 30, 0, 250_000))]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            clean = spark.createDataFrame(times, "run_no long, ts timestamp_ntz")
+            last = runs.run_last_reading(clean)
+            assert last.select(F.col("last_ts").cast("string")).first()[0] == "2022-03-13 02:30:00"
+            assert abs(runs.run_cadence(clean).first()["duration_minutes"] - 60 - 0.25 / 60) < 1e-9
+            columns = {c: F.lit(None).cast("double") for c in [*lots.QUANTITIES, "defect_rate"]}
+            table = last.withColumns({"lot_no": F.lit("a"), "work_date": F.lit(None).cast("date")} | columns)
+            assert lots.format_lot_table(table.withColumn("f", F.lit(1.0)), ["f"]).first()["last_ts"] == "2022-03-13 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
