@@ -44,11 +44,14 @@ class Encoder(dict):
 
     A byte-level vocabulary never joins what stands before white space with what follows, so a
     text's ids are those of its pieces, each white space with the word after it. Frequent
-    pieces are then encoded once. Other kinds of vocabulary, texts with special tokens and
-    texts with control characters are encoded whole.
+    pieces are then encoded once. A new piece is cut further between letters or digits and
+    punctuation, where such a vocabulary never joins either (only an apostrophe may join what
+    follows it), so ``word,`` costs two look-ups if ``word`` is known. Other kinds of vocabulary,
+    texts with special tokens and texts with control characters are encoded whole.
     """
 
     piece = re.compile(r"\s*\S+|\s+")
+    cut = re.compile(r"(?<=[0-9A-Za-z])(?=[!-/:-@\[-`{-~])|(?<=[!-&(-/:-@\[-`{-~])(?=[0-9A-Za-z])")
 
     def __init__(self, definition: str):
         super().__init__()
@@ -63,7 +66,8 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[piece] = ids = self._encode(piece)
+        parts = self.cut.split(piece)
+        self[piece] = ids = self._encode(piece) if len(parts) == 1 else b"".join(map(self.__getitem__, parts))
         return ids
 
     def _encode(self, text: str) -> bytes:

@@ -38,6 +38,16 @@ def test_token_files_give_back_every_documents_ids(odd_docs, no_docs):
     assert token_files.read_token_files(token_files.write_token_files(no_docs, TOKENIZER)).count() == 0
 
 
+def test_pieces_encode_like_whole_texts():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    words = ["it's", "'re", "x,y", "(a)", "''s", "a_b", "3.14", "--", "É,", "don't,", "!'ll", "\n\n", "  ", "\t", "[x]'s", "http://a.b/c?d=1"]
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        text = "".join(w + rng.choice(["", " ", "  ", "\n"]) for w in rng.choice(words, 12))
+        assert encoder.ids(text) == encoder._encode(text), text
+
+
 def test_simhash_groups_match_all_pairs(odd_docs, no_docs):
     rows = odd_docs.collect()
     prints = np.array([simhash.fingerprint(r.text) for r in rows]).view(np.uint64)
