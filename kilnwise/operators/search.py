@@ -1,19 +1,20 @@
 """Setting search: candidate scoring, the per-lot search, grids and requests.
 
 A search per lot in turn would not scale. Here the lots are the
-data-parallel axis: each search round is one (lot x trial) table scored in
-a narrow pass, and per-lot winners come from partial aggregates. Trial
-values are hashes of (seed, lot, trial, feature), so a retried task or a
-different partitioning draws exactly the same candidates.
+data-parallel axis: each task runs the whole search of its own lots on
+arrays, so nothing is shuffled between rounds. Trial values follow from the
+seed and the lot alone, so a retried task or a different partitioning draws
+exactly the same candidates.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +26,7 @@ from kilnwise.sources.workspace import ship_package
 LOT = "lot_no"
 PRED = "predicted_defect_rate"
 GRID = 40
+LOTS_AT_ONCE = 256
 _U53 = float(2**53)
 
 
@@ -71,15 +73,51 @@ def score_candidates(
     return scored.select(LOT, F.col("trial").cast("int").alias("trial"), PRED, *tunable)
 
 
-def _perturbed(seed: int, bounds: dict[str, tuple[float, float]], width: float) -> list[Column]:
-    cols = []
-    for f, (lo, hi) in bounds.items():
-        u1 = uniform(seed, F.col(LOT), F.col("trial"), F.lit(f), F.lit(1))
-        u2 = uniform(seed, F.col(LOT), F.col("trial"), F.lit(f), F.lit(2))
-        step = (u1 + u2 - F.lit(1.0)) * F.lit(width * (float(hi) - float(lo)))
-        val = F.least(F.greatest(F.col(f"_p_{f}") + step, F.lit(float(lo))), F.lit(float(hi)))
-        cols.append(val.alias(f))
-    return cols
+def _search_batches(held, bounds: dict[str, tuple[float, float]], n_trials: int, seed: int, rounds: Sequence[float], n_elite: int):
+    """Search the settings of whole lots in each task, a block of lots at a time."""
+    tunable = list(bounds)
+    lo, hi = (np.array(side) for side in zip(*bounds.values(), strict=True))
+    m = len(tunable)
+    sizes = [n_trials // len(rounds)] * len(rounds)
+    sizes[0] += n_trials - sum(sizes)
+
+    def search(lots: pd.DataFrame) -> pd.DataFrame:
+        model, n = held.value, len(lots)
+        # A lot draws the same numbers in whichever task it lands.
+        draws = np.stack([np.random.default_rng([seed, zlib.crc32(str(x).encode())]).random((n_trials, 2 * m + 1)) for x in lots[LOT]])
+        inputs, own = M.feature_matrix(lots, model.inputs), M.feature_matrix(lots, tunable)
+        places = [(model.inputs.index(f), j) for j, f in enumerate(tunable) if f in model.inputs]
+        settings, scores, done = np.empty((n, n_trials, m)), np.empty((n, n_trials)), 0
+        for width, count in zip(rounds, sizes, strict=True):
+            u = draws[:, done : done + count]
+            new = lo + u[..., :m] * (hi - lo)
+            if done:
+                elite = np.argsort(scores[:, :done], axis=1, kind="stable")[:, :n_elite]
+                parent = np.take_along_axis(elite, (u[..., -1] * elite.shape[1]).astype(int), axis=1)
+                step = (u[..., :m] + u[..., m:-1] - 1) * width * (hi - lo)
+                near = np.take_along_axis(settings, parent[..., None], axis=1) + step
+                new = np.where(np.isnan(near), new, np.clip(near, lo, hi))
+            else:
+                new[:, 0] = own
+            rows = np.repeat(inputs, count, axis=0)
+            for at, j in places:
+                rows[:, at] = new[..., j].ravel()
+            settings[:, done : done + count] = new
+            scores[:, done : done + count] = M.predict_rate(model, rows).reshape(n, count)
+            done += count
+        ranks = np.argsort(np.argsort(scores, axis=1, kind="stable"), axis=1) + 1
+        out = {
+            LOT: np.repeat(lots[LOT].to_numpy(), n_trials), "trial": np.tile(np.arange(n_trials, dtype=np.int32), n), "rank": ranks.ravel().astype(np.int32),
+            PRED: scores.ravel(), "baseline_prediction": np.repeat(scores[:, 0], n_trials),
+        }
+        return pd.DataFrame(out | {f: settings[..., j].ravel() for j, f in enumerate(tunable)})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), LOTS_AT_ONCE):
+                yield search(batch.iloc[at : at + LOTS_AT_ONCE])
+
+    return run
 
 
 def search_trials(
@@ -96,61 +134,34 @@ def search_trials(
     Round 1 is trial 0 (the current settings) plus uniform draws within the
     bounds. Each later round perturbs one of the lot's best ``n_elite``
     trials so far by a triangular step whose width shrinks every round,
-    clamped to the bounds. Features move independently. Rounds share the
-    trial budget; every round is one narrow scoring pass over all lots, and
-    each round's trials are checkpointed to the shared folder so the next
-    round neither recomputes nor carries a growing lineage.
+    clamped to the bounds; a setting its parent lacks is drawn anew.
+    Features move independently and rounds share the trial budget.
+
+    Lots don't depend on each other, so each task runs all rounds of its own
+    lots and nothing is shuffled. ``rank`` orders a lot's trials by
+    prediction, ties by trial; ``baseline_prediction`` is that of trial 0.
     """
-    tunable = list(bounds)
-    others = [c for c in lots.columns if c not in tunable]
-    per_round = [n_trials // len(rounds)] * len(rounds)
-    per_round[0] += n_trials - sum(per_round)
-    first = per_round[0]
-    trials = lots.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(first - 1))))
-    cand = trials.select(*others, "trial", *_trial_values(seed, bounds))
-    scored = M.with_prediction(cand, model, PRED).select(LOT, "trial", PRED, *tunable).checkpoint(eager=True)
-    done = first
-    for width, count in zip(rounds[1:], per_round[1:]):
-        w = Window.partitionBy(LOT).orderBy(F.col(PRED), F.col("trial"))
-        elite = scored.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n_elite)
-        parents = elite.select(LOT, "_rank", *[F.col(f).alias(f"_p_{f}") for f in tunable])
-        n_par = elite.groupBy(LOT).agg(F.count(F.lit(1)).alias("_np"))
-        new = lots.withColumn("trial", F.explode(F.sequence(F.lit(done), F.lit(done + count - 1))))
-        new = new.join(n_par, LOT).withColumn(
-            "_rank", (F.floor(uniform(seed, F.col(LOT), F.col("trial"), F.lit("parent")) * F.col("_np")) + 1).cast("int")
-        )
-        new = new.join(parents, [LOT, "_rank"])
-        cand = new.select(*others, "trial", *_perturbed(seed, bounds, width))
-        more = M.with_prediction(cand, model, PRED).select(LOT, "trial", PRED, *tunable)
-        scored = scored.unionByName(more).checkpoint(eager=True)
-        done += count
-    return scored.withColumn("trial", F.col("trial").cast("int"))
+    ship_package(lots.sparkSession)
+    held = lots.sparkSession.sparkContext.broadcast(model)
+    settings = "".join(f", `{f}` double" for f in bounds)
+    schema = f"{LOT} string, trial int, rank int, {PRED} double, baseline_prediction double{settings}"
+    cols = list(dict.fromkeys([LOT, *model.inputs, *bounds]))
+    return lots.select(*cols).mapInPandas(_search_batches(held, bounds, n_trials, seed, rounds, n_elite), schema)
 
 
 def best_settings(trials: DataFrame, tunable: Sequence[str]) -> DataFrame:
     """Per lot: lowest prediction (ties by trial), trial-0 baseline, improvement, settings."""
-    best = trials.groupBy(LOT).agg(
-        F.min_by(F.struct(PRED, *tunable), F.struct(PRED, "trial")).alias("_b"),
-        F.max(F.when(F.col("trial") == 0, F.col(PRED))).alias("baseline_prediction"),
-    )
-    return best.select(
-        LOT,
-        F.col(f"_b.{PRED}").alias(PRED),
-        "baseline_prediction",
-        (F.col("baseline_prediction") - F.col(f"_b.{PRED}")).alias("improvement"),
-        *[F.col(f"_b.{f}").alias(f) for f in tunable],
-    )
+    improvement = (F.col("baseline_prediction") - F.col(PRED)).alias("improvement")
+    return trials.where(F.col("rank") == 1).select(LOT, PRED, "baseline_prediction", improvement, *tunable)
 
 
 def optimal_ranges(trials: DataFrame, tunable: Sequence[str], top: int = 6) -> DataFrame:
     """Per lot and setting, the range among the lot's ``top`` best trials (ties by trial)."""
-    w = Window.partitionBy(LOT).orderBy(F.col(PRED), F.col("trial"))
-    best = trials.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= top)
-    long = best.unpivot([LOT, "_rank", PRED], list(tunable), "feature", "value")
+    long = trials.where(F.col("rank") <= top).unpivot([LOT, "rank", PRED], list(tunable), "feature", "value")
     return long.groupBy(LOT, "feature").agg(
         F.min("value").alias("range_lo"),
         F.max("value").alias("range_hi"),
-        F.min_by("value", F.col("_rank")).alias("best_value"),
+        F.min_by("value", F.col("rank")).alias("best_value"),
         F.count(F.lit(1)).alias("n_trials"),
         F.max(PRED).alias("worst_prediction_in_range"),
     )
