@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilnwise.schemas import FURNACE_ZONES, OPTIONAL_CHANNELS, REQUIRED_CHANNELS
@@ -75,6 +75,32 @@ def run_statistics(
     )
 
 
+def run_partials(clean: DataFrame, channels: Sequence[str] = (*REQUIRED_CHANNELS, *OPTIONAL_CHANNELS)) -> DataFrame:
+    """What a part of the readings adds to each run's statistics; ``merge_partials`` joins the parts."""
+    aggs = [F.max("ts").alias("last_ts")]
+    for c in channels:
+        spread = F.var_pop(c) * F.count(c)
+        aggs += [F.count(c).alias(f"{c}_n"), F.avg(c).alias(f"{c}_mean"), spread.alias(f"{c}_spread"), F.max(c).alias(f"{c}_max"), F.min(c).alias(f"{c}_min")]
+    return clean.groupBy(RUN).agg(*aggs)
+
+
+def merge_partials(
+    partials: DataFrame, required: Sequence[str] = REQUIRED_CHANNELS, optional: Sequence[str] = OPTIONAL_CHANNELS
+) -> DataFrame:
+    """``run_statistics`` of all readings whose ``run_partials`` are given.
+
+    Squared deviations are moved to the run's overall mean first, which loses no precision.
+    """
+    run, aggs, means = Window.partitionBy(RUN), [_to_second(F.max("last_ts")).alias("last_ts")], []
+    for c in (*required, *optional):
+        n, mean, overall = F.col(f"{c}_n"), F.col(f"{c}_mean"), F.col(f"{c}_overall")
+        means.append(F.try_divide(F.sum(n * mean).over(run), F.sum(n).over(run)).alias(f"{c}_overall"))
+        variance = F.try_divide(F.sum(F.col(f"{c}_spread") + n * (mean - overall) * (mean - overall)), F.sum(n) - 1)
+        aggs += [F.max(overall).alias(f"{c}_mean"), F.coalesce(F.sqrt(variance), F.lit(0.0)).alias(f"{c}_std")]
+        aggs += [F.max(f"{c}_max").alias(f"{c}_max"), F.min(f"{c}_min").alias(f"{c}_min")]
+    return partials.select("*", *means).groupBy(RUN).agg(*aggs).select(*run_stat_columns(required, optional))
+
+
 def run_last_reading(clean: DataFrame) -> DataFrame:
     """Latest reading time per run, cut (not rounded) to the second."""
     return clean.groupBy(RUN).agg(

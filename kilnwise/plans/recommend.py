@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,24 +85,29 @@ def lot_base_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.lot_base_rows(selected, lots, feature_names())
 
 
-def answer_requests(spark: SparkSession, requests: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Search only the distinct lots the requests name, then lay results out per request.
+def request_answerer(spark: SparkSession, data_dir: str) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """A function from request rows to their answers and the requests that name no known lot.
 
-    Returns the answers and the requests that name no known lot.
+    Lots, model and bounds are read once. Only the distinct lots that the requests
+    name are searched; their results are then laid out per request.
     """
     lots, model, bounds = _setup(spark, data_dir)
-    selected = S.select_requested_lots(requests, lots).cache()
-    wanted = lots.join(selected.select(S.LOT).distinct(), S.LOT, "left_semi")
-    best = S.best_settings(S.search_trials(wanted, model, bounds, N_TRIALS, SEARCH_SEED), list(bounds))
-    answers = selected.join(best, S.LOT).select(
-        "request_id", "position", S.LOT, S.PRED, "baseline_prediction", "improvement", *bounds
-    )
-    return answers, S.unanswerable_requests(requests, lots)
+
+    def answer(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        selected = S.select_requested_lots(requests, lots).checkpoint()
+        wanted = lots.join(selected.select(S.LOT).distinct(), S.LOT, "left_semi")
+        best = S.best_settings(S.search_trials(wanted, model, bounds, N_TRIALS, SEARCH_SEED), list(bounds))
+        answers = selected.join(best, S.LOT).select(
+            "request_id", "position", S.LOT, S.PRED, "baseline_prediction", "improvement", *bounds
+        )
+        return answers, S.unanswerable_requests(requests, lots)
+
+    return answer
 
 
 def recommend_for_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     requests = tables.requests(spark, data_dir)
-    answers, errors = answer_requests(spark, requests, data_dir)
+    answers, errors = request_answerer(spark, data_dir)(requests)
     out_dir = out_dir or new_run_dir(spark, "requests")
     errors.write.mode("overwrite").parquet(os.path.join(out_dir, "errors"))
     return answers

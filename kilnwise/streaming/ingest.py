@@ -9,21 +9,19 @@ just rows: nothing is dropped for lateness.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kilnwise.operators import readings as R
 from kilnwise.schemas import FURNACE_READINGS
-from kilnwise.streaming.versioned import batch_folder, read_batches
+from kilnwise.streaming.batches import read_batches, write_batch
 
 
 def write_ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Validate one micro-batch and write both outputs under its batch id."""
     raw = batch.select(*[f.name for f in FURNACE_READINGS.fields]).persist()
-    R.ingest(raw).write.mode("overwrite").parquet(batch_folder(os.path.join(out_dir, "clean"), batch_id))
-    R.rejected(raw).write.mode("overwrite").parquet(batch_folder(os.path.join(out_dir, "rejected"), batch_id))
+    write_batch(R.ingest(raw), f"{out_dir}/clean", batch_id)
+    write_batch(R.rejected(raw), f"{out_dir}/rejected", batch_id)
     raw.unpersist()
 
 
@@ -46,9 +44,9 @@ def start_ingest(
 
 def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
     clean_schema = R.ingest(spark.createDataFrame([], FURNACE_READINGS)).schema
-    return read_batches(spark, os.path.join(out_dir, "clean"), clean_schema)
+    return read_batches(spark, f"{out_dir}/clean", clean_schema).drop("batch")
 
 
 def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
     rej_schema = R.rejected(spark.createDataFrame([], FURNACE_READINGS)).schema
-    return read_batches(spark, os.path.join(out_dir, "rejected"), rej_schema)
+    return read_batches(spark, f"{out_dir}/rejected", rej_schema).drop("batch")

@@ -5,13 +5,13 @@ submission time, so a request is complete once a later submission has been
 seen (or when the stream is finished). Every micro-batch stores its rows
 under its batch id, answers the requests that became complete and were not
 answered before, and records them in the answered ledger under the same
-batch id. A replayed batch rewrites the same folders, so no request is
-answered twice.
+batch id. Requests that name no known lot are reported as errors there. A
+replayed batch rewrites the same folders, so no request is answered twice.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,59 +19,50 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kilnwise.schemas import LOT_REQUESTS
-from kilnwise.streaming import versioned as V
+from kilnwise.sources.workspace import shared_dir
+from kilnwise.streaming.batches import read_batches, write_batch
 
-_LEDGER = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("answered_in", T.IntegerType())])
+_LEDGER = T.StructType([T.StructField("request_id", T.LongType())])
 
 
 class RequestServer:
-    """Answers complete requests with ``answer(requests_df) -> DataFrame``."""
+    """Answers complete requests; ``answer`` turns their rows into the answers and the unanswerable requests."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, answer, answer_schema: T.StructType):
+    def __init__(self, spark: SparkSession, state_dir: str, answer: Callable[[DataFrame], tuple[DataFrame, DataFrame]]):
+        shared_dir(spark)
         self.spark = spark
         self.state_dir = state_dir
         self.answer = answer
-        self.answer_schema = answer_schema
 
-    def _path(self, name: str) -> str:
-        return os.path.join(self.state_dir, name)
-
-    def _pending(self, upto: int) -> DataFrame:
-        with_batch = T.StructType(list(LOT_REQUESTS.fields) + [T.StructField("batch", T.IntegerType())])
-        root = self._path("arrived")
-        rows = self.spark.read.schema(with_batch).parquet(root).where(F.col("batch") <= upto)
-        ledger = self._ledger(upto - 1)
-        return rows.join(ledger.select("request_id"), "request_id", "left_anti").drop("batch")
-
-    def _ledger(self, upto: int) -> DataFrame:
-        led = V.read_batches(self.spark, self._path("answered"), T.StructType(list(_LEDGER.fields) + [T.StructField("batch", T.IntegerType())]))
-        return led.where(F.col("batch") <= upto).select(*_LEDGER.fieldNames())
+    def _stored(self, name: str, schema: T.StructType) -> DataFrame:
+        return read_batches(self.spark, f"{self.state_dir}/{name}", schema)
 
     def handle(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        batch.select(*LOT_REQUESTS.fieldNames()).write.mode("overwrite").parquet(
-            V.batch_folder(self._path("arrived"), batch_id)
-        )
-        pending = self._pending(batch_id).checkpoint(eager=True)
-        if final:
-            complete = pending
-        else:
-            latest = pending.agg(F.max("requested_at").alias("t")).first()["t"]
-            complete = pending.where(F.col("requested_at") < F.lit(latest)) if latest is not None else pending.limit(0)
-        complete = complete.checkpoint(eager=True)
-        answers = self.answer(complete)
-        answers.write.mode("overwrite").parquet(V.batch_folder(self._path("answers"), batch_id))
-        complete.select("request_id").distinct().withColumn("answered_in", F.lit(batch_id)).write.mode(
-            "overwrite"
-        ).parquet(V.batch_folder(self._path("answered"), batch_id))
+        write_batch(batch.select(*LOT_REQUESTS.fieldNames()), f"{self.state_dir}/arrived", batch_id)
+        answered = self._stored("answered", _LEDGER).where(F.col("batch") < batch_id).select("request_id")
+        arrived = self._stored("arrived", LOT_REQUESTS).where(F.col("batch") <= batch_id).drop("batch")
+        pending = arrived.join(answered, "request_id", "left_anti")
+        if not final:
+            latest = arrived.agg(F.max("requested_at").alias("latest"))
+            # The latest submission is a single row.
+            pending = pending.join(F.broadcast(latest), F.col("requested_at") < F.col("latest")).drop("latest")
+        complete = pending.checkpoint()
+        answers, errors = self.answer(complete)
+        write_batch(answers, f"{self.state_dir}/answers", batch_id)
+        write_batch(errors, f"{self.state_dir}/errors", batch_id)
+        write_batch(complete.select("request_id").distinct(), f"{self.state_dir}/answered", batch_id)
 
     def finish(self) -> None:
         """Answer every request still pending once the input has ended."""
-        versions = [int(n.split("=")[1]) for n in os.listdir(self._path("arrived").replace("file:", "")) if n.startswith("batch=")]
-        next_id = max(versions) + 1 if versions else 0
-        self.handle(self.spark.createDataFrame([], LOT_REQUESTS), next_id, final=True)
+        stored = self._stored("arrived", LOT_REQUESTS).select("batch").union(self._stored("answered", _LEDGER).select("batch"))
+        last = stored.agg(F.max("batch").alias("last")).first()["last"]
+        self.handle(self.spark.createDataFrame([], LOT_REQUESTS), 0 if last is None else last + 1, final=True)
 
     def answers(self) -> DataFrame:
-        return V.read_batches(self.spark, self._path("answers"), self.answer_schema)
+        return self.spark.read.parquet(f"{self.state_dir}/answers").drop("batch")
+
+    def errors(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.state_dir}/errors").drop("batch")
 
     def start(self, landing_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> StreamingQuery:
         stream = (

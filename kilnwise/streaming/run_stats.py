@@ -4,8 +4,8 @@ A streaming aggregation keeps, per run, the mergeable partial state of
 every statistic (count, mean, second moment, extremes) in the state store,
 which is checkpointed and restored on restart. There is no watermark: a
 late reading updates its run whenever it arrives, so no run is ever closed.
-Each micro-batch emits the runs it changed (update mode) and merges them
-into a versioned output table keyed by run_no.
+Each micro-batch writes the runs it changed (update mode) under its batch id;
+the output table holds each run as its latest batch left it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kilnwise.operators import readings as R
 from kilnwise.operators import runs as RS
 from kilnwise.schemas import FURNACE_READINGS, OPTIONAL_CHANNELS, REQUIRED_CHANNELS
-from kilnwise.streaming import versioned as V
+from kilnwise.streaming.batches import latest_rows, read_batches, write_batch
 
 
 def start_run_statistics(
@@ -32,7 +32,7 @@ def start_run_statistics(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select(*RS.run_stat_columns(REQUIRED_CHANNELS, OPTIONAL_CHANNELS))
-        V.merge_version(batch.sparkSession, out_dir, batch_id, updates, [RS.RUN])
+        write_batch(updates, out_dir, batch_id)
 
     return (
         agg.writeStream.outputMode("update")
@@ -43,5 +43,6 @@ def start_run_statistics(
     )
 
 
-def read_run_statistics(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    return V.read_latest(spark, out_dir)
+def read_run_statistics(spark: SparkSession, out_dir: str) -> DataFrame:
+    schema = RS.run_statistics(R.ingest(spark.createDataFrame([], FURNACE_READINGS))).schema
+    return latest_rows(read_batches(spark, out_dir, schema), RS.RUN)

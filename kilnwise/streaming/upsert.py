@@ -1,64 +1,48 @@
 """Incremental maintenance of the lot table.
 
-Each batch of new readings and label rows is stored under its batch id,
-then every lot that owns a touched run (or got a new label row) is rebuilt
-from all data so far, and only those lots' rows are replaced in the
-versioned lot table. Rebuilding reads only the runs of the touched lots
-(semi-joins on run_no), so a batch costs in proportion to what it touches.
+A batch of new readings is reduced to what it adds to each run's statistics, and
+only that is stored, with the batch's label rows, under the batch id. Every lot that
+owns a touched run (or got a new label row) is then rebuilt from these run-level rows;
+no batch reads earlier readings again. Readers take each lot's latest row.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kilnwise.operators import lots as L
 from kilnwise.operators import readings as R
 from kilnwise.operators import runs as RS
 from kilnwise.schemas import FURNACE_READINGS, RUN_LABELS
-from kilnwise.streaming import versioned as V
+from kilnwise.sources.workspace import shared_dir
+from kilnwise.streaming.batches import latest_rows, read_batches, write_batch
 
 
-def apply_batch(
-    spark: SparkSession, state_dir: str, batch_id: int, readings: DataFrame, labels: DataFrame
-) -> None:
-    """Store one batch and upsert every lot it touches; replaying a batch id changes nothing."""
-    readings.select(*[f.name for f in FURNACE_READINGS.fields]).write.mode("overwrite").parquet(
-        V.batch_folder(os.path.join(state_dir, "readings"), batch_id)
-    )
-    labels.select(*[f.name for f in RUN_LABELS.fields]).write.mode("overwrite").parquet(
-        V.batch_folder(os.path.join(state_dir, "labels"), batch_id)
-    )
-    all_readings = _upto(spark, os.path.join(state_dir, "readings"), FURNACE_READINGS, batch_id)
-    all_labels = _upto(spark, os.path.join(state_dir, "labels"), RUN_LABELS, batch_id)
-    batch_readings = spark.read.schema(FURNACE_READINGS).parquet(V.batch_folder(os.path.join(state_dir, "readings"), batch_id))
-    batch_labels = spark.read.schema(RUN_LABELS).parquet(V.batch_folder(os.path.join(state_dir, "labels"), batch_id))
+def _no_readings(spark: SparkSession) -> DataFrame:
+    return R.ingest(spark.createDataFrame([], FURNACE_READINGS))
 
-    touched_runs = batch_readings.select("run_no").union(batch_labels.select("run_no")).where(F.col("run_no").isNotNull()).distinct()
+
+def apply_batch(spark: SparkSession, state_dir: str, batch_id: int, readings: DataFrame, labels: DataFrame) -> None:
+    """Store one batch and upsert every lot it touches; replaying a batch id changes nothing."""
+    shared_dir(spark)
+    write_batch(RS.run_partials(R.ingest(readings)), f"{state_dir}/runs", batch_id)
+    write_batch(labels.select(*RUN_LABELS.fieldNames()), f"{state_dir}/labels", batch_id)
+    partials = read_batches(spark, f"{state_dir}/runs", RS.run_partials(_no_readings(spark)).schema).where(F.col("batch") <= batch_id)
+    known = read_batches(spark, f"{state_dir}/labels", RUN_LABELS).where(F.col("batch") <= batch_id)
+
+    is_new = F.col("batch") == batch_id
+    touched_runs = partials.where(is_new).select("run_no").distinct()
     touched_lots = (
-        all_labels.join(touched_runs, "run_no", "left_semi").select("lot_no")
-        .union(batch_labels.select("lot_no"))
-        .where(F.col("lot_no").isNotNull())
-        .distinct()
-        .checkpoint(eager=True)
+        known.join(touched_runs, "run_no", "left_semi").select("lot_no").union(known.where(is_new).select("lot_no"))
+        .where(F.col("lot_no").isNotNull()).distinct().checkpoint()
     )
-    lot_labels = all_labels.join(touched_lots, "lot_no", "left_semi")
-    lot_runs = lot_labels.select("run_no").where(F.col("run_no").isNotNull()).distinct()
-    lot_readings = all_readings.join(lot_runs, "run_no", "left_semi")
-    stats = RS.run_statistics(R.ingest(lot_readings))
-    rebuilt = L.build_lot_dataset(stats, lot_labels)
-    V.merge_version(spark, os.path.join(state_dir, "lots"), batch_id, rebuilt, ["lot_no"], replaced=touched_lots)
-
-
-def _upto(spark: SparkSession, root: str, schema, batch_id: int) -> DataFrame:
-    """Rows of every stored batch up to and including ``batch_id``."""
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.IntegerType())])
-    df = spark.read.schema(with_batch).parquet(root)
-    return df.where(F.col("batch") <= batch_id).select(*[f.name for f in schema.fields])
+    lot_labels = known.join(touched_lots, "lot_no", "left_semi")
+    lot_runs = partials.join(lot_labels.select("run_no").distinct(), "run_no", "left_semi")
+    write_batch(L.build_lot_dataset(RS.merge_partials(lot_runs), lot_labels), f"{state_dir}/lots", batch_id)
 
 
-def read_lot_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    return V.read_latest(spark, os.path.join(state_dir, "lots"))
+def read_lot_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    none = RS.run_statistics(_no_readings(spark))
+    schema = L.build_lot_dataset(none, spark.createDataFrame([], RUN_LABELS)).schema
+    return latest_rows(read_batches(spark, f"{state_dir}/lots", schema), L.LOT)
