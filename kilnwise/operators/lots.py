@@ -88,9 +88,9 @@ def lot_weighted_features(weights: DataFrame, features: Sequence[str] | None = N
     return weights.groupBy(LOT).agg(*weighted_feature_aggs(features))
 
 
-def lot_defect_rates(weights: DataFrame) -> DataFrame:
+def lot_defect_rates(joined: DataFrame) -> DataFrame:
     """Summed quantities, ratio-of-sums rate, first work date, last reading per lot."""
-    agg = weights.groupBy(LOT).agg(*rate_aggs())
+    agg = joined.where(F.col(LOT).isNotNull()).groupBy(LOT).agg(*rate_aggs())
     return _with_rate(agg).select(
         LOT, *QUANTITIES, "defect_rate", "work_date", "last_ts"
     )

@@ -116,17 +116,18 @@ def join_run_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lot_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.lot_weights(join_run_labels(spark, data_dir)).select(
+    return L.lot_weights(join_run_labels(spark, data_dir).checkpoint()).select(
         "lot_no", "run_no", "total_qty", "weight"
     )
 
 
 def lot_weighted_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.lot_weighted_features(L.lot_weights(join_run_labels(spark, data_dir)))
+    return L.lot_weighted_features(L.lot_weights(join_run_labels(spark, data_dir).checkpoint()))
 
 
 def lot_defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.lot_defect_rates(L.lot_weights(join_run_labels(spark, data_dir)))
+    last = RS.run_last_reading(clean_readings(spark, data_dir))
+    return L.lot_defect_rates(L.join_run_labels(last, tables.labels(spark, data_dir)))
 
 
 def build_lot_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

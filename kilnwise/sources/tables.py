@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from kilnwise.schemas import TABLE_SCHEMAS
+from kilnwise.sources.workspace import shared_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,8 +23,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Only declared columns that the files really have are scanned (their
     names come from the Parquet footer), so an absent column stays absent
     instead of turning into NULLs, and a missing required channel can be
-    reported as an error.
+    reported as an error. Jobs checkpoint what they derive, so the shared
+    folder is set up here if the session has none yet.
     """
+    shared_dir(spark)
     path = table_path(data_dir, name)
     present = set(spark.read.parquet(path).columns)
     fields = [f for f in TABLE_SCHEMAS[name].fields if f.name in present]
