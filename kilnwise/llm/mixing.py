@@ -4,7 +4,9 @@ The mix is counted in blocks of equally many words. Every source has a quotient
 block it might get, its target over 1, 3, 5 and so on, and the blocks go to the highest
 quotients. As this order never takes a block back, cutting it into equal stretches gives
 each output shard integer quotas per source that follow the targets, and the quotas add
-up over the shards. A seed then puts the documents of a source in random order, lays
+up over the shards. Sources too small for the common block are apportioned in further
+rounds, each with blocks of half the size, until a target is many blocks long: so every
+source comes near its target, however large the others are. A seed then puts the documents of a source in random order, lays
 them out as one stream of words and chooses the block where the source's run begins. The
 run goes round the stream as often as the quota asks, so most documents stay whole.
 """
@@ -23,6 +25,7 @@ SHARE = 1.5
 MOST = 2
 SHARDS = 8
 BLOCKS = 1 << 16
+LEAST_BLOCKS = 32
 STRETCHES = 4096
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -30,7 +33,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 def _source_plan(sizes: DataFrame, weights: Sequence[float], share: float, most: float, shards: int, seed: int) -> DataFrame:
     """Per source (column _source): size, target, words to take, first word of its run, words by shard.
 
-    These windows run over one row per source, or over the fixed number of blocks.
+    These windows run over one row per source, or over the blocks of one round: at most BLOCKS,
+    or twice LEAST_BLOCKS for each of its sources.
     """
     every = Window.partitionBy()
     by_name = Window.orderBy(F.col("_name").asc_nulls_last())
@@ -46,11 +50,12 @@ def _source_plan(sizes: DataFrame, weights: Sequence[float], share: float, most:
         .withColumn("_left", F.col("_total") - F.sum("_cap").over(by_cap.rowsBetween(Window.unboundedPreceding, 0)) + F.col("_cap"))
         .withColumn("_level", F.max(F.col("_left") / F.sum("_weight").over(by_cap.rowsBetween(0, Window.unboundedFollowing))).over(every))
         .withColumn("target", F.least("_cap", F.col("_level") * F.col("_weight")))
-        .withColumn("_block", F.greatest(F.ceil(F.col("_total") / F.greatest(F.lit(BLOCKS), F.count(F.lit(1)).over(every) * 16)), F.lit(1)))
-        .withColumn("_blocks", F.round(F.col("_total") / F.col("_block")))
+        .withColumn("_round", F.greatest(F.ceil(F.log2(F.greatest("_total", F.lit(1)) * LEAST_BLOCKS / BLOCKS / F.greatest("target", F.lit(1)))), F.lit(0)))
+        .withColumn("_block", F.greatest(F.ceil(F.col("_total") / BLOCKS / F.pow(F.lit(2.0), "_round")), F.lit(1)))
+        .withColumn("_blocks", F.round(F.sum("target").over(Window.partitionBy("_round")) / F.col("_block")))
     ).checkpoint()
-    quotients = table.select("_source", "_blocks", "target", F.explode(F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("_block")) + 1)).alias("_nth"))
-    order = Window.orderBy((F.col("target") / (F.col("_nth") * 2 + 1)).desc(), "_source", "_nth")
+    quotients = table.select("_source", "_round", "_blocks", "target", F.explode(F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("_block")) + 1)).alias("_nth"))
+    order = Window.partitionBy("_round").orderBy((F.col("target") / (F.col("_nth") * 2 + 1)).desc(), "_source", "_nth")
     given = quotients.withColumn("_rank", F.row_number().over(order) - 1).where((F.col("_rank") < F.col("_blocks")) & (F.col("target") > 0))
     shard = F.floor(F.col("_rank") * shards / F.col("_blocks"))
     quotas = given.groupBy("_source").agg(F.array(*[F.sum((shard <= k).cast("long")) for k in range(shards)]).alias("_quotas"))

@@ -138,6 +138,17 @@ def test_mix_meets_targets(odd_docs, no_docs):
     assert mixing.mixed_documents(no_docs).count() == 0
 
 
+def test_mix_keeps_small_sources_beside_huge_ones(spark):
+    sizes = [("a", 3_000_000_000), ("b", 1_500_000_000)] + [(f"small{i:03}", 20 * 3 ** (i % 12)) for i in range(300)]
+    table = spark.createDataFrame([([name], words) for name, words in sizes], "_source array<string>, _words long")
+    plan = mixing._source_plan(table, mixing.WEIGHTS, mixing.SHARE, mixing.MOST, mixing.SHARDS, seed=11).collect()
+    assert len(plan) == len(sizes)
+    for r in plan:
+        assert abs(r["_take"] - r["target"]) <= max(1, 0.04 * r["target"]), r
+        shards = np.diff([0, *r["_shard_ends"]])
+        assert shards.max() <= r["target"] / mixing.SHARDS * 1.5 + 1, r
+
+
 def test_fingerprints_estimate_shared_shingles(odd_docs, no_docs):
     a, b = prose(1, 300), prose(1, 300).split()
     b = " ".join(b[:200] + prose(2, 100).split())
