@@ -49,7 +49,7 @@ def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MinHash fingerprints of every document and of an edited version of it."""
+    """MinHash fingerprints of every document and of an edited version of it, and classes of near copies."""
     return minhash.fingerprint_edits(_table(spark, data_dir, "documents"))
 
 

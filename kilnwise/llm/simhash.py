@@ -93,7 +93,7 @@ def _pairs(starts: np.ndarray, ends: np.ndarray, least_gap: int) -> Iterator[tup
         yield i, i + gap
 
 
-def _unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+def unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Join the trees of linked members; ``label`` points to a smaller member of the same tree."""
     while len(a):
         for x in (a, b):
@@ -126,7 +126,7 @@ def links_in_nodes(node: np.ndarray, bits: np.ndarray, max_bits: int = MAX_BITS)
     runs, run_ends, first_run = _cut(heads, np.append(heads[1:], len(bits)))
     for i, j in _pairs(runs, run_ends, 1):
         near = np.bitwise_count(bits[i] ^ bits[j]) <= max_bits
-        _unite(label, i[near], j[near])
+        unite(label, i[near], j[near])
     uppers, upper_ends, first_upper = _cut(first_run[:-1], first_run[1:])
     low, high = np.bitwise_and.reduceat(bits, runs), np.bitwise_or.reduceat(bits, runs)
     upper_low, upper_high = np.bitwise_and.reduceat(low, uppers), np.bitwise_or.reduceat(high, uppers)
@@ -145,7 +145,7 @@ def _compare_runs(label, bits, runs, a, b, max_bits) -> None:
     for at in range(0, len(a), 256):
         i, j = (np.minimum(runs[0][r[at : at + 256], None] + np.arange(RUN), runs[1][r[at : at + 256], None] - 1) for r in (a, b))
         k, x, y = np.nonzero(np.bitwise_count(bits[i][:, :, None] ^ bits[j][:, None, :]) <= max_bits)
-        _unite(label, i[k, x], j[k, y])
+        unite(label, i[k, x], j[k, y])
 
 
 def _search(max_bits: int):

@@ -163,6 +163,26 @@ def test_fingerprints_estimate_shared_shingles(odd_docs, no_docs):
     assert minhash.fingerprint_edits(no_docs).count() == 0
 
 
+def test_near_copies_anywhere_share_a_class(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 8)
+    rng = np.random.default_rng(4)
+    texts = [prose(i, 120) for i in range(60)]
+    for i in range(60):
+        changed = texts[i % 4].split()
+        for at in rng.integers(0, 120, i % 5):
+            changed[at] = f"new{i}"
+        texts.append(" ".join(changed))
+    rows = [(1000 + i, texts[i]) for i in rng.permutation(len(texts)).tolist()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").unionByName(odd_docs.select("doc_id", "text"))
+    rows = docs.collect()
+    sets = [set(s.tolist()) for s in minhash.shingle_sets([r.text for r in rows])]
+    near = np.array([[5 * len(a & b) >= 4 * len(a | b) for b in sets] for a in sets])
+    for _ in range(8):
+        near = near.astype(int) @ near.astype(int) > 0
+    want = Counter((r.doc_id, min((o.doc_id for o, n in zip(rows, line, strict=True) if n and o.doc_id is not None), default=None)) for r, line in zip(rows, near, strict=True))
+    assert Counter((r.doc_id, r.class_id) for r in minhash.fingerprint_edits(docs).collect()) == want
+
+
 def test_lexer_hashes_words_alike_anywhere():
     w = lexer.words(["alpha beta", None, "", "Beta, ALPHA!"])
     assert w.counts.tolist() == [2, 0, 0, 2]
