@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kilnwise.llm.positions import with_positions
+from kilnwise.sources.workspace import new_run_dir
 
 DIMENSIONS = ("source", "lang", "n_chars")
 SHARDS = 8
@@ -81,31 +82,44 @@ def _bin(key: Column, cuts: Sequence[float]) -> Column:
     return F.when(key.isNull(), 0).otherwise(F.size(below))
 
 
-def shard_along_curve(docs: DataFrame, dimensions: Sequence[str] = DIMENSIONS, shards: int = SHARDS, bits: int = BITS) -> DataFrame:
-    """One row per document: its curve index, shard and slot in the shard.
+def _text_digest() -> list[Column]:
+    """Size and checksum of the text: UTF-8 bytes plus 1, and CRC-32."""
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return [(F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")]
 
-    Columns doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, law, shard, slot,
-    grown_shard, curve_index. Shards hold equally many rows, at most one more or less (law
-    ``rows``), so grown_shard is null. Null metadata sorts first; null texts count as empty.
-    Rows at one place on the curve are ordered by a hash, and repeated rows keep their number.
+
+def write_shards(docs: DataFrame, dimensions: Sequence[str] = DIMENSIONS, shards: int = SHARDS, bits: int = BITS) -> DataFrame:
+    """Store the documents as Parquet, a folder per shard, sorted along the curve; returns the stored table.
+
+    It has all columns of ``docs``, then curve_index, slot (place in the shard) and shard. Shards
+    hold equally many rows, at most one more or less. Null metadata sorts first. Rows at one place
+    on the curve are ordered by a hash, and repeated rows keep their number. Filters on a dimension
+    skip the files whose minima and maxima rule it out.
     """
-    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    rows = docs.select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        *[_order_key(docs, d).alias(f"_d{i}") for i, d in enumerate(dimensions)],
-    )
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "shards")
     edges = [i / (1 << bits) for i in range(1, 1 << bits)]
     keys = docs.select(*[_order_key(docs, d).alias(f"_d{i}") for i, d in enumerate(dimensions)])
     # A fixed number of cut points per dimension.
     cuts = keys.agg(*[F.percentile_approx(c, edges, 10_000) for c in keys.columns]).first()
-    bins = [_bin(F.col(k), sorted(set(c or []))) for c, k in zip(cuts, keys.columns, strict=True)]
-    placed = rows.select("doc_id", "size", "text_crc32", curve_index(bins, bits).alias("curve_index"))
-    placed = placed.withColumn("_tie", F.xxhash64("doc_id", "text_crc32", "size"))
-    ordered = with_positions(placed, ["curve_index", "_tie", "doc_id"], "_position")
+    bins = [_bin(_order_key(docs, d), sorted(set(c or []))) for c, d in zip(cuts, dimensions, strict=True)]
+    size, crc = _text_digest()
+    placed = docs.select("*", curve_index(bins, bits).alias("curve_index"), F.xxhash64("doc_id", crc, size).alias("_tie"))
+    ordered = with_positions(placed, ["curve_index", "_tie", "doc_id"], "_position", f"{folder}/sorted")
     total = max(1, ordered.count())
     shard = F.expr(f"cast(_position * {shards} div {total} as int)")
     start = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    return ordered.withColumn("shard", shard).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", (F.col("_position") - start).alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"), "curve_index",
+    out = ordered.withColumn("shard", shard).select(*docs.columns, "curve_index", (F.col("_position") - start).alias("slot"), "shard")
+    out.sortWithinPartitions("shard", "slot").write.partitionBy("shard").option("compression", "zstd").parquet(f"{folder}/shards")
+    return spark.read.schema(out.schema).parquet(f"{folder}/shards")
+
+
+def shard_along_curve(docs: DataFrame, dimensions: Sequence[str] = DIMENSIONS, shards: int = SHARDS, bits: int = BITS) -> DataFrame:
+    """Write the shards and list what they hold: one row per document.
+
+    Columns doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, law, shard, slot,
+    grown_shard, curve_index. Shards are even by rows (law ``rows``), so grown_shard is null.
+    Null texts count as empty.
+    """
+    return write_shards(docs, dimensions, shards, bits).select(
+        "doc_id", *_text_digest(), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve_index",
     )

@@ -39,7 +39,7 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight shards whose metadata ranges let filters skip most of them."""
+    """Write eight shards whose metadata ranges let filters skip most of them, and list their rows."""
     return hilbert.shard_along_curve(_table(spark, data_dir, "documents"))
 
 

@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -121,6 +122,24 @@ def test_shards_are_even_and_gapless(odd_docs, no_docs):
     assert hilbert.shard_along_curve(no_docs).count() == 0
 
 
+def test_filters_on_each_dimension_skip_shards(spark, odd_docs):
+    stored = hilbert.write_shards(odd_docs)
+    assert Counter(map(str, stored.select(*odd_docs.columns).collect())) == Counter(map(str, odd_docs.collect()))
+    rows = [(i, prose(i, 5), f"l{i % 8}", f"s{i // 8 % 8}", i // 64) for i in range(512)]
+    stored = hilbert.write_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"))
+    files = [f.removeprefix("file://") for f in stored.inputFiles()]
+    for name, value in (("lang", "l0"), ("source", "s7"), ("n_chars", 0)):
+        read = set()
+        for f in files:
+            meta = pq.ParquetFile(f).metadata
+            column = meta.schema.names.index(name)
+            ranges = [meta.row_group(g).column(column).statistics for g in range(meta.num_row_groups)]
+            if any(r.min <= value <= r.max for r in ranges):
+                read.add(os.path.basename(os.path.dirname(f)))
+        assert 1 <= len(read) <= 5, (name, read)
+        assert stored.where(F.col(name) == value).count() == 64
+
+
 def test_mix_meets_targets(odd_docs, no_docs):
     plan = mixing.with_takes(odd_docs, "source").cache()
     again = mixing.with_takes(odd_docs, "source")
