@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilnwise.llm import decontaminate, hilbert, language_model, minhash, mixing, simhash, token_files, toxicity, url_filter, web_archive
+from kilnwise.llm import decontaminate, hilbert, language_id, language_model, minhash, mixing, simhash, token_files, toxicity, url_filter, web_archive
 from kilnwise.sources.tables import table_path
 
 TOXIC_FROM = 0.3
@@ -82,3 +82,10 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     return mixing.with_takes(_table(spark, data_dir, "documents"), "source")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by a model trained on the languages that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    model = language_id.fit(docs.where(~is_held_out(F.col("doc_id"))))
+    return language_id.with_language(docs.select("doc_id", "text", is_held_out(F.col("doc_id")).alias("held_out")), model).drop("text")
