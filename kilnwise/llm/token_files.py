@@ -17,6 +17,7 @@ import re
 import struct
 import zlib
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import BinaryIO
@@ -38,6 +39,10 @@ HAS_CHECKSUMS = 0x80
 END_ID = 2
 REMEMBERED = 800_000
 
+# Byte-level vocabularies write bytes that are no visible Latin-1 character as those from U+0100 on.
+_UNSEEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255 and b != 173)]
+_BYTE_NAMES = "".join(chr(256 + _UNSEEN.index(b)) if b in _UNSEEN else chr(b) for b in range(256))
+
 
 class Encoder(dict):
     """Turns texts into token ids; remembers the ids of pieces it has seen.
@@ -46,11 +51,13 @@ class Encoder(dict):
     text's ids are those of its pieces, each white space with the word after it. Frequent
     pieces are then encoded once. A new piece is cut further between letters or digits and
     punctuation, where such a vocabulary never joins either (only an apostrophe may join what
-    follows it), so ``word,`` costs two look-ups if ``word`` is known. Other kinds of vocabulary,
-    texts with special tokens and texts with control characters are encoded whole.
+    follows it), so ``word,`` costs two look-ups if ``word`` is known. A new word of plain letters
+    needs no further cutting and goes straight to the merges of the vocabulary. Other kinds of
+    vocabulary, texts with special tokens and texts with control characters are encoded whole.
     """
 
     piece = re.compile(r"\s*\S+|\s+")
+    word = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
     cut = re.compile(r"(?<=[0-9A-Za-z])(?=[!-/:-@\[-`{-~])|(?<=[!-&(-/:-@\[-`{-~])(?=[0-9A-Za-z])")
 
     def __init__(self, definition: str):
@@ -58,6 +65,7 @@ class Encoder(dict):
         parts = json.loads(definition)
         before = parts.get("pre_tokenizer") or {}
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merges = self.tokenizer.model
         self.type = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.by_piece = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True) and not parts.get("normalizer")
         special = "|".join(re.escape(t["content"]) for t in parts.get("added_tokens", []))
@@ -66,6 +74,10 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
+        if self.word.fullmatch(piece):
+            merged = self.merges.tokenize(charmap_decode(piece.encode(), "strict", _BYTE_NAMES)[0])
+            self[piece] = ids = array(self.type, [t.id for t in merged]).tobytes()
+            return ids
         parts = self.cut.split(piece)
         self[piece] = ids = self._encode(piece) if len(parts) == 1 else b"".join(map(self.__getitem__, parts))
         return ids
