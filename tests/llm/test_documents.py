@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import struct
 import zlib
@@ -182,6 +183,18 @@ def test_fingerprints_estimate_shared_shingles(odd_docs, no_docs):
     assert minhash.fingerprint_edits(no_docs).count() == 0
 
 
+def test_edited_texts_take_their_end_from_the_next_document(spark):
+    texts = {3 * i: prose(i, i % 7 * 9) + "é😀" * (i % 3) for i in range(40)} | {1: "", 2: "x"}
+    rows = {r.doc_id: r for r in minhash.fingerprint_edits(spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(5)).collect()}
+    order = sorted(texts, reverse=True)
+    for this, following in zip(order, [*order[1:], order[0]], strict=True):
+        text, end = texts[this], texts[following]
+        changed = text[: len(text) - len(text) // 2] + end[: len(text) // 2]
+        own, new, after = (minhash.signatures([t]) for t in (text, changed, end))
+        assert rows[this].edited_sha256 == hashlib.sha256(changed.encode()).hexdigest()
+        assert (rows[this].near_edited, rows[this].near_next) == (minhash.likeness(own, new)[0], minhash.likeness(own, after)[0])
+
+
 def test_near_copies_anywhere_share_a_class(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK", 8)
     rng = np.random.default_rng(4)
