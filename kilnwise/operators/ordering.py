@@ -4,66 +4,51 @@ A window ``row_number() OVER (PARTITION BY key ORDER BY ...)`` puts every
 row of a key into one task. The holding run logs all year and one lot may
 own a third of all runs, so these operators never do that. Instead they
 sort globally (range partitioning samples the keys and splits a hot key
-over many tasks), number rows locally inside each sorted partition, and
-add the row counts of earlier partitions for the few groups that straddle
-a partition edge. Only the first group of a partition can straddle, so the
-offset table has at most one row per partition: a proven broadcast bound.
+over many tasks) and number the rows through all partitions: Spark numbers
+them inside each partition, and the row counts of earlier partitions are
+added, one number per partition. A row's position in its group is then its
+distance from the group's first row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from kilnwise.sources.workspace import ship_package
-
-_PID = "_part"
-_LOCAL = "_local_pos"
-
-
-def _same_key(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:
-    """Row-wise key equality where two NULLs are equal."""
-    eq = pd.Series(True, index=a.index)
-    for c in a.columns:
-        x, y = a[c], b[c]
-        eq &= (x == y) | (x.isna() & y.isna())
-    return eq
-
-
-def _local_numbering(keys: Sequence[str]):
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        last_key = None
-        carried = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            k = pdf[list(keys)].reset_index(drop=True)
-            prev = k.shift(1)
-            if last_key is not None:
-                prev.iloc[0] = last_key.iloc[0]
-            starts = ~_same_key(k, prev)
-            if last_key is None:
-                starts.iloc[0] = True
-            group = starts.cumsum()
-            local = group.groupby(group).cumcount() + 1
-            if last_key is not None and not starts.iloc[0]:
-                local[group == group.iloc[0]] += carried
-            tail_group = group.iloc[-1]
-            carried = int(local[group == tail_group].iloc[-1])
-            last_key = k.iloc[[-1]].reset_index(drop=True)
-            out = pdf.reset_index(drop=True)
-            out[_PID] = pid
-            out[_LOCAL] = local.astype("int64").values
-            yield out
-
-    return number
+
+# Below this many groups their first rows are broadcast, a few dozen bytes each.
+BROADCAST_GROUPS = 500_000
+
+_IN_PARTITION = 33
+
+
+def _numbered(df: DataFrame, sort: Sequence[str]) -> DataFrame:
+    """``df`` with each row's 0-based number ``_at`` in the order of ``sort``.
+
+    The sorted rows are checkpointed to the session's shared folder, so counts
+    and numbers come from the same partitions, also after an executor is lost.
+    """
+    ranged = df.repartitionByRange(*sort).sortWithinPartitions(*sort)
+    held = ranged.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_id", _IN_PARTITION)
+    sizes = held.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    at = F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << _IN_PARTITION) - 1))
+    # One row per partition.
+    return held.join(F.broadcast(before), part == F.col("_part")).select(*df.columns, at.alias("_at"))
+
+
+def _with_group(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the number of each row's first group member (``_first``) and the group's size (``_size``)."""
+    named = [F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)]
+    groups = numbered.groupBy(*named).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_size")).checkpoint()
+    if groups.count() <= BROADCAST_GROUPS:
+        groups = F.broadcast(groups)
+    same: Column = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)))
+    return numbered.join(groups, same)
 
 
 def number_within_groups(
@@ -76,44 +61,21 @@ def number_within_groups(
 
     Rows are ordered by ``order``; the remaining columns break ties so that
     only fully identical rows can swap places, which leaves the row set
-    unchanged. The sorted, locally numbered rows are checkpointed to the
-    session's shared folder so both uses of them see the same partitions,
-    also after an executor is lost.
+    unchanged. Everything runs on Spark's own operators, so columns of any
+    type and range pass through as they are.
     """
-    ship_package(df.sparkSession)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    sort_cols = [*keys, *order, *rest]
-    ranged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
-    schema = T.StructType(
-        list(df.schema.fields)
-        + [T.StructField(_PID, T.IntegerType()), T.StructField(_LOCAL, T.LongType())]
-    )
-    numbered = ranged.mapInPandas(_local_numbering(keys), schema).checkpoint(eager=True)
-
-    per_part = numbered.groupBy(*keys, _PID).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        per_part.withColumn("_offset", F.sum("_n").over(before))
-        .where(F.col("_offset") > 0)
-        .select(*keys, _PID, "_offset")
-    )
-    joined = numbered.join(F.broadcast(offsets), [*keys, _PID], "left")
-    pos = (F.col(_LOCAL) + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
-    return joined.select(*df.columns, pos.alias(out))
+    placed = _with_group(_numbered(df, [*keys, *order, *rest]), keys)
+    return placed.select(*df.columns, (F.col("_at") - F.col("_first") + 1).cast("int").alias(out))
 
 
 def exact_group_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """Exact median of ``value`` per key group, NULLs skipped, skew-safe.
 
     The middle value, or the mean of the two middle values for an even
-    count. Counts come from a partial aggregate; positions from
-    :func:`number_within_groups`; AQE's skew-join split handles a hot key
-    when the positions meet the counts.
+    count. Only these rows are aggregated.
     """
     vals = df.where(F.col(value).isNotNull()).select(*keys, value)
-    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = number_within_groups(vals, keys, [value], out="_pos")
-    lo = F.floor((F.col("_cnt") + 1) / 2)
-    hi = F.ceil((F.col("_cnt") + 1) / 2)
-    middle = ranked.join(counts, list(keys)).where((F.col("_pos") == lo) | (F.col("_pos") == hi))
-    return middle.groupBy(*keys).agg(F.avg(value).alias(out))
+    placed = _with_group(_numbered(vals, [*keys, value]), keys)
+    twice = 2 * (F.col("_at") - F.col("_first")) + 1 - F.col("_size")
+    return placed.where(F.abs(twice) <= 1).groupBy(*keys).agg(F.avg(value).alias(out))

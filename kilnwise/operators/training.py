@@ -11,13 +11,12 @@ Two fitters share these rules:
 * :func:`best_regularized_splits` and :func:`fit_regularized_tree` are exact:
   candidate thresholds lie midway between consecutive distinct values, and
   everything runs as DataFrame aggregates and windows, level by level.
-* :func:`fit_boosted_trees` grows a whole ensemble on quantile bins, the
+* :func:`fit_boosted_models` grows whole ensembles on quantile bins, the
   usual distributed histogram method: every task sums the gradients of its
   own lots per (node, feature, bin), Spark adds those partial histograms
   (nodes x features x bins rows, whatever the lot count), and the driver
-  picks the splits from the summed histograms. Each job re-derives
-  predictions from the broadcast ensemble, so no lineage grows with the
-  number of trees.
+  picks the splits from the summed histograms. Several models grow in the
+  same jobs over one stored table of bins and margins.
 """
 
 from __future__ import annotations
@@ -35,6 +34,10 @@ from kilnwise.sources.workspace import ship_package
 
 LOT = "lot_no"
 
+# Trees that tasks add to the stored margins themselves before these are stored anew.
+REFRESH = 16
+_ROWS = "_h long, _y double, _valid boolean, _bins binary, _margins binary"
+
 
 @dataclass
 class BoostParams:
@@ -214,14 +217,23 @@ def fit_regularized_tree(
 
 
 @dataclass
-class Ensemble:
-    """Trees grown so far, as flat node lists per tree (positions are node ids)."""
+class Boosted:
+    """One model: its start value, its trees (node records by id) and its validation error per number of trees."""
 
+    params: BoostParams
     base: float
-    rate: float
-    features: list[str]
-    cuts: list[np.ndarray]
     trees: list[dict] = field(default_factory=list)
+    curve: list[float] = field(default_factory=list)
+    finished: bool = False
+
+    @property
+    def rounds(self) -> int:
+        """Trees with the lowest validation error, one at least; all without validation rows."""
+        return 1 + int(np.argmin(self.curve)) if self.curve else len(self.trees)
+
+    @property
+    def validation_rmse(self) -> float | None:
+        return min(self.curve) if self.curve else None
 
 
 def _splitmix(x: np.ndarray) -> np.ndarray:
@@ -237,80 +249,84 @@ def _row_sample(lot_hash: np.ndarray, tree: int, seed: int, frac: float) -> np.n
     return (h >> np.uint64(11)).astype(np.float64) / float(1 << 53) < frac
 
 
-def _apply_tree(tree: dict, X: np.ndarray, upto_depth: int | None = None) -> np.ndarray:
-    """Node id reached by each row (stopping at ``upto_depth`` levels if given)."""
-    node = np.zeros(X.shape[0], dtype=np.int64)
-    steps = tree["depth"] if upto_depth is None else upto_depth
-    for _ in range(steps):
+def _bins_of(X: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
+    """The number of cut points at or below each value; a missing value counts as the lowest."""
+    out = np.empty(X.shape, dtype=np.uint16)
+    for j, c in enumerate(cuts):
+        out[:, j] = np.where(np.isnan(X[:, j]), 0, np.searchsorted(c, X[:, j], side="right"))
+    return out
+
+
+def _reached(tree: dict, bins: np.ndarray) -> np.ndarray:
+    """Node id that each binned row ends in."""
+    node = np.zeros(len(bins), dtype=np.int64)
+    for _ in range(tree["depth"]):
         f = tree["feat"][node]
-        split = f >= 0
-        x = X[np.arange(X.shape[0]), np.maximum(f, 0)]
-        left = np.where(np.isnan(x), True, x < tree["thr"][node])
-        node = np.where(split, np.where(left, tree["left"][node], tree["right"][node]), node)
+        left = bins[np.arange(len(bins)), np.maximum(f, 0)] <= tree["bin"][node]
+        node = np.where(f >= 0, np.where(left, tree["left"][node], tree["right"][node]), node)
     return node
 
 
-def _margin(ens: Ensemble, X: np.ndarray) -> np.ndarray:
-    out = np.full(X.shape[0], ens.base)
-    for tree in ens.trees:
-        out += tree["value"][_apply_tree(tree, X)]
-    return out
+def _unpack(batch: pd.DataFrame, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Binned features and the margins per model, as stored."""
+    bins = np.frombuffer(b"".join(batch["_bins"]), dtype=np.uint16).reshape(len(batch), n_features)
+    return bins, np.frombuffer(b"".join(batch["_margins"]), dtype=np.float64).reshape(len(batch), -1).copy()
 
 
-def _hist_batches(bstate, n_bins: int):
+def _add_trees(bins: np.ndarray, margins: np.ndarray, recent: list[list[dict]]) -> None:
+    for i, trees in enumerate(recent):
+        for tree in trees:
+            margins[:, i] += tree["value"][_reached(tree, bins)]
+
+
+def _histograms(held):
+    """Gradient and row sums per model, open node, feature and bin; validation errors as node -1."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = bstate.value
-        ens: Ensemble = state["ensemble"]
-        partial: dict = state["partial"]
-        p: BoostParams = state["params"]
-        level_nodes = np.asarray(state["level_nodes"], dtype=np.int64)
-        tree_no = state["tree"]
-        n_f = len(ens.features)
-        for pdf in batches:
-            if pdf.empty:
+        state = held.value
+        n_f, width = state["features"], state["width"]
+        for batch in batches:
+            if batch.empty:
                 continue
-            X = np.column_stack([pdf[f].to_numpy(dtype="float64") for f in ens.features])
-            y = pdf["_y"].to_numpy(dtype="float64")
-            valid = pdf["_valid"].to_numpy(dtype=bool)
-            margin = _margin(ens, X)
-            out = []
-            if state["report_valid"] and valid.any():
-                err = y[valid] - margin[valid]
-                out.append(pd.DataFrame({"node": [-1], "feat": [0], "bin": [0], "G": [float((err * err).sum())], "H": [float(valid.sum())]}))
-            train = ~valid & _row_sample(pdf["_h"].to_numpy(), tree_no, p.seed, p.subsample)
-            if train.any() and len(level_nodes):
-                Xt = X[train]
-                g = margin[train] - y[train]
-                node = _apply_tree(partial, Xt, state["level"])
-                on = np.isin(node, level_nodes)
-                if on.any():
-                    Xt, g, node = Xt[on], g[on], node[on]
-                    slot = np.searchsorted(level_nodes, node)
-                    for j in range(n_f):
-                        b = np.searchsorted(ens.cuts[j], Xt[:, j], side="right")
-                        key = slot * (n_bins + 1) + b
-                        G = np.bincount(key, weights=g, minlength=len(level_nodes) * (n_bins + 1))
-                        H = np.bincount(key, minlength=len(level_nodes) * (n_bins + 1)).astype(float)
-                        nz = np.flatnonzero(H)
-                        out.append(pd.DataFrame({
-                            "node": level_nodes[nz // (n_bins + 1)], "feat": j, "bin": nz % (n_bins + 1),
-                            "G": G[nz], "H": H[nz],
-                        }))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+            bins, margins = _unpack(batch, n_f)
+            _add_trees(bins, margins, state["recent"])
+            y, valid, lot = batch["_y"].to_numpy(), batch["_valid"].to_numpy(dtype=bool), batch["_h"].to_numpy()
+            for i, task in state["tasks"].items():
+                if task["report"] and valid.any():
+                    error = y[valid] - margins[valid, i]
+                    yield pd.DataFrame({"model": [i], "node": [-1], "place": [0], "G": [float(error @ error)], "H": [float(valid.sum())]})
+                if not task["open"]:
+                    continue
+                chosen = np.flatnonzero(~valid & _row_sample(lot, task["tree"], task["seed"], task["subsample"]))
+                node = _reached(task["partial"], bins[chosen])
+                inside = np.isin(node, task["open"])
+                chosen, node = chosen[inside], node[inside]
+                if not len(chosen):
+                    continue
+                slot = np.searchsorted(task["open"], node)
+                place = ((slot[:, None] * n_f + np.arange(n_f)) * width + bins[chosen]).ravel()
+                size = len(task["open"]) * n_f * width
+                G = np.bincount(place, weights=np.repeat(margins[chosen, i] - y[chosen], n_f), minlength=size)
+                H = np.bincount(place, minlength=size)
+                used = np.flatnonzero(H)
+                slots, places = np.divmod(used, n_f * width)
+                yield pd.DataFrame({"model": i, "node": np.asarray(task["open"])[slots], "place": places, "G": G[used], "H": H[used].astype(float)})
 
     return run
 
 
-_HIST_SCHEMA = T.StructType(
-    [
-        T.StructField("node", T.LongType()),
-        T.StructField("feat", T.LongType()),
-        T.StructField("bin", T.LongType()),
-        T.StructField("G", T.DoubleType()),
-        T.StructField("H", T.DoubleType()),
-    ]
-)
+def _refreshed(held):
+    """The training rows with the recent trees added to their stored margins."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state = held.value
+        for batch in batches:
+            if len(batch):
+                bins, margins = _unpack(batch, state["features"])
+                _add_trees(bins, margins, state["recent"])
+                yield batch.assign(_margins=[m.tobytes() for m in margins])
+
+    return run
 
 
 def _tscore(G, H, p: BoostParams):
@@ -338,111 +354,139 @@ def _best_split(hist: np.ndarray, cuts: list[np.ndarray], allowed: np.ndarray, p
     return float(gain[j, k]), int(j), int(k), (float(gl[j, k]), float(hl[j, k]), float(gr[j, k]), float(hr[j, k])), (Gt, Ht)
 
 
-def fit_boosted_trees(prepared: DataFrame, features: Sequence[str], p: BoostParams) -> tuple[Ensemble, list[dict], list[float]]:
-    """Grow the ensemble; returns the trees kept (best validation round) and the curve.
+def _binned(prepared: DataFrame, features: Sequence[str], cuts: list[np.ndarray], bases: list[float]) -> DataFrame:
+    """The training rows with their features as bins and one margin per model, stored once for all trees."""
+    spark = prepared.sparkSession
+    held = spark.sparkContext.broadcast(cuts)
+    start = np.array(bases).tobytes()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            X = np.column_stack([batch[f].to_numpy(dtype="float64") for f in features])
+            kept = batch[["_h", "_y", "_valid"]]
+            yield kept.assign(_bins=[b.tobytes() for b in _bins_of(X, held.value)], _margins=start)
+
+    rows = prepared.select("_h", F.col("_y").cast("double").alias("_y"), "_valid", *features)
+    return rows.mapInPandas(run, _ROWS).checkpoint()
+
+
+def fit_boosted_models(prepared: DataFrame, features: Sequence[str], settings: Sequence[BoostParams]) -> list[Boosted]:
+    """Grow one model per entry of ``settings`` over the same rows, all in the same Spark jobs.
 
     ``prepared`` has the features, ``_y`` (scaled target), ``_valid`` (true for
-    validation rows) and ``_h`` (a stable hash of the lot) and should be
-    checkpointed by the caller.
+    validation rows) and ``_h`` (a stable hash of the lot). Values are binned once
+    and stored with each row's margins, to which new trees are added every
+    REFRESH trees. A tree therefore costs the same whether it is the first or the
+    last, and one job per level serves all models. A model stops when its validation error
+    has not fallen for ``patience`` trees.
     """
     spark = prepared.sparkSession
     ship_package(spark)
-    features = list(features)
+    features, n_f = list(features), len(features)
     train = prepared.where(~F.col("_valid"))
     base = train.agg(F.avg("_y").alias("m")).first()["m"]
-    qs = [i / p.max_bins for i in range(1, p.max_bins)]
-    cut_rows = train.approxQuantile(features, qs, 1.0 / (4 * p.max_bins))
-    cuts = [np.unique(np.asarray(c, dtype=float)) for c in cut_rows]
-    ens = Ensemble(base=base, rate=p.learning_rate, features=features, cuts=cuts)
-    has_valid = prepared.where(F.col("_valid")).limit(1).count() > 0
-    rng = np.random.default_rng(p.seed)
-    n_f = len(features)
-    curve: list[float] = []
-    best_round, best_rmse = 0, np.inf
-    records: list[dict] = []
-    for t in range(p.n_trees + 1):
-        allowed = np.zeros(n_f, dtype=bool)
-        allowed[rng.choice(n_f, size=max(1, int(round(p.colsample * n_f))), replace=False)] = True
-        partial = {"feat": np.array([-1]), "thr": np.array([0.0]), "left": np.array([0]), "right": np.array([0]),
-                   "value": np.array([0.0]), "depth": 0}
-        nodes = {0: {"depth": 0}}
-        level_nodes = [0]
-        for level in range(p.max_depth + 1):
-            report = level == 0 and has_valid
-            if level == p.max_depth and not report:
+    max_bins = max(p.max_bins for p in settings)
+    qs = [i / max_bins for i in range(1, max_bins)]
+    cuts = [np.unique(np.asarray(c, dtype=float)) for c in train.approxQuantile(features, qs, 1.0 / (4 * max_bins))]
+    width = max_bins + 1
+    models = [Boosted(p, base) for p in settings]
+    rngs = [np.random.default_rng(p.seed) for p in settings]
+    has_valid = not prepared.where("_valid").isEmpty()
+    rows = _binned(prepared, features, cuts, [base] * len(models))
+    recent: list[list[dict]] = [[] for _ in models]
+
+    def summed(tasks: dict[int, dict]) -> dict[int, pd.DataFrame]:
+        held = spark.sparkContext.broadcast({"features": n_f, "width": width, "recent": recent, "tasks": tasks})
+        partial = rows.mapInPandas(_histograms(held), "model int, node long, place long, G double, H double")
+        # At most models x open nodes x features x bins rows, whatever the number of lots.
+        sums = partial.groupBy("model", "node", "place").agg(F.sum("G").alias("G"), F.sum("H").alias("H")).toPandas()
+        held.unpersist()
+        return dict(list(sums.groupby("model")))
+
+    while not all(m.finished for m in models):
+        growing = {}
+        for i, m in enumerate(models):
+            if not m.finished:
+                allowed = np.zeros(n_f, dtype=bool)
+                allowed[rngs[i].choice(n_f, size=max(1, round(m.params.colsample * n_f)), replace=False)] = True
+                growing[i] = {"allowed": allowed, "nodes": {0: {"depth": 0}}, "open": [0]}
+        for level in range(max(p.max_depth for p in settings)):
+            tasks = {}
+            for i, g in growing.items():
+                p, grown = models[i].params, len(models[i].trees)
+                report = level == 0 and has_valid and grown > 0
+                if report or g["open"]:
+                    tasks[i] = {
+                        "tree": grown, "seed": p.seed, "subsample": p.subsample, "report": report, "partial": _to_arrays(g["nodes"], p, final=False),
+                        "open": g["open"] if grown < p.n_trees else [],
+                    }
+            if not tasks:
                 break
-            state = {"ensemble": ens, "partial": partial, "params": p, "tree": t, "level": level,
-                     "level_nodes": level_nodes if level < p.max_depth and t < p.n_trees else [], "report_valid": report}
-            bstate = spark.sparkContext.broadcast(state)
-            hist_df = prepared.mapInPandas(_hist_batches(bstate, p.max_bins), _HIST_SCHEMA)
-            rows = hist_df.groupBy("node", "feat", "bin").agg(F.sum("G").alias("G"), F.sum("H").alias("H")).collect()
-            bstate.unpersist()
-            hist = {n: np.zeros((n_f, p.max_bins + 1, 2)) for n in level_nodes}
-            for r in rows:
-                if r["node"] == -1:
-                    rmse = float(np.sqrt(r["G"] / r["H"]))
-                    curve.append(rmse)
-                    if rmse < best_rmse:
-                        best_rmse, best_round = rmse, t
-                    continue
-                hist[r["node"]][r["feat"], r["bin"]] = (r["G"], r["H"])
-            if report and t - best_round >= p.patience:
-                return ens, records[:best_round], curve
-            if t == p.n_trees or level == p.max_depth:
-                break
-            new_level = []
-            for n in level_nodes:
-                gain, j, k, sides, totals = _best_split(hist[n], cuts, allowed, p)
-                nodes[n]["totals"] = totals
-                if totals[1] == 0:
-                    continue
-                if gain > 0 and np.isfinite(gain):
-                    left, right = len(nodes), len(nodes) + 1
-                    nodes[n].update(feat=j, thr=float(cuts[j][k]), left=left, right=right, gain=gain)
-                    nodes[left] = {"depth": level + 1, "totals": (sides[0], sides[1])}
-                    nodes[right] = {"depth": level + 1, "totals": (sides[2], sides[3])}
-                    new_level += [left, right]
-            partial = _to_arrays(nodes, p, final=False)
-            level_nodes = new_level
-            if not new_level:
-                break
-        if t == p.n_trees:
-            break
-        tree = _to_arrays(nodes, p, final=True)
-        ens.trees.append(tree)
-        records.append(nodes)
-    return ens, records[: (best_round if has_valid else len(records))], curve
+            for i, sums in summed(tasks).items():
+                _grow_level(models[i], growing[i], sums, cuts, width, level)
+            for i in [i for i in growing if models[i].finished]:
+                del growing[i]
+        for i, g in growing.items():
+            tree = _to_arrays(g["nodes"], models[i].params, final=True)
+            models[i].trees.append(g["nodes"])
+            recent[i].append(tree)
+            models[i].finished = len(models[i].trees) >= models[i].params.n_trees and not has_valid
+        if max(map(len, recent)) >= REFRESH:
+            held = spark.sparkContext.broadcast({"features": n_f, "recent": recent})
+            rows = rows.mapInPandas(_refreshed(held), _ROWS).checkpoint()
+            recent = [[] for _ in models]
+    return models
+
+
+def _grow_level(model: Boosted, growing: dict, sums: pd.DataFrame, cuts: list[np.ndarray], width: int, level: int) -> None:
+    """Note the validation error, stop the model if it is time, else split its open nodes."""
+    p, nodes = model.params, growing["nodes"]
+    error = sums[sums["node"] == -1]
+    if len(error):
+        model.curve.append(float(np.sqrt(error["G"].iloc[0] / error["H"].iloc[0])))
+        model.finished = len(model.trees) >= p.n_trees or len(model.trees) - model.rounds >= p.patience
+    if model.finished:
+        return
+    opened = []
+    for n in growing["open"]:
+        mine = sums[sums["node"] == n]
+        hist = np.zeros((len(cuts) * width, 2))
+        hist[mine["place"]] = mine[["G", "H"]]
+        gain, j, k, sides, nodes[n]["totals"] = _best_split(hist.reshape(len(cuts), width, 2), cuts, growing["allowed"], p)
+        if gain > 0 and np.isfinite(gain):
+            left, right = len(nodes), len(nodes) + 1
+            nodes[n].update(feat=j, bin=k, thr=float(cuts[j][k]), left=left, right=right, gain=gain)
+            nodes[left] = {"depth": level + 1, "totals": (sides[0], sides[1])}
+            nodes[right] = {"depth": level + 1, "totals": (sides[2], sides[3])}
+            opened += [left, right]
+    growing["open"] = opened if level + 1 < p.max_depth else []
 
 
 def _to_arrays(nodes: dict, p: BoostParams, final: bool) -> dict:
     n = len(nodes)
-    feat = np.full(n, -1, dtype=np.int64)
-    thr = np.zeros(n)
-    left = np.arange(n)
-    right = np.arange(n)
-    value = np.zeros(n)
-    depth = 0
+    feat, cut = np.full(n, -1, dtype=np.int64), np.zeros(n, dtype=np.int64)
+    left, right, value = np.arange(n), np.arange(n), np.zeros(n)
     for i, nd in nodes.items():
-        depth = max(depth, nd["depth"])
         if "feat" in nd:
-            feat[i], thr[i], left[i], right[i] = nd["feat"], nd["thr"], nd["left"], nd["right"]
-        elif final and "totals" in nd:
-            G, H = nd["totals"]
-            t = np.sign(G) * max(abs(G) - p.reg_alpha, 0.0)
-            value[i] = -p.learning_rate * t / (H + p.reg_lambda)
-    return {"feat": feat, "thr": thr, "left": left, "right": right, "value": value, "depth": depth}
+            feat[i], cut[i], left[i], right[i] = nd["feat"], nd["bin"], nd["left"], nd["right"]
+        elif final:
+            value[i] = _leaf_value(nd, p)
+    return {"feat": feat, "bin": cut, "left": left, "right": right, "value": value, "depth": max(nd["depth"] for nd in nodes.values())}
+
+
+def _leaf_value(node: dict, p: BoostParams) -> float:
+    G, H = node.get("totals", (0.0, 0.0))
+    return float(-p.learning_rate * np.sign(G) * max(abs(G) - p.reg_alpha, 0.0) / (H + p.reg_lambda))
 
 
-def node_rows(records: list[dict], features: Sequence[str], p: BoostParams, model_id: str) -> list[tuple]:
+def node_rows(model: Boosted, features: Sequence[str], model_id: str) -> list[tuple]:
     """tree_nodes rows of the kept trees (split: feature < threshold goes left; NULL goes left)."""
     rows = []
-    for t, nodes in enumerate(records):
-        for i in sorted(nodes):
-            nd = nodes[i]
-            G, H = nd.get("totals", (0.0, 0.0))
+    for t, nodes in enumerate(model.trees[: model.rounds]):
+        for i, nd in sorted(nodes.items()):
+            cover = float(nd.get("totals", (0.0, 0.0))[1])
             if "feat" in nd:
-                rows.append((model_id, t, i, features[nd["feat"]], nd["thr"], nd["left"], nd["right"], True, None, float(H), float(nd["gain"])))
+                rows.append((model_id, t, i, features[nd["feat"]], nd["thr"], nd["left"], nd["right"], True, None, cover, float(nd["gain"])))
             else:
-                tt = np.sign(G) * max(abs(G) - p.reg_alpha, 0.0)
-                rows.append((model_id, t, i, None, None, None, None, None, float(-p.learning_rate * tt / (H + p.reg_lambda)), float(H), None))
+                rows.append((model_id, t, i, None, None, None, None, None, _leaf_value(nd, model.params), cover, None))
     return rows

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kilnwise.operators import features as FT
 from kilnwise.operators import search as S
+from kilnwise.operators.ranges import safe_ranges
 from kilnwise.plans.modeling import load_latest
 from kilnwise.plans.prepare import build_lot_dataset, lot_table, split_lot_dataset
 from kilnwise.schemas import feature_names
@@ -53,6 +54,18 @@ def optimal_setting_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.optimal_ranges(trials, list(bounds))
 
 
+def safe_setting_ranges(spark: SparkSession, data_dir: str, max_defect_rate: float | None = None) -> DataFrame:
+    """Per lot, a range for every tunable setting; no combination inside them is predicted above the limit.
+
+    The limit is ``max_defect_rate``, or what the model predicts for the lot's own settings. The ranges
+    contain the best settings that the search finds.
+    """
+    lots, model, bounds = _setup(spark, data_dir)
+    best = S.best_settings(S.search_trials(lots, model, bounds, N_TRIALS, SEARCH_SEED), list(bounds))
+    named = best.select(S.LOT, S.PRED, "baseline_prediction", *(F.col(f).alias(f"best_{f}") for f in bounds))
+    return safe_ranges(lots.join(named, S.LOT), model, bounds, max_defect_rate)
+
+
 def recommend_settings(
     spark: SparkSession, data_dir: str, split: str | None = None, out_dir: str | None = None,
     model_id: str | None = None, model_dir: str | None = None,

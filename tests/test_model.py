@@ -218,12 +218,12 @@ def test_boosting_beats_the_mean_on_a_planted_signal(spark):
         "lot_no", "x1", "x2", "x3", "noise", (F.col("defect_rate") * 1e5).alias("_y"),
         (F.col("split") == "validation").alias("_valid"), F.xxhash64("lot_no").alias("_h")).coalesce(1).cache()
     p = TR.BoostParams(n_trees=60, patience=10)
-    ens, records, curve = TR.fit_boosted_trees(prepared, ["x1", "x2", "x3", "noise"], p)
-    assert records and curve
-    meta = {"model_id": "t", "base_score": ens.base, "scale_factor": 1e5, "learning_rate": 0.1, "max_depth": 4,
+    (fitted,) = TR.fit_boosted_models(prepared, ["x1", "x2", "x3", "noise"], [p])
+    assert fitted.trees and fitted.curve
+    meta = {"model_id": "t", "base_score": fitted.base, "scale_factor": 1e5, "learning_rate": 0.1, "max_depth": 4,
             "feature_names": ["x1", "x2", "x3", "noise"]}
     names = ["model_id", "tree_id", "node_id", "feature", "threshold", "left_child", "right_child", "missing_left", "leaf_value", "cover", "gain"]
-    model = M.build_model(meta, [dict(zip(names, r)) for r in TR.node_rows(records, ["x1", "x2", "x3", "noise"], p, "t")])
+    model = M.build_model(meta, [dict(zip(names, r)) for r in TR.node_rows(fitted, ["x1", "x2", "x3", "noise"], "t")])
     test = lots.where(F.col("split") == "test").toPandas()
     pred = M.predict_rate(model, M.feature_matrix(test, model.inputs))
     y = test["defect_rate"].to_numpy()
@@ -231,6 +231,68 @@ def test_boosting_beats_the_mean_on_a_planted_signal(spark):
     assert np.sqrt(np.mean((y - pred) ** 2)) < 0.6 * np.sqrt(np.mean((y - train_mean) ** 2))
 
 
+def _plain_boosting(X, y, valid, h, p, cuts):
+    """Boosting on whole arrays without stored margins or Spark: predictions after every tree."""
+    base = y[~valid].mean()
+    margin, after = np.full(len(y), base), []
+    rng = np.random.default_rng(p.seed)
+    for tree in range(p.n_trees):
+        allowed = rng.choice(X.shape[1], size=max(1, round(p.colsample * X.shape[1])), replace=False)
+        rows = np.flatnonzero(~valid & TR._row_sample(h, tree, p.seed, p.subsample))
+        g, step = margin - y, np.zeros(len(y))
+
+        def score(r):
+            t = np.sign(g[r].sum()) * max(abs(g[r].sum()) - p.reg_alpha, 0)
+            return t * t / (len(r) + p.reg_lambda), -p.learning_rate * t / (len(r) + p.reg_lambda)
+
+        def grow(r, everyone, depth):
+            best = (0.0, None)
+            for j in sorted(allowed) if depth < p.max_depth else ():
+                for c in cuts[j]:
+                    left, right = r[X[r, j] < c], r[X[r, j] >= c]
+                    if min(len(left), len(right)) >= p.min_child_weight:
+                        gain = score(left)[0] + score(right)[0] - score(r)[0]
+                        if gain > best[0] + 1e-9:
+                            best = (gain, (j, c))
+            if best[1] is None:
+                step[everyone] = score(r)[1]
+                return
+            j, c = best[1]
+            grow(r[X[r, j] < c], everyone[X[everyone, j] < c], depth + 1)
+            grow(r[X[r, j] >= c], everyone[X[everyone, j] >= c], depth + 1)
+
+        grow(rows, np.arange(len(y)), 0)
+        margin = margin + step
+        after.append(np.sqrt(np.mean((y[valid] - margin[valid]) ** 2)))
+    return after
+
+
+def test_models_that_grow_together_match_plain_boosting(spark, monkeypatch):
+    # Made-up rows; margins are stored anew after every second tree.
+    monkeypatch.setattr(TR, "REFRESH", 2)
+    rng = np.random.default_rng(3)
+    X = rng.integers(0, 12, (160, 3)).astype(float)
+    y = 10 * (X[:, 0] > 5) * (X[:, 1] > 3) + X[:, 2] + rng.normal(0, 0.5, 160)
+    table = [(*map(float, x), float(t), i % 4 == 0, i * 7919) for i, (x, t) in enumerate(zip(X, y, strict=True))]
+    prepared = spark.createDataFrame(table, "a double, b double, c double, _y double, _valid boolean, _h long").repartition(3).cache()
+    settings = [TR.BoostParams(n_trees=7, max_depth=2, learning_rate=0.3, patience=99), TR.BoostParams(n_trees=4, max_depth=3, seed=5), TR.BoostParams(n_trees=1)]
+    fitted = TR.fit_boosted_models(prepared, ["a", "b", "c"], settings)
+    cuts = [np.unique(c) for c in prepared.where("not _valid").approxQuantile(["a", "b", "c"], [i / 256 for i in range(1, 256)], 1 / 1024)]
+    valid, h = np.arange(160) % 4 == 0, np.arange(160) * 7919
+    for model, p in zip(fitted, settings, strict=True):
+        assert model.curve == pytest.approx(_plain_boosting(X, y, valid, h, p, cuts), rel=1e-9)
+        assert len(model.trees) == p.n_trees and 1 <= model.rounds <= p.n_trees
+
+
+def test_a_useless_model_keeps_one_tree(spark):
+    # Made-up rows without any signal: every tree makes validation worse.
+    rows = [(float(i % 10), float((i % 10 > 4) * 100 if i < 50 else (i % 10 <= 4) * 100), i >= 50, i) for i in range(100)]
+    prepared = spark.createDataFrame(rows, "a double, _y double, _valid boolean, _h long")
+    (fitted,) = TR.fit_boosted_models(prepared, ["a"], [TR.BoostParams(n_trees=30, patience=3)])
+    assert (fitted.rounds, len(fitted.trees)) == (1, 4)
+    assert {r[1] for r in TR.node_rows(fitted, ["a"], "m")} == {0}
+
+
 def test_grid_search_equals_brute_force(spark, small_dir):
     lots = prepare.lot_table(spark, small_dir)
     model = modeling.load_latest(spark, small_dir)

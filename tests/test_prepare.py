@@ -106,6 +106,13 @@ def test_numbering_is_exact_with_a_hot_key(spark):
     assert len(got) == len(rows)
 
 
+def test_readings_of_any_four_digit_year_are_numbered_without_python(spark):
+    times = ["9999-12-31 23:59:59", "0001-01-01 00:00:00", "2999-01-01 00:00:00", "1600-05-06 07:08:09"]
+    numbered = R.ordered_run_readings(R.ingest(readings_df(spark, [reading(1, t) for t in times])))
+    assert [r.t for r in numbered.orderBy("seq").select(F.col("ts").cast("string").alias("t")).collect()] == sorted(times)
+    assert "Python" not in numbered._jdf.queryExecution().toString() and "InPandas" not in numbered._jdf.queryExecution().toString()
+
+
 def test_exact_median_per_group(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 5.0), ("a", 3.0), ("b", 4.0), ("b", 2.0), ("c", None)], "k string, v double")
     got = {r["k"]: r["median"] for r in exact_group_median(df, ["k"], "v").collect()}
