@@ -399,3 +399,72 @@ def interaction_strength(lots: DataFrame, model: TreeModel, tables: ShapTables |
         "feature_b",
         F.when(F.col("feature_a") == F.col("feature_b"), F.lit(0.0)).otherwise(F.col("s") / F.col("n")).alias("strength"),
     )
+
+
+def with_main_driver(df: DataFrame, model: TreeModel, feature: str = "main_driver", value: str = "main_shap_value") -> DataFrame:
+    """Add the model feature with the largest |Shapley value| of each row (ties by name) and that value.
+
+    The values of a row are ranked where they are computed, so no row per feature is ever made.
+    """
+    ship_package(df.sparkSession)
+    held = df.sparkSession.sparkContext.broadcast(build_tables(model))
+
+    @F.pandas_udf("feature string, value double")
+    def driver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tab = held.value
+        names = sorted(tab.names)
+        for inputs in batches:
+            if not names:
+                yield pd.DataFrame({"feature": [None] * len(inputs), "value": [None] * len(inputs)})
+                continue
+            phi = shap_matrix(tab, feature_matrix(inputs, tab.inputs))[:, [tab.inputs.index(f) for f in names]] / tab.scale
+            top = np.abs(phi).argmax(axis=1)
+            yield pd.DataFrame({"feature": [names[i] for i in top], "value": phi[np.arange(len(phi)), top]})
+
+    # The constant keeps the struct non-empty for a model without splits.
+    found = df.withColumn("_driver", driver(F.struct(F.lit(0).alias("_"), *(F.col(c) for c in model.inputs))))
+    return found.select(*df.columns, F.col("_driver.feature").alias(feature), F.col("_driver.value").alias(value))
+
+
+def combination_directions(lots: DataFrame, model: TreeModel, medians: dict[str, float | None], rate: str = "defect_rate") -> DataFrame:
+    """How each pair of split features moves the prediction where their values are high or low.
+
+    A value is high above the feature's median. A pair's contribution to a lot's prediction is both
+    features' own interaction values plus theirs with each other. One row per pair (by name) and
+    combination that occurs: n_lots, the mean contribution and the mean rate. Each batch adds up
+    its lots per pair first, so pairs x lots are never shuffled.
+    """
+    spark = lots.sparkSession
+    ship_package(spark)
+    held = spark.sparkContext.broadcast(build_tables(model))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tab = held.value
+        order = sorted(range(len(tab.used)), key=lambda i: tab.inputs[tab.used[i]])
+        names = np.array([tab.inputs[tab.used[i]] for i in order], dtype=object)
+        a, b = np.triu_indices(len(order), 1)
+        middle = np.array([np.nan if medians.get(f) is None else medians[f] for f in names], dtype=float)
+        for batch in batches:
+            sums = np.zeros((3, 2, 2, len(a)))
+            for at in range(0, len(batch) if len(a) else 0, ROW_BLOCK):
+                rows = batch.iloc[at : at + ROW_BLOCK]
+                X = feature_matrix(rows, tab.inputs)
+                inter = interaction_tensor(tab, X, shap_matrix(tab, X))[:, order][:, :, order] / tab.scale
+                own = np.diagonal(inter, axis1=1, axis2=2)
+                pair = own[:, a] + own[:, b] + 2 * inter[:, a, b]
+                high = X[:, [tab.used[i] for i in order]] > middle
+                rates = rows[rate].to_numpy(dtype=float)
+                for i, j in np.ndindex(2, 2):
+                    there = (high[:, a] == i) & (high[:, b] == j)
+                    sums[:, i, j] += there.sum(axis=0), (there * pair).sum(axis=0), rates @ there
+            i, j, k = np.nonzero(sums[0])
+            sides = np.array(["low", "high"], dtype=object)
+            n, pair, rates = sums[:, i, j, k]
+            yield pd.DataFrame({
+                "feature_a": names[a[k]], "side_a": sides[i], "feature_b": names[b[k]], "side_b": sides[j], "n": n.astype(np.int64), "pair": pair, "rate": rates,
+            })
+
+    keys = ["feature_a", "side_a", "feature_b", "side_b"]
+    partial = lots.select(*dict.fromkeys([rate, *model.inputs])).mapInPandas(run, ", ".join(f"{k} string" for k in keys) + ", n long, pair double, rate double")
+    n = F.sum("n")
+    return partial.groupBy(*keys).agg(n.alias("n_lots"), (F.sum("pair") / n).alias("mean_contribution"), (F.sum("rate") / n).alias("mean_defect_rate"))

@@ -44,6 +44,24 @@ def join_run_labels(run_stats: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.select("run_no", *LABEL_COLUMNS, *stats_cols)
 
 
+def reconcile_runs(readings: DataFrame, labels: DataFrame, valid: Column) -> DataFrame:
+    """What became of every furnace run that the raw readings or the inspection sheet name.
+
+    Both inputs are first reduced to one row per run, so the full outer join never sees a reading.
+    Counts are 0 where one side lacks the run; ``outcome`` is the first reason that keeps a run from
+    a lot, or 'used'. ``valid`` tells which readings ingestion accepts.
+    """
+    read = readings.where(F.col("run_no").isNotNull()).groupBy("run_no").agg(F.count(F.lit(1)).alias("readings"), F.count_if(valid).alias("valid_readings"))
+    # Copies of a label row collapse before the runs' lots are counted.
+    sheet = labels.where(F.col("run_no").isNotNull()).groupBy("run_no", LOT).agg(F.count(F.lit(1)).alias("_rows"))
+    sheet = sheet.groupBy("run_no").agg(F.sum("_rows").alias("label_rows"), F.count(LOT).alias("lots"))
+    counts = ["readings", "valid_readings", "label_rows", "lots"]
+    both = read.join(sheet, "run_no", "full_outer").select("run_no", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts))
+    missing = dict(zip(counts, ["no readings", "no valid readings", "no label", "no lot"], strict=True))
+    outcome = F.coalesce(*(F.when(F.col(c) == 0, reason) for c, reason in missing.items()), F.lit("used"))
+    return both.withColumn("outcome", outcome)
+
+
 def lot_weights(joined: DataFrame) -> DataFrame:
     """Each labelled run's weight within its lot.
 

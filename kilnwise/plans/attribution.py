@@ -37,6 +37,15 @@ def shap_interaction_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.interaction_values(lots, load_latest(spark, data_dir))
 
 
+def combination_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of model features, which combination of high and low values raises or lowers the predicted rate."""
+    lots, model = lot_table(spark, data_dir), load_latest(spark, data_dir)
+    split_on = [f for f in model.split_features if f in lots.columns]
+    # One number per feature.
+    medians = {r["feature"]: r["median"] for r in FT.median_profile(lots, split_on).collect()} if split_on else {}
+    return A.combination_directions(lots, model, medians)
+
+
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     _, shap, _ = _shap(spark, data_dir)
     return RP.shap_importance(shap)

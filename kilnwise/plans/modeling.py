@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from kilnwise.operators import attribution as A
 from kilnwise.operators import model as M
 from kilnwise.operators import reports as RP
+from kilnwise.operators.model_checks import check_models
 from kilnwise.operators.ordering import number_within_groups
-from kilnwise.plans.prepare import build_lot_dataset, lot_table, split_lot_dataset
+from kilnwise.plans.prepare import build_lot_dataset, lot_table, run_statistics, split_lot_dataset
 from kilnwise.sources import store, tables
 from kilnwise.sources.workspace import new_run_dir
 
@@ -44,6 +45,23 @@ def predict_lots(spark: SparkSession, data_dir: str, model_id: str | None = None
     return predicted_lots(spark, data_dir, model_id, model_dir=model_dir).select("lot_no", "model_id", "predicted_defect_rate")
 
 
+def check_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved model, whether its stored trees are complete, and what is damaged."""
+    return check_models(tables.trained_models(spark, data_dir), tables.tree_nodes(spark, data_dir))
+
+
+def predict_uninspected_runs(spark: SparkSession, data_dir: str, model_id: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Predicted defect rate and main driver of every furnace run that the inspection sheet doesn't name yet.
+
+    A run's own statistics stand in for the lot features of the same names.
+    """
+    model = load_latest(spark, model_dir or data_dir, model_id)
+    named = tables.labels(spark, data_dir).select("run_no")
+    runs = run_statistics(spark, data_dir).join(named, "run_no", "left_anti")
+    scored = A.with_main_driver(M.with_prediction(runs, model), model)
+    return scored.select("run_no", "last_ts", F.lit(model.model_id).alias("model_id"), "predicted_defect_rate", "main_driver", "main_shap_value")
+
+
 def lot_errors(spark: SparkSession, data_dir: str, model_id: str | None = None) -> DataFrame:
     return RP.lot_errors(predicted_lots(spark, data_dir, model_id))
 
@@ -64,7 +82,7 @@ def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         model = M.load_model(models, nodes, mid)
         scored = M.with_prediction(lots, model)
         parts.append(RP.error_metrics(scored).select(F.lit(mid).alias("model_id"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], "model_id string, n_lots long, mae double, rmse double, r2 double")
 
 
 def metrics_by_split(spark: SparkSession, data_dir: str, model_id: str | None = None) -> DataFrame:
@@ -100,7 +118,7 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     for mid in ids:
         model = M.load_model(models, nodes, mid)
         parts.append(RP.round_curve(M.staged_errors(lots, model), mid))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], "model_id string, rounds int, rmse double, best_round int, stop boolean")
 
 
 def evaluate_split(spark: SparkSession, data_dir: str, split: str = "validation", out_dir: str | None = None) -> DataFrame:

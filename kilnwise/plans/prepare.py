@@ -60,9 +60,8 @@ def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the raw export, quarantine refused rows, write the clean table.
 
-    Both outputs are narrow scans of the raw table (no shuffle). The clean
-    table is partitioned by reading date so later jobs prune by day; the
-    quarantine keeps every refused row with its reason.
+    The quarantine keeps every refused row with its reason and is a narrow scan. The clean
+    table is dealt out by reading time and partitioned by date, so later jobs prune by day.
     """
     out_dir = out_dir or new_run_dir(spark, "readings")
     raw = tables.readings(spark, data_dir)
@@ -115,6 +114,11 @@ def join_run_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.join_run_labels(run_statistics(spark, data_dir), tables.labels(spark, data_dir))
 
 
+def reconcile_runs_and_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per furnace run, whether it reaches a lot and, if not, why."""
+    return L.reconcile_runs(tables.readings(spark, data_dir), tables.labels(spark, data_dir), R.reject_reason().isNull())
+
+
 def lot_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.lot_weights(join_run_labels(spark, data_dir).checkpoint()).select(
         "lot_no", "run_no", "total_qty", "weight"
