@@ -18,8 +18,9 @@ from kilnwise.operators import lots as L
 from kilnwise.operators import readings as R
 from kilnwise.operators import runs as RS
 from kilnwise.operators.split import stratified_split
-from kilnwise.schemas import OPTIONAL_CHANNELS, REQUIRED_CHANNELS
+from kilnwise.schemas import CONTROLLER_CHANNELS, FURNACE_READINGS, OPTIONAL_CHANNELS, REQUIRED_CHANNELS, RUN_LABELS
 from kilnwise.sources import store, tables
+from kilnwise.sources.exports import read_export, write_csv
 from kilnwise.sources.workspace import new_run_dir
 
 
@@ -178,6 +179,23 @@ def prepare_lot_dataset(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.read_lot_table(spark, path)
 
 
+def prepare_from_exports(spark: SparkSession, readings_path: str, labels_path: str, out_dir: str | None = None) -> DataFrame:
+    """The whole prepare stage from headed CSV files; returns the lot dataset.
+
+    Below ``out_dir`` it writes the refused readings with their reason (``rejected``) and the lots as
+    CSV files, separately per split (``lots``). A missing required column is an error.
+    """
+    out_dir = out_dir or new_run_dir(spark, "exports")
+    raw = read_export(spark, readings_path, FURNACE_READINGS, optional=[*OPTIONAL_CHANNELS, *CONTROLLER_CHANNELS])
+    labels = read_export(spark, labels_path, RUN_LABELS, optional=["remark"], line_breaks=True)
+    store.write_rejected(R.rejected(raw), os.path.join(out_dir, "rejected"))
+    optional = [c for c in OPTIONAL_CHANNELS if c in raw.columns]
+    stats = RS.run_statistics(R.ingest(raw, optional=optional), REQUIRED_CHANNELS, optional)
+    lots = L.build_lot_dataset(stats, labels, REQUIRED_CHANNELS, optional).checkpoint(eager=True)
+    write_csv(stratified_split(lots, seed=42, keep_columns=True).drop("stratum"), os.path.join(out_dir, "lots"), by="split")
+    return lots
+
+
 def write_lot_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The split lot table as written (partitioned by split) and read back."""
     return prepare_lot_dataset(spark, data_dir, out_dir)
