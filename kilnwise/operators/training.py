@@ -10,7 +10,7 @@ Two fitters share these rules:
 
 * :func:`best_regularized_splits` and :func:`fit_regularized_tree` are exact:
   candidate thresholds lie midway between consecutive distinct values, and
-  everything runs as DataFrame aggregates and windows, level by level.
+  everything runs as DataFrame aggregates and running sums, level by level.
 * :func:`fit_boosted_models` grows whole ensembles on quantile bins, the
   usual distributed histogram method: every task sums the gradients of its
   own lots per (node, feature, bin), Spark adds those partial histograms
@@ -75,23 +75,33 @@ def _candidate_splits(
 ) -> DataFrame:
     """Every valid midpoint split per (keys..., feature) with its statistics and gain.
 
-    ``long`` holds (keys..., feature, position, value, _g) rows. Distinct
-    values are reduced first (partial aggregation), then a running sum per
-    (keys, feature) gives each threshold's left side.
+    ``long`` holds (keys..., feature, position, value, _g) rows. Equal values are
+    added up first. The rest is sorted over many partitions, so a feature's values may
+    fill any number of them: running sums are taken inside each partition, and what the
+    feature's earlier partitions add up to, one row each, is added.
     """
     per_value = long.groupBy(*keys, "feature", "position", "value").agg(
         F.sum("_g").alias("g"), F.count(F.lit(1)).cast("double").alias("h")
     )
-    part = [*keys, "feature"]
-    running = Window.partitionBy(*part).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*part)
-    nxt = Window.partitionBy(*part).orderBy("value")
+    group = [*keys, "feature"]
+    held = per_value.repartitionByRange(*group, "value").withColumn("_part", F.spark_partition_id()).checkpoint()
+    parts = held.groupBy(*group, "_part").agg(F.sum("g").alias("_g"), F.sum("h").alias("_h"), F.min("value").alias("_first"))
+    in_order = Window.partitionBy(*group).orderBy("_part")
+    earlier, whole = in_order.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(*group)
+    parts = parts.select(
+        *group, "_part", F.lead("_first").over(in_order).alias("_next_first"),
+        *(F.coalesce(F.sum(c).over(earlier), F.lit(0.0)).alias(f"{c}_before") for c in ("_g", "_h")),
+        F.sum("_g").over(whole).alias("gt"), F.sum("_h").over(whole).alias("ht"),
+    )
+    within = Window.partitionBy(*group, "_part").orderBy("value")
+    running = within.rowsBetween(Window.unboundedPreceding, 0)
+    summed = held.select("*", F.sum("g").over(running).alias("_gl"), F.sum("h").over(running).alias("_hl"), F.lead("value").over(within).alias("_next"))
+    # One row per group and partition that it reaches into: at most groups + partitions.
     s = (
-        per_value.withColumn("gl", F.sum("g").over(running))
-        .withColumn("hl", F.sum("h").over(running))
-        .withColumn("gt", F.sum("g").over(whole))
-        .withColumn("ht", F.sum("h").over(whole))
-        .withColumn("next_value", F.lead("value").over(nxt))
+        summed.join(F.broadcast(parts), [*group, "_part"])
+        .withColumn("gl", F.col("_gl") + F.col("_g_before"))
+        .withColumn("hl", F.col("_hl") + F.col("_h_before"))
+        .withColumn("next_value", F.coalesce("_next", "_next_first"))
         .where(F.col("next_value").isNotNull())
     )
     s = s.withColumn("gr", F.col("gt") - F.col("gl")).withColumn("hr", F.col("ht") - F.col("hl"))
@@ -157,9 +167,8 @@ def fit_regularized_tree(
 ) -> DataFrame:
     """One exact regularised tree, grown level by level with DataFrame aggregates.
 
-    Each level is one aggregate over (node, feature, value) and a window per
-    (node, feature); only the chosen splits (at most 2^level rows) reach the
-    driver.
+    Each level is one aggregate over (node, feature, value) and running sums over
+    its sorted rows; only the chosen splits (at most 2^level rows) reach the driver.
     """
     spark = lots.sparkSession
     g = _gradients(lots, scale).checkpoint(eager=True)

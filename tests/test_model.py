@@ -284,6 +284,39 @@ def test_models_that_grow_together_match_plain_boosting(spark, monkeypatch):
         assert len(model.trees) == p.n_trees and 1 <= model.rounds <= p.n_trees
 
 
+def test_exact_tree_matches_a_search_over_all_splits(spark):
+    # Made-up lots with repeated values, in so many partitions that features straddle their edges.
+    rng = np.random.default_rng(8)
+    X = np.round(rng.normal(0, 1, (120, 3)), 1)
+    y = np.round(3 * (X[:, 0] > 0.2) + 2 * X[:, 1] * (X[:, 2] > 0) + rng.normal(0, 0.3, 120), 3)
+    lots = spark.createDataFrame([(*map(float, x), float(t)) for x, t in zip(X, y, strict=True)], "a double, b double, c double, defect_rate double").repartition(6)
+    got = {r.node_id: r for r in TR.fit_regularized_tree(lots, ["a", "b", "c"], depth=3, scale=1.0).collect()}
+    g = y.mean() - y
+
+    def score(rows):
+        t = np.sign(g[rows].sum()) * max(abs(g[rows].sum()) - 0.5, 0)
+        return t * t / (len(rows) + 3), -0.1 * t / (len(rows) + 3)
+
+    def check(node, rows, depth):
+        best = (0.0,)
+        for j in range(3 if depth < 3 else 0):
+            values = np.unique(X[rows, j])
+            for cut in (values[1:] + values[:-1]) / 2:
+                left, right = rows[X[rows, j] < cut], rows[X[rows, j] >= cut]
+                gain = score(left)[0] + score(right)[0] - score(rows)[0]
+                if min(len(left), len(right)) >= 5 and gain > best[0] + 1e-9:
+                    best = (gain, "abc"[j], cut, left, right)
+        r = got[node]
+        assert r.cover == len(rows)
+        if len(best) == 1:
+            assert r.feature is None and r.leaf_value == pytest.approx(score(rows)[1])
+            return 1
+        assert (r.gain, r.feature, r.threshold) == (pytest.approx(best[0]), best[1], pytest.approx(best[2]))
+        return 1 + check(r.left_child, best[3], depth + 1) + check(r.right_child, best[4], depth + 1)
+
+    assert check(0, np.arange(120), 0) == len(got) > 5
+
+
 def test_a_useless_model_keeps_one_tree(spark):
     # Made-up rows without any signal: every tree makes validation worse.
     rows = [(float(i % 10), float((i % 10 > 4) * 100 if i < 50 else (i % 10 <= 4) * 100), i >= 50, i) for i in range(100)]
