@@ -33,6 +33,7 @@ BAND = 4
 # Of texts that share 0.8 of their shingles, about three in a million agree on fewer places.
 LEAST_PLACES = 36
 BLOCK = 512
+TEXTS_AT_ONCE = 500
 SLOTS = 1 << 20
 
 _random = np.random.default_rng(5)
@@ -179,20 +180,18 @@ def _compared(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids: list = []
         texts: list[str] = []
-        closed = False
         unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            batch["text"] = [unpack(t).decode() for t in batch["text"]]
-            mine = batch[~batch["extra"]]
+        for part in (batch.iloc[at : at + TEXTS_AT_ONCE] for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
+            extra = part["extra"].to_numpy(dtype=bool)
+            mine = part[~extra]
             ids += [None if m else int(i) for i, m in zip(mine["doc_id"], mine["missing"], strict=True)]
-            texts += mine["text"].tolist()
-            if len(mine) < len(batch) and not closed:
-                texts.append(batch.loc[batch["extra"], "text"].iloc[0])
-                closed = True
+            texts += [unpack(t).decode() for t in mine["text"]]
+            if extra.any():
+                texts.append(unpack(part["text"].iloc[int(extra.argmax())]).decode())
             if len(texts) > 1:
                 yield rows(ids[: len(texts) - 1], texts)
                 ids, texts = ids[len(texts) - 1 :], texts[-1:]
-            if closed:
+            if extra.any():
                 return
 
     dealt = _with_next(docs.select("doc_id", F.pandas_udf(_packed, "binary")("text").alias("text")), int(spark.conf.get("spark.sql.shuffle.partitions")))
