@@ -10,19 +10,24 @@ z_j), a multilinear game, so its Shapley values have a closed form:
     phi_ij = v (o_i - z_i)(o_j - z_j) sum_{S in D-i-j} s!(d-s-2)!/(2(d-1)!) * P(S)
 
 with P(S) = prod_{k in S} o_k * prod_{k not in S} z_k over the remaining
-features, and phi_ii = phi_i - sum_{j != i} phi_ij. The o_j are bits, so a
-leaf of depth d has only 2^d patterns: every (leaf, pattern) value is
-tabulated once on the driver (the model's size bounds the table) and each
-batch of lots only computes its pattern per leaf and sums table entries.
-Values add up over leaves, and absolute values are taken only after that sum.
+features, and phi_ii = phi_i - sum_{j != i} phi_ij.
+
+The weights are integrals of t^s (1-t)^(d-s-1) over [0, 1], so the sum over all
+subsets is the integral of one product, prod_k (o_k t + z_k (1-t)). That is a
+polynomial in t of degree d-1, which Gauss-Legendre quadrature with d/2 points
+integrates exactly: the work grows with d, not with the number of subsets.
+
+The o_j are bits, so a leaf with d features has only 2^d patterns. Up to TABULATED
+features every (leaf, pattern) value is tabulated once on the driver, and each
+batch of lots only looks up its patterns. Models with longer paths are
+integrated per lot. Values add up over leaves, and absolute values are taken only
+after that sum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
-from math import factorial
 
 import numpy as np
 import pandas as pd
@@ -36,6 +41,11 @@ from kilnwise.sources.workspace import ship_package
 # Rows per block inside a batch: bounds the (rows x leaf-features) work arrays.
 ROW_BLOCK = 256
 PAIR_ROW_BLOCK = 32
+# Path features per leaf up to which contributions are tabulated; cells per block beyond.
+TABULATED = 6
+CELLS = 1 << 22
+# Stands in for a factor of 0, so that a product can be divided by it.
+_LEAST = 1e-60
 
 
 @dataclass
@@ -55,8 +65,12 @@ class ShapTables:
     group_feat: np.ndarray
     group_bit: np.ndarray
     leaf_start: np.ndarray
+    group_z: np.ndarray
+    leaf_value: np.ndarray
+    tabulated: bool
     phi: np.ndarray
     pair_leaf: np.ndarray
+    pair_groups: np.ndarray
     pair_fa: np.ndarray
     pair_fb: np.ndarray
     inter: np.ndarray
@@ -75,40 +89,25 @@ def _leaf_paths(model: TreeModel):
             stack.append((int(model.left[t, i]), path + [(i, True)]))
 
 
+def _quadrature(d: int) -> list[tuple[float, float]]:
+    """Points and weights on [0, 1] that integrate polynomials of degree d - 1 exactly."""
+    t, w = np.polynomial.legendre.leggauss(max(1, -(-d // 2)))
+    return list(zip((t + 1) / 2, w / 2, strict=True))
+
+
 def _pattern_tables(Z: np.ndarray, V: np.ndarray, d: int):
     """Main and pairwise contributions of leaves with d path features, per pattern."""
-    n_leaves = len(V)
-    n_pat = 1 << d
-    phi = np.zeros((n_leaves, d, n_pat))
-    inter = np.zeros((n_leaves, d, d, n_pat))
-    w1 = [factorial(s) * factorial(d - s - 1) / factorial(d) for s in range(d)]
-    w2 = [factorial(s) * factorial(d - s - 2) / (2 * factorial(d - 1)) for s in range(max(d - 1, 0))]
-    for b in range(n_pat):
-        o = [(b >> k) & 1 for k in range(d)]
-        for i in range(d):
-            others = [k for k in range(d) if k != i]
-            acc = np.zeros(n_leaves)
-            for s in range(len(others) + 1):
-                for S in combinations(others, s):
-                    if any(o[k] == 0 for k in S):
-                        continue
-                    rest = [k for k in others if k not in S]
-                    acc += w1[s] * np.prod(Z[:, rest], axis=1)
-            phi[:, i, b] = V * (o[i] - Z[:, i]) * acc
-        for i in range(d):
-            for j in range(d):
-                if i == j:
-                    continue
-                others = [k for k in range(d) if k not in (i, j)]
-                acc = np.zeros(n_leaves)
-                for s in range(len(others) + 1):
-                    for S in combinations(others, s):
-                        if any(o[k] == 0 for k in S):
-                            continue
-                        rest = [k for k in others if k not in S]
-                        acc += w2[s] * np.prod(Z[:, rest], axis=1)
-                inter[:, i, j, b] = V * (o[i] - Z[:, i]) * (o[j] - Z[:, j]) * acc
-    return phi, inter
+    o = (np.arange(1 << d)[:, None] >> np.arange(d)) & 1
+    phi, inter = np.zeros((len(V), 1 << d, d)), np.zeros((len(V), 1 << d, d, d))
+    for t, w in _quadrature(d):
+        factor = np.maximum(o * t + Z[:, None, :] * (1 - t), _LEAST)
+        others = w * factor.prod(axis=2, keepdims=True) / factor
+        phi += others
+        inter += others[..., None] / factor[:, :, None, :] / 2
+    gap = o - Z[:, None, :]
+    phi *= V[:, None, None] * gap
+    inter *= V[:, None, None, None] * gap[..., None] * gap[:, :, None, :]
+    return phi.transpose(0, 2, 1), inter.transpose(0, 2, 3, 1)
 
 
 def build_tables(model: TreeModel) -> ShapTables:
@@ -143,8 +142,10 @@ def build_tables(model: TreeModel) -> ShapTables:
         if feats:
             leaves.append((v, feats, conds, z))
 
+    deepest = max([len(f) for _, f, _, _ in leaves], default=0)
+    tabulated = deepest <= TABULATED
     by_d: dict[int, list[int]] = {}
-    for n, (_, feats, _, _) in enumerate(leaves):
+    for n, (_, feats, _, _) in enumerate(leaves if tabulated else []):
         by_d.setdefault(len(feats), []).append(n)
     leaf_phi: dict[int, np.ndarray] = {}
     leaf_inter: dict[int, np.ndarray] = {}
@@ -156,10 +157,10 @@ def build_tables(model: TreeModel) -> ShapTables:
             leaf_phi[m] = phi[row]
             leaf_inter[m] = inter[row]
 
-    max_pat = 1 << max([len(f) for _, f, _, _ in leaves], default=0)
-    cond_split, cond_dir, group_start, group_leaf, group_feat, group_bit, leaf_start = [], [], [], [], [], [], []
-    phi_rows, pair_leaf, pair_fa, pair_fb, inter_rows = [], [], [], [], []
-    for n, (_, feats, conds, _) in enumerate(leaves):
+    max_pat = 1 << deepest if tabulated else 0
+    cond_split, cond_dir, group_start, group_leaf, group_feat, group_bit, leaf_start, group_z = [], [], [], [], [], [], [], []
+    phi_rows, pair_leaf, pair_groups, pair_fa, pair_fb, inter_rows = [], [], [], [], [], []
+    for n, (_, feats, conds, z) in enumerate(leaves):
         leaf_start.append(len(group_leaf))
         d = len(feats)
         for k, f in enumerate(feats):
@@ -170,19 +171,23 @@ def build_tables(model: TreeModel) -> ShapTables:
             group_leaf.append(n)
             group_feat.append(f)
             group_bit.append(1 << k)
-            row = np.zeros(max_pat)
-            row[: 1 << d] = leaf_phi[n][k]
-            phi_rows.append(row)
+            group_z.append(z[f])
+            if tabulated:
+                row = np.zeros(max_pat)
+                row[: 1 << d] = leaf_phi[n][k]
+                phi_rows.append(row)
         for a in range(d):
             for b in range(d):
                 if a == b:
                     continue
                 pair_leaf.append(n)
+                pair_groups.append((leaf_start[n] + a, leaf_start[n] + b))
                 pair_fa.append(feats[a])
                 pair_fb.append(feats[b])
-                row = np.zeros(max_pat)
-                row[: 1 << d] = leaf_inter[n][a, b]
-                inter_rows.append(row)
+                if tabulated:
+                    row = np.zeros(max_pat)
+                    row[: 1 << d] = leaf_inter[n][a, b]
+                    inter_rows.append(row)
 
     used = sorted({f for _, feats, _, _ in leaves for f in feats})
     return ShapTables(
@@ -201,21 +206,49 @@ def build_tables(model: TreeModel) -> ShapTables:
         group_feat=np.array(group_feat, dtype=np.int64),
         group_bit=np.array(group_bit, dtype=np.int64),
         leaf_start=np.array(leaf_start, dtype=np.int64),
+        group_z=np.array(group_z),
+        leaf_value=np.array([leaf[0] for leaf in leaves]),
+        tabulated=tabulated,
         phi=np.array(phi_rows).reshape(len(phi_rows), max_pat),
         pair_leaf=np.array(pair_leaf, dtype=np.int64),
+        pair_groups=np.array(pair_groups, dtype=np.int64).reshape(-1, 2),
         pair_fa=np.array(pair_fa, dtype=np.int64),
         pair_fb=np.array(pair_fb, dtype=np.int64),
         inter=np.array(inter_rows).reshape(len(inter_rows), max_pat),
     )
 
 
-def _patterns(tab: ShapTables, X: np.ndarray) -> np.ndarray:
-    """(rows x leaves) pattern of satisfied path features for each leaf."""
+def _satisfied(tab: ShapTables, X: np.ndarray) -> np.ndarray:
+    """(rows x path features of all leaves) whether the row meets the feature's splits."""
     Xs = X[:, tab.split_feat]
     go_left = np.where(np.isnan(Xs), tab.split_ml[None, :], Xs < tab.split_thr[None, :])
     sat = go_left[:, tab.cond_split] == tab.cond_dir[None, :]
-    o = np.logical_and.reduceat(sat, tab.group_start, axis=1)
-    return np.add.reduceat(o * tab.group_bit[None, :], tab.leaf_start, axis=1)
+    return np.logical_and.reduceat(sat, tab.group_start, axis=1)
+
+
+def _contributions(tab: ShapTables, X: np.ndarray, pairs: bool) -> np.ndarray:
+    """(rows x path features, or x pairs of them) contributions, looked up or integrated."""
+    o = _satisfied(tab, X)
+    if tab.tabulated:
+        pattern = np.add.reduceat(o * tab.group_bit[None, :], tab.leaf_start, axis=1)
+        leaf, table = (tab.pair_leaf, tab.inter) if pairs else (tab.group_leaf, tab.phi)
+        return table[np.arange(len(leaf))[None, :], pattern[:, leaf]]
+    a, b = tab.pair_groups.T if pairs else (np.arange(len(tab.group_leaf)), None)
+    leaf = tab.group_leaf[a]
+    out = np.zeros((len(X), len(a)))
+    for t, w in _quadrature(int(np.bincount(tab.group_leaf).max())):
+        factor = np.maximum(o * t + tab.group_z * (1 - t), _LEAST)
+        rest = np.multiply.reduceat(factor, tab.leaf_start, axis=1)[:, leaf] / factor[:, a]
+        out += w * (rest / factor[:, b] / 2 if pairs else rest)
+    gap = o - tab.group_z
+    return out * tab.leaf_value[leaf] * gap[:, a] * (gap[:, b] if pairs else 1)
+
+
+def _row_blocks(n: int, most: int, width: int) -> Iterator[slice]:
+    """Slices of at most ``most`` rows and about CELLS cells."""
+    step = max(1, min(most, CELLS // max(1, width)))
+    for at in range(0, n, step):
+        yield slice(at, at + step)
 
 
 def shap_matrix(tab: ShapTables, X: np.ndarray) -> np.ndarray:
@@ -227,12 +260,8 @@ def shap_matrix(tab: ShapTables, X: np.ndarray) -> np.ndarray:
     order = np.argsort(tab.group_feat, kind="stable")
     feats_sorted = tab.group_feat[order]
     starts = np.flatnonzero(np.r_[True, feats_sorted[1:] != feats_sorted[:-1]])
-    g_idx = np.arange(len(tab.group_leaf))[None, :]
-    for lo in range(0, n, ROW_BLOCK):
-        block = X[lo : lo + ROW_BLOCK]
-        pat = _patterns(tab, block)
-        vals = tab.phi[g_idx, pat[:, tab.group_leaf]]
-        out[lo : lo + ROW_BLOCK][:, feats_sorted[starts]] = np.add.reduceat(vals[:, order], starts, axis=1)
+    for rows in _row_blocks(n, ROW_BLOCK, len(order)):
+        out[rows, feats_sorted[starts]] = np.add.reduceat(_contributions(tab, X[rows], pairs=False)[:, order], starts, axis=1)
     return out
 
 
@@ -247,14 +276,9 @@ def interaction_tensor(tab: ShapTables, X: np.ndarray, shap: np.ndarray) -> np.n
         order = np.argsort(flat, kind="stable")
         flat_sorted = flat[order]
         starts = np.flatnonzero(np.r_[True, flat_sorted[1:] != flat_sorted[:-1]])
-        p_idx = np.arange(len(tab.pair_leaf))[None, :]
-        for lo in range(0, n, PAIR_ROW_BLOCK):
-            block = X[lo : lo + PAIR_ROW_BLOCK]
-            pat = _patterns(tab, block)
-            vals = tab.inter[p_idx, pat[:, tab.pair_leaf]]
-            sums = np.add.reduceat(vals[:, order], starts, axis=1)
-            view = out[lo : lo + PAIR_ROW_BLOCK].reshape(len(block), u * u)
-            view[:, flat_sorted[starts]] = sums
+        flat_out = out.reshape(n, u * u)
+        for rows in _row_blocks(n, PAIR_ROW_BLOCK, len(order)):
+            flat_out[rows, flat_sorted[starts]] = np.add.reduceat(_contributions(tab, X[rows], pairs=True)[:, order], starts, axis=1)
     diag = shap[:, tab.used] - out.sum(axis=2)
     idx = np.arange(u)
     out[:, idx, idx] = diag
