@@ -94,8 +94,11 @@ def write_shards(docs: DataFrame, dimensions: Sequence[str] = DIMENSIONS, shards
     It has all columns of ``docs``, then curve_index, slot (place in the shard) and shard. Shards
     hold equally many rows, at most one more or less. Null metadata sorts first. Rows at one place
     on the curve are ordered by a hash, and repeated rows keep their number. Filters on a dimension
-    skip the files whose minima and maxima rule it out.
+    skip the files whose minima and maxima rule it out. Columns of ``docs`` that are named like the
+    added ones are stored as ``doc_<name>``.
     """
+    own = {c: f"doc_{c}" for c in ("curve_index", "slot", "shard") if c in docs.columns}
+    docs, dimensions = docs.withColumnsRenamed(own), [own.get(d, d) for d in dimensions]
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "shards")
     edges = [i / (1 << bits) for i in range(1, 1 << bits)]
     keys = docs.select(*[_order_key(docs, d).alias(f"_d{i}") for i, d in enumerate(dimensions)])

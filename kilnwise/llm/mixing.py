@@ -129,13 +129,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     A document at the edge of a source's run is cut between words. Documents without words
     are not part of a mix.
     """
-    others = [c for c in docs.columns if c != "doc_id"]
-    taken = with_takes(docs, *others, **options).select("doc_id", *others, F.col("size").alias("_size"), F.explode("ranges").alias("_range"))
-    pieces = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    length = F.col("_range")["to"] - F.col("_range")["from"]
+    # The document travels whole, so its columns can't clash with those of the plan.
+    whole = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("_document"))
+    taken = with_takes(whole, "_document", **options).select("_document", "size", F.explode("ranges").alias("_range"))
+    document, length = F.col("_document"), F.col("_range")["to"] - F.col("_range")["from"]
+    pieces = F.regexp_extract_all(document["text"], F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     cut = F.array_join(F.slice(pieces, (F.col("_range")["from"] + 1).cast("int"), length.cast("int")), "")
-    text = F.when(length == F.col("_size"), F.col("text")).otherwise(cut)
-    out = taken.withColumn("text", text)
+    out = taken.select("_document", F.when(length == F.col("size"), document["text"]).otherwise(cut).alias("_text"))
+    changed = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        changed["n_chars"] = F.length("_text").cast(docs.schema["n_chars"].dataType)
+    return out.select(*(changed.get(c, document[c]).alias(c) for c in docs.columns))

@@ -158,6 +158,15 @@ def test_mix_meets_targets(odd_docs, no_docs):
     assert mixing.mixed_documents(no_docs).count() == 0
 
 
+def test_columns_may_be_named_like_those_of_the_plan(odd_docs):
+    named = odd_docs.select("*", *(F.lit(f"my {c}").alias(c) for c in ("size", "target", "ranges", "taken", "shard", "slot", "curve_index")))
+    mixed = mixing.mixed_documents(named)
+    assert mixed.columns == named.columns and {tuple(r) for r in mixed.select("size", "ranges").collect()} == {("my size", "my ranges")}
+    stored = hilbert.write_shards(named)
+    assert {tuple(r) for r in stored.select("size", "doc_shard", "doc_slot").collect()} == {("my size", "my shard", "my slot")}
+    assert stored.count() == named.count() and stored.select("shard").distinct().count() == 8
+
+
 def test_mix_keeps_small_sources_beside_huge_ones(spark):
     sizes = [("a", 3_000_000_000), ("b", 1_500_000_000)] + [(f"small{i:03}", 20 * 3 ** (i % 12)) for i in range(300)]
     table = spark.createDataFrame([([name], words) for name, words in sizes], "_source array<string>, _words long")
