@@ -21,9 +21,9 @@ def feature_list(columns: Sequence[str], exclude: Sequence[str] = NON_FEATURE_CO
     return [c for c in columns if c not in skip]
 
 
-def feature_columns(spark: SparkSession, lots: DataFrame) -> DataFrame:
+def feature_columns(spark: SparkSession, lot_columns: Sequence[str]) -> DataFrame:
     """(feature, position) for the lot table's features, 1-based in table order."""
-    feats = feature_list(lots.columns)
+    feats = feature_list(lot_columns)
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("position", T.IntegerType())])
     return spark.createDataFrame([(f, i + 1) for i, f in enumerate(feats)], schema)
 

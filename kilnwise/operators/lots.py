@@ -21,6 +21,12 @@ LABEL_COLUMNS = ["lot_no", "work_date", "good_qty", "defect_qty", "total_qty"]
 QUANTITIES = ["good_qty", "defect_qty", "total_qty"]
 
 
+def lot_columns(reading_columns: Sequence[str]) -> list[str]:
+    """The lot dataset's columns for readings with these columns; no reading is needed to name them."""
+    present = [[c for c in channels if c in reading_columns] for channels in (REQUIRED_CHANNELS, OPTIONAL_CHANNELS)]
+    return [LOT, "work_date", "last_ts", *QUANTITIES, "defect_rate", *feature_names(*present)]
+
+
 def label_table(labels: DataFrame) -> DataFrame:
     """The inspection sheet as read, plus the informational per-row defect rate.
 

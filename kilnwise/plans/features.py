@@ -8,10 +8,12 @@ from kilnwise.operators import features as FT
 from kilnwise.operators import lots as L
 from kilnwise.operators import split as SP
 from kilnwise.plans.prepare import build_lot_dataset, lot_table
+from kilnwise.sources import tables
 
 
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.feature_columns(spark, L.format_lot_table(build_lot_dataset(spark, data_dir)))
+    """The model's feature list, from the names of the channels that the readings have."""
+    return FT.feature_columns(spark, L.lot_columns(tables.readings(spark, data_dir).columns))
 
 
 def scale_target(spark: SparkSession, data_dir: str, factor: float = 1e5) -> DataFrame:

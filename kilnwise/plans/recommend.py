@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from kilnwise.operators import features as FT
 from kilnwise.operators import search as S
+from kilnwise.operators.lots import lot_columns
 from kilnwise.operators.ranges import safe_ranges
 from kilnwise.plans.modeling import load_latest
-from kilnwise.plans.prepare import build_lot_dataset, lot_table, split_lot_dataset
+from kilnwise.plans.prepare import lot_table, split_lot_dataset
 from kilnwise.schemas import feature_names
 from kilnwise.sources import store, tables
 from kilnwise.sources.workspace import new_run_dir
@@ -22,8 +23,9 @@ N_TRIALS = 60
 
 
 def tunable_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    lots = build_lot_dataset(spark, data_dir)
-    return FT.tunable_features_table(spark, tables.sensor_tags(spark, data_dir), lots.columns)
+    """The process settings open to search, from the channel catalog and the names of the readings' channels."""
+    columns = lot_columns(tables.readings(spark, data_dir).columns)
+    return FT.tunable_features_table(spark, tables.sensor_tags(spark, data_dir), columns)
 
 
 def _setup(spark: SparkSession, data_dir: str, split: str | None = None, model_id: str | None = None, model_dir: str | None = None):
