@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from kilnwise.sources.workspace import shared_dir
 
 
-def _hook(edges: DataFrame, larger_only: bool) -> DataFrame:
+LEAST_TASKS = 8
+
+
+def _hook(edges: DataFrame, larger_only: bool, tasks: int | None) -> DataFrame:
     """Move edges onto each node's smallest neighbour (itself included)."""
+    edges = edges.coalesce(tasks) if tasks else edges
     near = edges.select(F.col("a").alias("node"), F.col("b").alias("near"))
     if larger_only:
         near = near.unionByName(edges.select(F.col("b").alias("node"), F.col("a").alias("near")))
@@ -28,14 +32,17 @@ def _hook(edges: DataFrame, larger_only: bool) -> DataFrame:
         out = moved.select(F.col("near").alias("a"), F.col("least").alias("b")).unionByName(
             least.select(F.col("node").alias("a"), F.col("least").alias("b"))
         )
-    return out.where(F.col("a") != F.col("b")).distinct()
+    moved_edges = out.where(F.col("a") != F.col("b"))
+    return (moved_edges.coalesce(tasks) if tasks else moved_edges).distinct()
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, edges_per_task: int | None = None) -> DataFrame:
     """Columns ``node`` and ``root``: the smallest node each linked node can reach.
 
     ``edges`` has two columns of one orderable type. Loops and nulls are ignored, and
-    roots themselves and nodes without edges have no row.
+    roots themselves and nodes without edges have no row. With ``edges_per_task`` a short table is
+    held in few partitions (LEAST_TASKS at least), so that its many small steps don't leave
+    thousands of tiny shuffle files.
     """
     shared_dir(edges.sparkSession)
     a, b = (F.col(f"`{c}`") for c in edges.columns)
@@ -46,4 +53,5 @@ def component_roots(edges: DataFrame) -> DataFrame:
         if digest == seen:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
         seen = digest
-        now = _hook(_hook(now, larger_only=True), larger_only=False).checkpoint()
+        tasks = max(LEAST_TASKS, -(-digest[0] // edges_per_task)) if edges_per_task else None
+        now = _hook(_hook(now, True, tasks), False, tasks).checkpoint()

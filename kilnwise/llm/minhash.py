@@ -34,6 +34,7 @@ BAND = 4
 LEAST_PLACES = 36
 BLOCK = 512
 TEXTS_AT_ONCE = 500
+EDGES_PER_TASK = 200_000
 SLOTS = 1 << 20
 
 _random = np.random.default_rng(5)
@@ -253,7 +254,7 @@ def near_copy_roots(docs: DataFrame, prints: DataFrame) -> DataFrame:
     alike = _links(
         distinct.select("node", F.explode(F.array(*bands)).alias("group")), distinct.select("node", F.unhex("fingerprint").alias("payload")), share_places
     )
-    linked = component_roots(alike)
+    linked = component_roots(alike, EDGES_PER_TASK)
     clusters = linked.select(F.col("root").alias("group"), "node").unionByName(linked.select(F.col("root").alias("group"), F.col("root").alias("node")).distinct())
 
     @F.pandas_udf("long")
@@ -264,7 +265,7 @@ def near_copy_roots(docs: DataFrame, prints: DataFrame) -> DataFrame:
     slots = clusters.select(F.pmod("node", F.lit(SLOTS)).alias("slot")).distinct()
     texts = docs.select(set_key(F.coalesce("text", F.lit(""))).alias("node"), "text").withColumn("slot", F.pmod("node", F.lit(SLOTS)))
     texts = texts.join(F.broadcast(slots), "slot", "left_semi").groupBy("node").agg(F.first("text").alias("payload"))
-    return component_roots(_links(clusters, texts, share_shingles))
+    return component_roots(_links(clusters, texts, share_shingles), EDGES_PER_TASK)
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
