@@ -76,13 +76,11 @@ def signatures(texts: list[str | None]) -> np.ndarray:
     return out
 
 
-def shingle_sets(texts: Sequence[str | None]) -> list[np.ndarray]:
-    """The distinct shingle hashes of every text."""
-    out: list[np.ndarray] = []
+def shingle_sets(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+    """The distinct shingle hashes of every text, one text after the other."""
     for block in lexer.blocks(texts):
         hashes, n = shingles(texts[block])
-        out += [np.unique(h) for h in np.split(hashes, np.cumsum(n)[:-1])]
-    return out
+        yield from map(np.unique, np.split(hashes, np.cumsum(n)[:-1]))
 
 
 def set_keys(texts: Sequence[str | None]) -> np.ndarray:
@@ -98,7 +96,7 @@ def share_places(prints: Sequence[bytes]) -> np.ndarray:
 
 def share_shingles(texts: Sequence[str]) -> np.ndarray:
     """Which pairs of texts have a Jaccard similarity of 0.8 or more."""
-    sets = shingle_sets(texts)
+    sets = list(shingle_sets(texts))
     sizes = np.array([len(s) for s in sets])
     _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     several = uses > 1
