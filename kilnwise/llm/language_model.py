@@ -1,14 +1,18 @@
 """Document scores from a masked language model: how well each word fits between its neighbours.
 
 A small network sees the three words on either side of a place and predicts the word that
-is masked there. A word's probability is that of its class, which the network gives, times
-the word's share of its class, which comes from the counts of the whole corpus. Classes
-hold words of like frequency. The sum of the log-probabilities of all words, each given
-both sides, is the document's pseudo log-likelihood.
-
-Words are hashed into a fixed number of places, which bounds the model. Training passes over
-all documents: every task trains its own copy on its part of the corpus, and Spark averages
-the copies, weighted by the words they saw.
+is masked there: first one of 64 classes, then the word within its class. The sum of the
+log-probabilities of all words, each given both sides, is the document's pseudo
+log-likelihood.
+
+Every distinct word of the corpus is counted, and the counts stay a Spark table that grows
+with the corpus. Only the network is bounded: the most frequent words have a place of their
+own in it, all others share some places. The network gives the probability of a shared
+place; a word's own share of it follows from the exact counts, which are joined to the rare
+words of every document. None of these words is frequent, so the join has no hot keys.
+
+Training passes over all documents: every task trains its own copy on its part of the
+corpus, and Spark averages the copies, weighted by the words they saw.
 """
 
 from __future__ import annotations
@@ -18,145 +22,222 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilnwise.llm import lexer
-from kilnwise.sources.workspace import ship_package
+from kilnwise.sources.workspace import new_run_dir, ship_package
 
-PLACES = 1 << 15
 CLASSES = 64
+MEMBERS = 64
+PLACES = CLASSES * MEMBERS
+SHARED = 512
+OWN = PLACES - SHARED - 1
 WIDTH = 16
 OFFSETS = (-3, -2, -1, 1, 2, 3)
-BATCH = 4096
+BATCH = 8192
 RATE = 0.05
 
 
 class Vocabulary(NamedTuple):
-    """Per place its class and its log share of the class."""
+    """Words with a place of their own (sorted), their places, the shared places, and the log count of each place.
 
-    classes: np.ndarray
-    log_share: np.ndarray
+    Places are numbered by falling count, so a class holds words of like frequency. Place 0 is the
+    gap before and after a text.
+    """
+
+    words: np.ndarray
+    own: np.ndarray
+    shared: np.ndarray
+    log_counts: np.ndarray
+
+    def places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of every word, and whether it shares that place."""
+        shared = self.shared[words & (SHARED - 1)]
+        if not len(self.words):
+            return shared, np.ones(len(words), dtype=bool)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        known = self.words[at] == words
+        return np.where(known, self.own[at], shared), ~known
 
 
 class Net(NamedTuple):
-    """Word vectors, a weight per neighbour offset, and class vectors with their biases."""
+    """Word vectors, a weight per neighbour offset, and output vectors and biases of classes and of words."""
 
     words: np.ndarray
     offsets: np.ndarray
     classes: np.ndarray
-    bias: np.ndarray
+    class_bias: np.ndarray
+    members: np.ndarray
+    member_bias: np.ndarray
 
-    def rows(self) -> np.ndarray:
-        return np.concatenate([self.words, self.offsets, self.classes, self.bias.reshape(-1, WIDTH)])
+    def flat(self) -> np.ndarray:
+        return np.concatenate([part.ravel() for part in self])
 
     @staticmethod
-    def of_rows(rows: np.ndarray) -> Net:
-        a, b, c = PLACES, PLACES + len(OFFSETS), PLACES + len(OFFSETS) + CLASSES
-        return Net(rows[:a].copy(), rows[a:b].copy(), rows[b:c].copy(), rows[c:].reshape(-1).copy())
+    def of_flat(values: np.ndarray) -> Net:
+        shapes = (PLACES, WIDTH), (len(OFFSETS), WIDTH), (CLASSES, WIDTH), (CLASSES,), (CLASSES, MEMBERS, WIDTH), (CLASSES, MEMBERS)
+        parts = np.split(values, np.cumsum([int(np.prod(s)) for s in shapes])[:-1])
+        return Net(*[part.reshape(s).astype(np.float32) for part, s in zip(parts, shapes, strict=True)])
+
+
+def vocabulary(words: np.ndarray, counts: np.ndarray, shared_counts: np.ndarray) -> Vocabulary:
+    """Number the places of these words and the shared ones by falling count."""
+    both = np.concatenate([counts, shared_counts]).astype(float)
+    # Small integers, which NumPy sorts by radix.
+    places = np.empty(len(both), dtype=np.uint16)
+    places[np.argsort(-both, kind="stable")] = np.arange(1, len(both) + 1)
+    by_place = np.zeros(PLACES)
+    by_place[places] = both
+    order = np.argsort(words)
+    # Places that no word uses keep a negligible share.
+    return Vocabulary(words[order], places[: len(words)][order], places[len(words) :], np.log(np.maximum(by_place, 1e-9)))
+
+
+def start_net(vocab: Vocabulary, seed: int = 3) -> Net:
+    """A net that gives every word its share of the corpus, whatever its neighbours are."""
+    rng = np.random.default_rng(seed)
+    logs = vocab.log_counts.reshape(CLASSES, MEMBERS)
+    class_logs = np.log(np.exp(logs).sum(axis=1))
+    words, classes, members = (rng.normal(0, 0.1, n * WIDTH) for n in (PLACES, CLASSES, PLACES))
+    offsets = rng.normal(0, 1, len(OFFSETS) * WIDTH)
+    return Net.of_flat(np.concatenate([words, offsets, classes, class_logs - class_logs.max(), members, (logs - class_logs[:, None]).ravel()]))
 
 
-def _places(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Place of every word with three empty places (0) after each text, and words per text."""
+def _spaced(vocab: Vocabulary, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places with a gap of zeros around each text; which words share a place; word hashes; words per text."""
     w = lexer.words(texts)
+    words = w.hashes.view(np.int64)
+    places, shares = vocab.places(words)
     gap = max(OFFSETS)
-    out = np.zeros(len(w.hashes) + gap * (len(texts) + 1), dtype=np.int64)
-    shift = gap * (1 + np.repeat(np.arange(len(texts)), w.counts))
-    out[np.arange(len(w.hashes)) + shift] = 1 + (w.hashes % np.uint64(PLACES - 1)).astype(np.int64)
-    return out, w.counts
+    out = np.zeros(len(words) + gap * (len(texts) + 1), dtype=np.uint16)
+    out[np.arange(len(words)) + gap * (1 + np.repeat(np.arange(len(texts)), w.counts))] = places
+    return out, shares, words, w.counts
 
 
-def _logits(net: Net, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    seen = net.words[around]
-    hidden = np.tanh(np.einsum("nkd,kd->nd", seen, net.offsets))
-    return hidden @ net.classes.T + net.bias, hidden, seen
+def _hidden(net: Net, around: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The net's view of each place, and the vectors of its neighbours by offset."""
+    near = [np.take(net.words, around[:, k], axis=0) for k in range(len(OFFSETS))]
+    return np.tanh(sum(v * w for v, w in zip(near, net.offsets, strict=True))), near
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
-
-
-def vocabulary(counts: np.ndarray) -> Vocabulary:
-    """Classes of about equal mass, by falling frequency; unseen places count once."""
-    counts = np.maximum(counts, 1).astype(float)
-    order = np.argsort(-counts, kind="stable")
-    mass = np.cumsum(counts[order]) - counts[order] / 2
-    classes = np.empty(PLACES, dtype=np.int64)
-    classes[order] = np.minimum((mass / counts.sum() * CLASSES).astype(int), CLASSES - 1)
-    return Vocabulary(classes, np.log(counts / np.bincount(classes, weights=counts, minlength=CLASSES)[classes]))
-
-
-def start_net(seed: int = 3) -> Net:
-    rng = np.random.default_rng(seed)
-    sizes = ((PLACES, 0.1), (len(OFFSETS), 1.0), (CLASSES, 0.1), (CLASSES // WIDTH, 0.0))
-    return Net.of_rows(np.concatenate([rng.normal(0, s, (n, WIDTH)) for n, s in sizes]).astype(np.float32))
-
-
-def train_on(net: Net, vocab: Vocabulary, texts: list[str | None], squares: np.ndarray, rng: np.random.Generator) -> int:
+    if x.size and (x.max() > 80 or x.min() < -80):
+        x = x - x.max(axis=1, keepdims=True)
+    # The product with ones sums rows faster than sum() does.
+    return x - np.log(np.exp(x) @ np.ones((x.shape[1], 1), dtype=x.dtype))
+
+
+def _by_class(places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each class with the rows whose word belongs to it."""
+    order = np.argsort(places // MEMBERS, kind="stable")
+    ends = np.cumsum(np.bincount(places // MEMBERS, minlength=CLASSES))
+    for c in range(CLASSES):
+        rows = order[ends[c - 1] if c else 0 : ends[c]]
+        if len(rows):
+            yield c, rows
+
+
+def log_chances(net: Net, around: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Log-probability of each place given the places around it."""
+    hidden, _ = _hidden(net, around)
+    out = _log_softmax(hidden @ net.classes.T + net.class_bias)[np.arange(len(places)), places // MEMBERS].astype(float)
+    for c, rows in _by_class(places):
+        inner = _log_softmax(hidden[rows] @ net.members[c].T + net.member_bias[c])
+        out[rows] += inner[np.arange(len(rows)), places[rows] % MEMBERS]
+    return out
+
+
+def gradients(net: Net, around: np.ndarray, places: np.ndarray) -> Net:
+    """Summed gradients of the negative log-probability by every weight; for word vectors, by the
+    weighted sum of the neighbours of each row."""
+    hidden, near = _hidden(net, around)
+    error = np.exp(_log_softmax(hidden @ net.classes.T + net.class_bias))
+    error[np.arange(len(places)), places // MEMBERS] -= 1
+    back = error @ net.classes
+    members, member_bias = np.zeros_like(net.members), np.zeros_like(net.member_bias)
+    for c, rows in _by_class(places):
+        seen = hidden[rows]
+        inner = np.exp(_log_softmax(seen @ net.members[c].T + net.member_bias[c]))
+        inner[np.arange(len(rows)), places[rows] % MEMBERS] -= 1
+        members[c], member_bias[c] = inner.T @ seen, np.ones(len(rows), dtype=np.float32) @ inner
+        back[rows] += inner @ net.members[c]
+    back *= 1 - hidden * hidden
+    offsets = np.stack([np.einsum("nd,nd->d", back, v) for v in near])
+    return Net(back, offsets, error.T @ hidden, np.ones(len(places), dtype=np.float32) @ error, members, member_bias)
+
+
+def train_on(net: Net, vocab: Vocabulary, texts: list[str | None], squares: list[np.ndarray], rng: np.random.Generator) -> int:
     """One pass over the texts in random word order; changes ``net`` and returns the number of words."""
-    places, _ = _places(texts)
+    places = _spaced(vocab, texts)[0]
     targets = np.flatnonzero(places)
     rng.shuffle(targets)
     for at in range(0, len(targets), BATCH):
         here = targets[at : at + BATCH]
         around = places[here[:, None] + np.array(OFFSETS)]
-        logits, hidden, seen = _logits(net, around)
-        d_logits = np.exp(_log_softmax(logits))
-        d_logits[np.arange(len(here)), vocab.classes[places[here]]] -= 1
-        d_hidden = (d_logits @ net.classes) * (1 - hidden * hidden)
-        gradients = np.einsum("nd,nkd->kd", d_hidden, seen), d_logits.T @ hidden, d_logits.sum(axis=0).reshape(-1, WIDTH)
-        step = np.concatenate(gradients) / len(here)
-        squares += step * step
-        step *= RATE / np.sqrt(squares + 1e-8)
-        # Gradients of words: summed per place by sorting, then a plain step.
+        found = gradients(net, around, places[here])
+        # Word vectors: summed per place by sorting, then a plain step.
         flat = around.ravel()
         order = np.argsort(flat, kind="stable")
-        heads = np.flatnonzero(np.diff(flat[order], prepend=-1))
-        by_word = (d_hidden[:, None, :] * net.offsets).reshape(-1, WIDTH)[order]
-        net.words[flat[order][heads]] -= RATE * np.clip(np.add.reduceat(by_word, heads), -1, 1)
-        a, b = len(OFFSETS), len(OFFSETS) + CLASSES
-        net.offsets[:] -= step[:a]
-        net.classes[:] -= step[a:b]
-        net.bias[:] -= step[b:].reshape(-1)
+        ranked = flat[order]
+        heads = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+        row, offset = np.divmod(order, len(OFFSETS))
+        by_word = np.take(found.words, row, axis=0) * np.take(net.offsets, offset, axis=0)
+        net.words[ranked[heads]] -= RATE * np.clip(np.add.reduceat(by_word, heads), -1, 1)
+        for weights, slope, square in zip(net[1:], found[1:], squares, strict=True):
+            step = slope / len(here)
+            square += step * step
+            weights -= RATE * step / np.sqrt(square + 1e-8)
     return len(targets)
 
 
-def score(net: Net, vocab: Vocabulary, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Words and summed conditional log-probability of each text."""
-    places, counts = _places(texts)
+def score(net: Net, vocab: Vocabulary, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words per text, summed log-probability, rare words per text and all these words.
+
+    The sum still lacks the log count of each rare word.
+    """
+    places, shares, words, counts = _spaced(vocab, texts)
     targets = np.flatnonzero(places)
     logs = np.empty(len(targets))
     for at in range(0, len(targets), BATCH):
         here = targets[at : at + BATCH]
-        chances = _log_softmax(_logits(net, places[here[:, None] + np.array(OFFSETS)])[0])
-        word = places[here]
-        logs[at : at + BATCH] = chances[np.arange(len(here)), vocab.classes[word]] + vocab.log_share[word]
-    total = np.concatenate([[0.0], np.cumsum(logs)])
+        logs[at : at + BATCH] = log_chances(net, places[here[:, None] + np.array(OFFSETS)], places[here])
+    logs -= np.where(shares, vocab.log_counts[places[targets]], 0)
     ends = np.cumsum(counts)
-    return counts, total[ends] - total[ends - counts]
+    total, rare = np.concatenate([[0.0], np.cumsum(logs)]), np.concatenate([[0], np.cumsum(shares)])
+    return counts, total[ends] - total[ends - counts], rare[ends] - rare[ends - counts], words[shares]
 
 
-def fit(docs: DataFrame, epochs: int = 1) -> tuple[Net, Vocabulary]:
-    """Count the words of all documents and train on all of them ``epochs`` times."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each distinct word (by its hash) occurs in all texts: word, n; stored as a table."""
     ship_package(docs.sparkSession)
-    context = docs.sparkSession.sparkContext
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(PLACES, dtype=np.int64)
         for batch in batches:
             texts = batch["text"].tolist()
             for part in lexer.blocks(texts):
-                counts += np.bincount(_places(texts[part])[0], minlength=PLACES)
-        counts[0] = 0
-        yield pd.DataFrame({"place": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    texts = docs.select("text")
-    # At most one row per place.
-    found = texts.mapInPandas(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(PLACES, dtype=np.int64)
-    counts[found["place"].to_numpy(dtype=int)] = found["n"].to_numpy(dtype=np.int64)
-    vocab, net = vocabulary(counts), start_net()
+                words, n = np.unique(lexer.words(texts[part]).hashes.view(np.int64), return_counts=True)
+                yield pd.DataFrame({"word": words, "n": n})
+
+    folder = new_run_dir(docs.sparkSession, "word_counts")
+    found = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found.write.parquet(folder)
+    return docs.sparkSession.read.schema(found.schema).parquet(folder)
+
+
+def fit(docs: DataFrame, counts: DataFrame, epochs: int = 1, own: int = OWN) -> tuple[Net, Vocabulary]:
+    """Train on all documents ``epochs`` times; the ``own`` most frequent words get places of their own."""
+    context = docs.sparkSession.sparkContext
+    # Both have at most as many rows as the network has places.
+    top = counts.orderBy(F.desc("n"), "word").limit(min(own, OWN)).toPandas()
+    sums = counts.groupBy(F.col("word").bitwiseAND(F.lit(SHARED - 1)).alias("place")).agg(F.sum("n").alias("n")).toPandas()
+    words, n = top["word"].to_numpy(dtype=np.int64), top["n"].to_numpy(dtype=np.int64)
+    rest = np.zeros(SHARED, dtype=np.int64)
+    rest[sums["place"].to_numpy(dtype=np.int64)] = sums["n"].to_numpy(dtype=np.int64)
+    np.subtract.at(rest, words & (SHARED - 1), n)
+    vocab = vocabulary(words, n, rest)
+    net = start_net(vocab)
     columns = [f"w{i}" for i in range(WIDTH)]
 
     for epoch in range(epochs):
@@ -164,38 +245,57 @@ def fit(docs: DataFrame, epochs: int = 1) -> tuple[Net, Vocabulary]:
 
         def train(batches: Iterator[pd.DataFrame], held=held, epoch=epoch) -> Iterator[pd.DataFrame]:
             start, vocab = held.value
-            net, rng, n = Net.of_rows(start.rows()), np.random.default_rng(epoch), 0
-            squares = np.zeros((len(OFFSETS) + CLASSES + CLASSES // WIDTH, WIDTH))
+            net, rng, n = Net.of_flat(start.flat()), np.random.default_rng(epoch), 0
+            squares = [np.zeros_like(part) for part in net[1:]]
             for batch in batches:
                 texts = batch["text"].tolist()
                 for part in lexer.blocks(texts):
                     n += train_on(net, vocab, texts[part], squares, rng)
             if n:
-                out = pd.DataFrame(net.rows().astype(float) * n, columns=columns)
+                flat = net.flat().astype(float) * n
+                out = pd.DataFrame(np.pad(flat, (0, -len(flat) % WIDTH)).reshape(-1, WIDTH), columns=columns)
                 yield out.assign(row=np.arange(len(out)), n=n)
 
-        sums = texts.mapInPandas(train, ", ".join(f"{c} double" for c in columns) + ", row int, n long")
+        trained = docs.select("text").mapInPandas(train, ", ".join(f"{c} double" for c in columns) + ", row int, n long")
         # As many rows as the model has.
-        mean = sums.groupBy("row").agg(*[(F.sum(c) / F.sum("n")).cast("float").alias(c) for c in columns]).toPandas().sort_values("row")
+        mean = trained.groupBy("row").agg(*[(F.sum(c) / F.sum("n")).alias(c) for c in columns]).toPandas().sort_values("row")
         if len(mean):
-            net = Net.of_rows(mean[columns].to_numpy(dtype=np.float32))
+            net = Net.of_flat(mean[columns].to_numpy().ravel()[: len(net.flat())])
     return net, vocab
 
 
+def score_with(docs: DataFrame, counts: DataFrame, net: Net, vocab: Vocabulary) -> DataFrame:
+    """Score documents by a trained net and the word counts of the corpus; columns as in ``score_documents``."""
+    spark = docs.sparkSession
+    held = spark.sparkContext.broadcast((net, vocab))
+
+    def fitness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for part in lexer.blocks(texts):
+                n, sums, rare, words = score(*held.value, texts[part])
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)]), pa.int32()), pa.array(words))
+                ids = batch["doc_id"][part.start : part.stop]
+                yield pa.RecordBatch.from_arrays([ids, pa.array(n, pa.int64()), pa.array(sums), lists], ["doc_id", "n_words", "known", "rare"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    folder = new_run_dir(spark, "word_scores")
+    scored = docs.select("doc_id", "text").mapInArrow(fitness, f"doc_id {kind}, n_words long, known double, rare array<long>")
+    scored = scored.withColumn("at", F.monotonically_increasing_id())
+    # Stored, so a row keeps its number.
+    scored.write.parquet(folder)
+    stored = spark.read.schema(scored.schema).parquet(folder)
+    rare = stored.select("at", F.explode("rare").alias("word")).join(counts, "word").groupBy("at").agg(F.sum(F.log("n")).alias("logs"))
+    total = F.col("known") + F.coalesce("logs", F.lit(0.0))
+    return stored.drop("rare").join(rare, "at", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_probability")
+    )
+
+
 def score_documents(docs: DataFrame, epochs: int = 1) -> DataFrame:
     """One row per document: doc_id, n_words, log_likelihood and its mean per word.
 
     Texts without words, nulls too, have a sum of 0 and no mean. Repeated rows come back as often.
     """
-    held = docs.sparkSession.sparkContext.broadcast(fit(docs, epochs))
-
-    @F.pandas_udf("n_words long, log_likelihood double")
-    def fitness(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch.tolist()
-            parts = [score(*held.value, texts[part]) for part in lexer.blocks(texts)]
-            counts, sums = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else ([], [])
-            yield pd.DataFrame({"n_words": counts, "log_likelihood": sums})
-
-    scored = docs.select("doc_id", fitness(F.col("text")).alias("fit")).select("doc_id", "fit.*")
-    return scored.withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+    counts = count_words(docs)
+    return score_with(docs, counts, *fit(docs, counts, epochs))

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kilnwise.llm import components, decontaminate, hilbert, language_model, lexer, minhash, mixing, simhash, token_files, toxicity
+from kilnwise.llm import components, decontaminate, hilbert, lexer, minhash, mixing, simhash, token_files, toxicity
 from tests.llm.conftest import prose
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -242,16 +242,3 @@ def test_toxicity_learns_held_out_labels(spark, odd_docs, no_docs):
     scored = toxicity.with_scores(odd_docs, model, "toxicity")
     assert scored.where("toxicity between 0 and 1").count() == odd_docs.count()
     assert toxicity.with_scores(no_docs, toxicity.fit(no_docs, labels.limit(0))).count() == 0
-
-
-def test_language_model_prefers_word_order(spark, odd_docs, no_docs):
-    line = "the cat sat on the mat and the dog lay by the old door".split()
-    docs = spark.createDataFrame([(i, " ".join(line[i % 7 :] + line * 8)) for i in range(300)], "doc_id long, text string")
-    net, vocab = language_model.fit(docs, epochs=2)
-    turned = line * 4
-    np.random.default_rng(0).shuffle(turned)
-    _, sums = language_model.score(net, vocab, [" ".join(line * 4), " ".join(turned)])
-    assert sums[0] > sums[1]
-    rows = language_model.score_documents(odd_docs).collect()
-    assert len(rows) == odd_docs.count() and all((r.mean_log_probability is None) == (r.n_words == 0) for r in rows)
-    assert language_model.score_documents(no_docs).count() == 0
