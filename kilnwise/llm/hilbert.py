@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kilnwise.llm.positions import with_positions
-from kilnwise.sources.workspace import new_run_dir
+from kilnwise.sources.workspace import new_run_dir, shared_dir
 
 DIMENSIONS = ("source", "lang", "n_chars")
 SHARDS = 8
@@ -68,18 +68,49 @@ def curve_index(bins: Sequence[Column], bits: int = BITS) -> Column:
     return F.aggregate(F.array(*[h.cast("int") for h in halves]), start, step, lambda at: at["index"])
 
 
-def _order_key(df: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does; of a text, its first seven bytes."""
-    if isinstance(df.schema[name].dataType, T.NumericType):
-        return F.col(name).cast("double")
-    head = F.hex(F.substring(F.encode(F.col(name).cast("string"), "UTF-8"), 1, 7))
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("double")
+def _number_cuts(docs: DataFrame, names: Sequence[str], bins: int) -> dict[str, list]:
+    """Values that cut each numeric column into ``bins`` parts of about equally many rows."""
+    if not names:
+        return {}
+    edges = [i / bins for i in range(1, bins)]
+    cuts = docs.agg(*[F.percentile_approx(F.col(n).cast("double"), edges, 10_000) for n in names]).first()
+    return {n: sorted(set(c or [])) for n, c in zip(names, cuts, strict=True)}
 
 
-def _bin(key: Column, cuts: Sequence[float]) -> Column:
-    """How many cut points lie below the key; 0 for null."""
-    below = F.filter(F.array(*map(F.lit, cuts)).cast("array<double>"), lambda cut: cut < key)
-    return F.when(key.isNull(), 0).otherwise(F.size(below))
+def _text_cuts(docs: DataFrame, name: str, bins: int) -> list[str]:
+    """The same for a text column, by whole values.
+
+    Rows are first reduced to distinct values with their counts. These are sorted by range, and
+    running counts within a range are added to the totals of the ranges before it.
+    """
+    shared_dir(docs.sparkSession)
+    counts = docs.where(F.col(name).isNotNull()).groupBy(F.col(name).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    held = counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range.
+    sums = held.groupBy("range").agg(F.sum("n").alias("sum"))
+    before = sums.select("range", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before"))
+    total = sums.agg(F.sum("sum")).first()[0] or 1
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    placed = held.join(F.broadcast(before), "range").select("value", "n", upto.alias("upto"))
+    # A value is a cut where the count passes a multiple of total / bins: at most bins - 1 values.
+    passed = placed.where(F.expr(f"least(upto * {bins} div {total}, {bins - 1}) > (upto - n) * {bins} div {total}"))
+    return sorted((r["value"] for r in passed.select("value").collect()), key=str.encode)
+
+
+def metadata_bins(docs: DataFrame, dimensions: Sequence[str], bits: int = BITS) -> list[Column]:
+    """Bin of each dimension, 0 to 2**bits - 1: how many cuts lie below the value; 0 for null."""
+    numeric = [d for d in dimensions if isinstance(docs.schema[d].dataType, T.NumericType)]
+    cuts = _number_cuts(docs, numeric, 1 << bits)
+    cuts |= {d: _text_cuts(docs, d, 1 << bits) for d in dimensions if d not in numeric}
+
+    def place(name: str) -> Column:
+        kind = "double" if name in numeric else "string"
+        value = F.col(name).cast(kind)
+        below = F.filter(F.array(*map(F.lit, cuts[name])).cast(f"array<{kind}>"), lambda cut: cut < value)
+        return F.when(value.isNull(), 0).otherwise(F.size(below))
+
+    return [place(d) for d in dimensions]
 
 
 def _text_digest() -> list[Column]:
@@ -100,13 +131,8 @@ def write_shards(docs: DataFrame, dimensions: Sequence[str] = DIMENSIONS, shards
     own = {c: f"doc_{c}" for c in ("curve_index", "slot", "shard") if c in docs.columns}
     docs, dimensions = docs.withColumnsRenamed(own), [own.get(d, d) for d in dimensions]
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "shards")
-    edges = [i / (1 << bits) for i in range(1, 1 << bits)]
-    keys = docs.select(*[_order_key(docs, d).alias(f"_d{i}") for i, d in enumerate(dimensions)])
-    # A fixed number of cut points per dimension.
-    cuts = keys.agg(*[F.percentile_approx(c, edges, 10_000) for c in keys.columns]).first()
-    bins = [_bin(_order_key(docs, d), sorted(set(c or []))) for c, d in zip(cuts, dimensions, strict=True)]
     size, crc = _text_digest()
-    placed = docs.select("*", curve_index(bins, bits).alias("curve_index"), F.xxhash64("doc_id", crc, size).alias("_tie"))
+    placed = docs.select("*", curve_index(metadata_bins(docs, dimensions, bits), bits).alias("curve_index"), F.xxhash64("doc_id", crc, size).alias("_tie"))
     ordered = with_positions(placed, ["curve_index", "_tie", "doc_id"], "_position", f"{folder}/sorted")
     total = max(1, ordered.count())
     shard = F.expr(f"cast(_position * {shards} div {total} as int)")

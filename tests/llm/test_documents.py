@@ -141,6 +141,18 @@ def test_filters_on_each_dimension_skip_shards(spark, odd_docs):
         assert stored.where(F.col(name) == value).count() == 64
 
 
+def test_bins_tell_long_names_with_one_beginning_apart(spark):
+    """Bins of whole names equal a plain count of the cuts below them, however skewed the names are."""
+    names = [f"https://crawl.example.org/{i:02}" for i in range(40)]
+    rows = [(names[i % 40] if i % 3 else names[7],) for i in range(1200)] + [(None,), ("",)]
+    docs = spark.createDataFrame(rows, "source string").repartition(5)
+    got = {r.source: r.bin for r in docs.select("source", hilbert.metadata_bins(docs, ["source"])[0].alias("bin")).distinct().collect()}
+    values = sorted(r[0] for r in rows if r[0] is not None)
+    cuts = {values[-(-i * len(values) // 32) - 1] for i in range(1, 32)}
+    assert got == {None: 0} | {v: sum(c < v for c in cuts) for v in set(values)}
+    assert len(set(got.values())) > 15
+
+
 def test_mix_meets_targets(odd_docs, no_docs):
     plan = mixing.with_takes(odd_docs, "source").cache()
     again = mixing.with_takes(odd_docs, "source")
