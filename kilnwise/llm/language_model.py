@@ -116,56 +116,73 @@ def _spaced(vocab: Vocabulary, texts: list[str | None]) -> tuple[np.ndarray, np.
     return out, shares, words, w.counts
 
 
-def _hidden(net: Net, around: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The net's view of each place, and the vectors of its neighbours by offset."""
-    near = [np.take(net.words, around[:, k], axis=0) for k in range(len(OFFSETS))]
-    return np.tanh(sum(v * w for v, w in zip(near, net.offsets, strict=True))), near
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    if x.size and (x.max() > 80 or x.min() < -80):
-        x = x - x.max(axis=1, keepdims=True)
+def _hidden(net: Net, around: np.ndarray) -> np.ndarray:
+    """The net's view of each place, from the words around it."""
+    total = np.take(net.words * net.offsets[0], around[:, 0], axis=0)
+    for k in range(1, len(OFFSETS)):
+        total += np.take(net.words * net.offsets[k], around[:, k], axis=0)
+    return np.tanh(total, out=total)
+
+
+def _chances(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Softmax of each row's outputs."""
+    x = hidden @ weights.T
+    x += bias
+    if x.max() > 80 or x.min() < -80:
+        x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
     # The product with ones sums rows faster than sum() does.
-    return x - np.log(np.exp(x) @ np.ones((x.shape[1], 1), dtype=x.dtype))
+    x /= x @ np.ones((x.shape[1], 1), dtype=x.dtype)
+    return x
 
 
-def _by_class(places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each class with the rows whose word belongs to it."""
-    order = np.argsort(places // MEMBERS, kind="stable")
-    ends = np.cumsum(np.bincount(places // MEMBERS, minlength=CLASSES))
-    for c in range(CLASSES):
-        rows = order[ends[c - 1] if c else 0 : ends[c]]
-        if len(rows):
-            yield c, rows
+def _by_class(places: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each class that occurs with its run of the sorted places."""
+    ends = np.searchsorted(places, np.arange(0, PLACES + 1, MEMBERS))
+    for c in np.flatnonzero(np.diff(ends)):
+        yield c, slice(ends[c], ends[c + 1])
 
 
 def log_chances(net: Net, around: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Log-probability of each place given the places around it."""
-    hidden, _ = _hidden(net, around)
-    out = _log_softmax(hidden @ net.classes.T + net.class_bias)[np.arange(len(places)), places // MEMBERS].astype(float)
-    for c, rows in _by_class(places):
-        inner = _log_softmax(hidden[rows] @ net.members[c].T + net.member_bias[c])
-        out[rows] += inner[np.arange(len(rows)), places[rows] % MEMBERS]
+    order = np.argsort(places, kind="stable")
+    places = places[order]
+    hidden = _hidden(net, around[order])
+    rows, inner = np.arange(len(places)), np.empty(len(places))
+    outer = _chances(hidden, net.classes, net.class_bias)[rows, places // MEMBERS]
+    for c, run in _by_class(places):
+        inner[run] = _chances(hidden[run], net.members[c], net.member_bias[c])[rows[: run.stop - run.start], places[run] % MEMBERS]
+    out = np.empty(len(places))
+    # No chance counts as less than the smallest number that the net can tell from 0.
+    out[order] = np.log(np.maximum(outer, 1e-37)) + np.log(np.maximum(inner, 1e-37))
     return out
 
 
 def gradients(net: Net, around: np.ndarray, places: np.ndarray) -> Net:
-    """Summed gradients of the negative log-probability by every weight; for word vectors, by the
-    weighted sum of the neighbours of each row."""
-    hidden, near = _hidden(net, around)
-    error = np.exp(_log_softmax(hidden @ net.classes.T + net.class_bias))
-    error[np.arange(len(places)), places // MEMBERS] -= 1
-    back = error @ net.classes
+    """Summed gradients of the negative log-probability by every weight."""
+    order = np.argsort(places, kind="stable")
+    around, places = around[order], places[order]
+    hidden, rows = _hidden(net, around), np.arange(len(places))
+    error = _chances(hidden, net.classes, net.class_bias)
+    error[rows, places // MEMBERS] -= 1
+    back, ones = error @ net.classes, np.ones(len(places), dtype=np.float32)
     members, member_bias = np.zeros_like(net.members), np.zeros_like(net.member_bias)
-    for c, rows in _by_class(places):
-        seen = hidden[rows]
-        inner = np.exp(_log_softmax(seen @ net.members[c].T + net.member_bias[c]))
-        inner[np.arange(len(rows)), places[rows] % MEMBERS] -= 1
-        members[c], member_bias[c] = inner.T @ seen, np.ones(len(rows), dtype=np.float32) @ inner
-        back[rows] += inner @ net.members[c]
+    for c, run in _by_class(places):
+        seen = hidden[run]
+        inner = _chances(seen, net.members[c], net.member_bias[c])
+        inner[rows[: len(seen)], places[run] % MEMBERS] -= 1
+        members[c], member_bias[c] = inner.T @ seen, ones[run] @ inner
+        back[run] += inner @ net.members[c]
     back *= 1 - hidden * hidden
-    offsets = np.stack([np.einsum("nd,nd->d", back, v) for v in near])
-    return Net(back, offsets, error.T @ hidden, np.ones(len(places), dtype=np.float32) @ error, members, member_bias)
+    # Per offset, what reaches each neighbouring word.
+    columns = np.ascontiguousarray(back.T, dtype=float)
+    words, offsets = np.zeros((WIDTH, PLACES), dtype=np.float32), np.empty_like(net.offsets)
+    for k in range(len(OFFSETS)):
+        near = around[:, k].astype(np.intp)
+        reached = np.stack([np.bincount(near, column, PLACES) for column in columns]).astype(np.float32)
+        offsets[k] = np.einsum("dp,pd->d", reached, net.words)
+        words += reached * net.offsets[k][:, None]
+    return Net(words.T, offsets, error.T @ hidden, ones @ error, members, member_bias)
 
 
 def train_on(net: Net, vocab: Vocabulary, texts: list[str | None], squares: list[np.ndarray], rng: np.random.Generator) -> int:
@@ -177,14 +194,8 @@ def train_on(net: Net, vocab: Vocabulary, texts: list[str | None], squares: list
         here = targets[at : at + BATCH]
         around = places[here[:, None] + np.array(OFFSETS)]
         found = gradients(net, around, places[here])
-        # Word vectors: summed per place by sorting, then a plain step.
-        flat = around.ravel()
-        order = np.argsort(flat, kind="stable")
-        ranked = flat[order]
-        heads = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-        row, offset = np.divmod(order, len(OFFSETS))
-        by_word = np.take(found.words, row, axis=0) * np.take(net.offsets, offset, axis=0)
-        net.words[ranked[heads]] -= RATE * np.clip(np.add.reduceat(by_word, heads), -1, 1)
+        # Word vectors take a plain step, all other weights one by their past slopes.
+        net.words[:] -= RATE * np.clip(found.words, -1, 1)
         for weights, slope, square in zip(net[1:], found[1:], squares, strict=True):
             step = slope / len(here)
             square += step * step
@@ -199,10 +210,12 @@ def score(net: Net, vocab: Vocabulary, texts: list[str | None]) -> tuple[np.ndar
     """
     places, shares, words, counts = _spaced(vocab, texts)
     targets = np.flatnonzero(places)
+    # By place, so a batch meets few classes.
+    order = np.argsort(places[targets], kind="stable")
     logs = np.empty(len(targets))
     for at in range(0, len(targets), BATCH):
-        here = targets[at : at + BATCH]
-        logs[at : at + BATCH] = log_chances(net, places[here[:, None] + np.array(OFFSETS)], places[here])
+        here = targets[order[at : at + BATCH]]
+        logs[order[at : at + BATCH]] = log_chances(net, places[here[:, None] + np.array(OFFSETS)], places[here])
     logs -= np.where(shares, vocab.log_counts[places[targets]], 0)
     ends = np.cumsum(counts)
     total, rare = np.concatenate([[0.0], np.cumsum(logs)]), np.concatenate([[0], np.cumsum(shares)])

@@ -25,21 +25,13 @@ def test_gradients_are_slopes():
     around, places = rng.integers(0, lm.PLACES, (50, len(lm.OFFSETS))), rng.integers(1, lm.PLACES, 50)
     found = lm.gradients(net, around, places)
     c, m = divmod(int(places[0]), lm.MEMBERS)
-    for part, at in ((1, (2, 3)), (2, (c, 5)), (3, (c,)), (4, (c, m, 7)), (5, (c, m))):
+    for part, at in ((0, (around[4, 1], 6)), (1, (2, 3)), (2, (c, 5)), (3, (c,)), (4, (c, m, 7)), (5, (c, m))):
         losses = []
         for move in (0.01, -0.01):
             weights = [w.copy() for w in net]
             weights[part][at] += move
             losses.append(-lm.log_chances(lm.Net(*weights), around, places).sum())
         assert found[part][at] == pytest.approx((losses[0] - losses[1]) / 0.02, abs=0.02)
-    # A word vector moves the loss through its offset's weight, wherever the word is a neighbour.
-    weights = [w.copy() for w in net]
-    losses = []
-    for move in (0.01, -0.01):
-        weights[0][around[4, 1], 6] = net.words[around[4, 1], 6] + move
-        losses.append(-lm.log_chances(lm.Net(*weights), around, places).sum())
-    slope = (found.words[:, None, :] * net.offsets)[around == around[4, 1]][:, 6].sum()
-    assert slope == pytest.approx((losses[0] - losses[1]) / 0.02, abs=0.02)
 
 
 def test_rare_words_keep_their_own_counts(spark):
