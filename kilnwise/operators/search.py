@@ -73,31 +73,64 @@ def score_candidates(
     return scored.select(LOT, F.col("trial").cast("int").alias("trial"), PRED, *tunable)
 
 
-def _search_batches(held, bounds: dict[str, tuple[float, float]], n_trials: int, seed: int, rounds: Sequence[float], n_elite: int):
+def _log_density(x: np.ndarray, centres: np.ndarray, width: float) -> np.ndarray:
+    """Log density at ``x`` (lots, settings, points) of normal kernels around ``centres`` (lots, trials, settings).
+
+    One even kernel over [0, 1] joins them, so no point is ruled out. Missing centres count as even kernels too.
+    """
+    total = np.ones_like(x)
+    for trial in range(centres.shape[1]):
+        away = (x - centres[:, trial, :, None]) / np.float32(width)
+        total += np.nan_to_num(np.exp(-0.5 * away * away) / np.float32(width * np.sqrt(2 * np.pi)), nan=1.0)
+    return np.log(total / (centres.shape[1] + 1))
+
+
+def _propose(units: np.ndarray, scores: np.ndarray, even: np.ndarray, normal: np.ndarray, good_share: float, width: float) -> np.ndarray:
+    """New settings per lot, in units of the bounds, from the trials so far.
+
+    The best trials and the others each give a density per setting. Points are drawn from the density
+    of the good ones; the point where it exceeds the other density most is kept. ``even`` and
+    ``normal`` hold the random numbers: lots x new trials x settings x points.
+    """
+    n, new, m, points = even.shape
+    order = np.argsort(scores, axis=1, kind="stable")
+    n_good = max(2, int(np.ceil(good_share * scores.shape[1])))
+    good, rest = (np.take_along_axis(units, part[..., None], axis=1) for part in (order[:, :n_good], order[:, n_good:]))
+    even, normal = (a.transpose(0, 2, 1, 3).reshape(n, m, new * points) for a in (even, normal))
+    # One draw in n_good + 1 comes from the even kernel; its place follows from the rest of the number.
+    pick = even * (n_good + 1)
+    centre = np.take_along_axis(good.transpose(0, 2, 1), np.minimum(pick.astype(int), n_good - 1), axis=2)
+    near = np.abs(centre + normal * np.float32(width))
+    near = np.where(near > 1, np.abs(2 - near), near)
+    x = np.where((pick >= n_good) | np.isnan(near), pick % 1, np.clip(near, 0, 1)).astype(np.float32)
+    gain = (_log_density(x, good, width) - _log_density(x, rest, width)).reshape(n, m, new, points)
+    best = gain.argmax(axis=3)[..., None]
+    return np.take_along_axis(x.reshape(n, m, new, points), best, axis=3)[..., 0].transpose(0, 2, 1)
+
+
+def _search_batches(held, bounds: dict[str, tuple[float, float]], n_trials: int, seed: int, start: int, step: int, points: int, good_share: float, width: float):
     """Search the settings of whole lots in each task, a block of lots at a time."""
     tunable = list(bounds)
     lo, hi = (np.array(side) for side in zip(*bounds.values(), strict=True))
-    m = len(tunable)
-    sizes = [n_trials // len(rounds)] * len(rounds)
-    sizes[0] += n_trials - sum(sizes)
+    span, m = np.where(hi > lo, hi - lo, 1.0), len(tunable)
 
     def search(lots: pd.DataFrame) -> pd.DataFrame:
         model, n = held.value, len(lots)
         # A lot draws the same numbers in whichever task it lands.
-        draws = np.stack([np.random.default_rng([seed, zlib.crc32(str(x).encode())]).random((n_trials, 2 * m + 1)) for x in lots[LOT]])
+        draws = [np.random.default_rng([seed, zlib.crc32(str(x).encode())]) for x in lots[LOT]]
         inputs, own = M.feature_matrix(lots, model.inputs), M.feature_matrix(lots, tunable)
         places = [(model.inputs.index(f), j) for j, f in enumerate(tunable) if f in model.inputs]
         settings, scores, done = np.empty((n, n_trials, m)), np.empty((n, n_trials)), 0
-        for width, count in zip(rounds, sizes, strict=True):
-            u = draws[:, done : done + count]
-            new = lo + u[..., :m] * (hi - lo)
+        while done < n_trials:
+            count = min(step if done else start, n_trials - done)
             if done:
-                elite = np.argsort(scores[:, :done], axis=1, kind="stable")[:, :n_elite]
-                parent = np.take_along_axis(elite, (u[..., -1] * elite.shape[1]).astype(int), axis=1)
-                step = (u[..., :m] + u[..., m:-1] - 1) * width * (hi - lo)
-                near = np.take_along_axis(settings, parent[..., None], axis=1) + step
-                new = np.where(np.isnan(near), new, np.clip(near, lo, hi))
+                shape = (count, m, points)
+                even = np.stack([r.random(shape, dtype=np.float32) for r in draws])
+                normal = np.stack([r.standard_normal(shape, dtype=np.float32) for r in draws])
+                units = np.clip((settings[:, :done] - lo) / span, 0, 1).astype(np.float32)
+                new = np.clip(lo + _propose(units, scores[:, :done], even, normal, good_share, width) * (hi - lo), lo, hi)
             else:
+                new = lo + np.stack([r.random((count, m)) for r in draws]) * (hi - lo)
                 new[:, 0] = own
             rows = np.repeat(inputs, count, axis=0)
             for at, j in places:
@@ -126,16 +159,19 @@ def search_trials(
     bounds: dict[str, tuple[float, float]],
     n_trials: int = 60,
     seed: int = 2024,
-    rounds: Sequence[float] = (1.0, 0.25, 0.08),
-    n_elite: int = 5,
+    start: int = 10,
+    step: int = 5,
+    points: int = 12,
+    good_share: float = 0.1,
+    width: float = 0.1,
 ) -> DataFrame:
-    """All scored trials of a per-lot search that learns from its earlier rounds.
+    """All scored trials of a per-lot search that learns from its earlier trials (tree-structured Parzen estimators).
 
-    Round 1 is trial 0 (the current settings) plus uniform draws within the
-    bounds. Each later round perturbs one of the lot's best ``n_elite``
-    trials so far by a triangular step whose width shrinks every round,
-    clamped to the bounds; a setting its parent lacks is drawn anew.
-    Features move independently and rounds share the trial budget.
+    The first ``start`` trials are trial 0 (the current settings) and uniform draws within the
+    bounds. After that, ``step`` trials at a time, a lot's trials so far are split into the best
+    ``good_share`` and the others, and both give a density per setting (kernels of ``width`` times
+    the bounds). Of ``points`` draws from the good density, the new trial takes the one that is
+    likeliest there against the other density.
 
     Lots don't depend on each other, so each task runs all rounds of its own
     lots and nothing is shuffled. ``rank`` orders a lot's trials by
@@ -146,7 +182,7 @@ def search_trials(
     settings = "".join(f", `{f}` double" for f in bounds)
     schema = f"{LOT} string, trial int, rank int, {PRED} double, baseline_prediction double{settings}"
     cols = list(dict.fromkeys([LOT, *model.inputs, *bounds]))
-    return lots.select(*cols).mapInPandas(_search_batches(held, bounds, n_trials, seed, rounds, n_elite), schema)
+    return lots.select(*cols).mapInPandas(_search_batches(held, bounds, n_trials, seed, start, step, points, good_share, width), schema)
 
 
 def best_settings(trials: DataFrame, tunable: Sequence[str]) -> DataFrame:
