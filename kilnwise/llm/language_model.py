@@ -124,16 +124,21 @@ def _hidden(net: Net, around: np.ndarray) -> np.ndarray:
     return np.tanh(total, out=total)
 
 
-def _chances(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Softmax of each row's outputs."""
+def _is_narrow(net: Net) -> bool:
+    """Whether no output can leave the range of exp(); the hidden values lie between -1 and 1."""
+    sides = (net.classes, net.class_bias), (net.members, net.member_bias)
+    return all(float((np.abs(weights) @ np.ones(WIDTH, dtype=np.float32) + np.abs(bias)).max()) < 80 for weights, bias in sides)
+
+
+def _masses(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray, narrow: bool) -> tuple[np.ndarray, np.ndarray]:
+    """What softmax gives each row's outputs before it divides them by their sum, and that sum."""
     x = hidden @ weights.T
     x += bias
-    if x.max() > 80 or x.min() < -80:
+    if not narrow:
         x -= x.max(axis=1, keepdims=True)
     np.exp(x, out=x)
     # The product with ones sums rows faster than sum() does.
-    x /= x @ np.ones((x.shape[1], 1), dtype=x.dtype)
-    return x
+    return x, x @ np.ones(x.shape[1], dtype=x.dtype)
 
 
 def _by_class(places: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -148,10 +153,12 @@ def log_chances(net: Net, around: np.ndarray, places: np.ndarray) -> np.ndarray:
     order = np.argsort(places, kind="stable")
     places = places[order]
     hidden = _hidden(net, around[order])
-    rows, inner = np.arange(len(places)), np.empty(len(places))
-    outer = _chances(hidden, net.classes, net.class_bias)[rows, places // MEMBERS]
+    rows, inner, narrow = np.arange(len(places)), np.empty(len(places)), _is_narrow(net)
+    mass, total = _masses(hidden, net.classes, net.class_bias, narrow)
+    outer = mass[rows, places // MEMBERS] / total
     for c, run in _by_class(places):
-        inner[run] = _chances(hidden[run], net.members[c], net.member_bias[c])[rows[: run.stop - run.start], places[run] % MEMBERS]
+        mass, total = _masses(hidden[run], net.members[c], net.member_bias[c], narrow)
+        inner[run] = mass[rows[: len(mass)], places[run] % MEMBERS] / total
     out = np.empty(len(places))
     # No chance counts as less than the smallest number that the net can tell from 0.
     out[order] = np.log(np.maximum(outer, 1e-37)) + np.log(np.maximum(inner, 1e-37))
@@ -162,25 +169,27 @@ def gradients(net: Net, around: np.ndarray, places: np.ndarray) -> Net:
     """Summed gradients of the negative log-probability by every weight."""
     order = np.argsort(places, kind="stable")
     around, places = around[order], places[order]
-    hidden, rows = _hidden(net, around), np.arange(len(places))
-    error = _chances(hidden, net.classes, net.class_bias)
+    hidden, rows, narrow = _hidden(net, around), np.arange(len(places)), _is_narrow(net)
+    error, total = _masses(hidden, net.classes, net.class_bias, narrow)
+    error *= (1 / total)[:, None]
     error[rows, places // MEMBERS] -= 1
     back, ones = error @ net.classes, np.ones(len(places), dtype=np.float32)
     members, member_bias = np.zeros_like(net.members), np.zeros_like(net.member_bias)
     for c, run in _by_class(places):
         seen = hidden[run]
-        inner = _chances(seen, net.members[c], net.member_bias[c])
+        inner, total = _masses(seen, net.members[c], net.member_bias[c], narrow)
+        inner *= (1 / total)[:, None]
         inner[rows[: len(seen)], places[run] % MEMBERS] -= 1
         members[c], member_bias[c] = inner.T @ seen, ones[run] @ inner
         back[run] += inner @ net.members[c]
     back *= 1 - hidden * hidden
     # Per offset, what reaches each neighbouring word.
-    columns = np.ascontiguousarray(back.T, dtype=float)
+    columns, vectors = np.ascontiguousarray(back.T, dtype=float), np.ascontiguousarray(net.words.T)
     words, offsets = np.zeros((WIDTH, PLACES), dtype=np.float32), np.empty_like(net.offsets)
     for k in range(len(OFFSETS)):
         near = around[:, k].astype(np.intp)
-        reached = np.stack([np.bincount(near, column, PLACES) for column in columns]).astype(np.float32)
-        offsets[k] = np.einsum("dp,pd->d", reached, net.words)
+        reached = np.array([np.bincount(near, column, PLACES) for column in columns], dtype=np.float32)
+        offsets[k] = np.einsum("dp,dp->d", reached, vectors)
         words += reached * net.offsets[k][:, None]
     return Net(words.T, offsets, error.T @ hidden, ones @ error, members, member_bias)
 
