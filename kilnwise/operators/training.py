@@ -13,9 +13,9 @@ Two fitters share these rules:
   everything runs as DataFrame aggregates and running sums, level by level.
 * :func:`fit_boosted_models` grows whole ensembles on quantile bins, the
   usual distributed histogram method: every task sums the gradients of its
-  own lots per (node, feature, bin), Spark adds those partial histograms
-  (nodes x features x bins rows, whatever the lot count), and the driver
-  picks the splits from the summed histograms. Several models grow in the
+  own lots per (node, feature, bin) in one array, Spark adds those arrays
+  (nodes x features x bins numbers, whatever the lot count), and the driver
+  picks the splits from the sum. Several models grow in the
   same jobs over one stored table of bins and margins.
 """
 
@@ -36,7 +36,10 @@ LOT = "lot_no"
 
 # Trees that tasks add to the stored margins themselves before these are stored anew.
 REFRESH = 16
-_ROWS = "_h long, _y double, _valid boolean, _bins binary, _margins binary"
+# Up to so many tasks send their sums straight to the driver; those of more tasks are added on the executors first.
+SUMS_AT_DRIVER = 32
+# A row holds a whole batch of lots, one array per column.
+_BLOCKS = "h binary, y binary, valid binary, bins binary, margins binary"
 
 
 @dataclass
@@ -276,64 +279,59 @@ def _reached(tree: dict, bins: np.ndarray) -> np.ndarray:
     return node
 
 
-def _unpack(batch: pd.DataFrame, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """Binned features and the margins per model, as stored."""
-    bins = np.frombuffer(b"".join(batch["_bins"]), dtype=np.uint16).reshape(len(batch), n_features)
-    return bins, np.frombuffer(b"".join(batch["_margins"]), dtype=np.float64).reshape(len(batch), -1).copy()
-
-
-def _add_trees(bins: np.ndarray, margins: np.ndarray, recent: list[list[dict]]) -> None:
+def _with_trees(block, n_features: int, recent: list[list[dict]]) -> tuple[np.ndarray, np.ndarray]:
+    """Binned features of a stored block, and its margins per model with the recent trees added."""
+    bins = np.frombuffer(block.bins, dtype=np.uint16).reshape(-1, n_features)
+    margins = np.frombuffer(block.margins, dtype=np.float64).reshape(len(bins), -1).copy()
     for i, trees in enumerate(recent):
         for tree in trees:
             margins[:, i] += tree["value"][_reached(tree, bins)]
+    return bins, margins
 
 
-def _histograms(held):
-    """Gradient and row sums per model, open node, feature and bin; validation errors as node -1."""
+def _histograms(state: dict):
+    """Per model, what one task's lots add up to: squared validation error and rows, and (open node, feature, bin) gradients and rows."""
+    n_f, width = state["features"], state["width"]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = held.value
-        n_f, width = state["features"], state["width"]
-        for batch in batches:
-            if batch.empty:
-                continue
-            bins, margins = _unpack(batch, n_f)
-            _add_trees(bins, margins, state["recent"])
-            y, valid, lot = batch["_y"].to_numpy(), batch["_valid"].to_numpy(dtype=bool), batch["_h"].to_numpy()
+    def run(blocks: Iterator) -> Iterator[dict[int, list[np.ndarray]]]:
+        sums = {}
+        for i, task in state["tasks"].items():
+            size = len(task["open"]) * n_f * width
+            sums[i] = [np.zeros(2), np.zeros(size), np.zeros(size, dtype=np.int64)]
+        for block in blocks:
+            bins, margins = _with_trees(block, n_f, state["recent"])
+            lot, y, valid = np.frombuffer(block.h, dtype=np.int64), np.frombuffer(block.y), np.frombuffer(block.valid, dtype=bool)
             for i, task in state["tasks"].items():
-                if task["report"] and valid.any():
+                errors, G, H = sums[i]
+                if task["report"]:
                     error = y[valid] - margins[valid, i]
-                    yield pd.DataFrame({"model": [i], "node": [-1], "place": [0], "G": [float(error @ error)], "H": [float(valid.sum())]})
+                    errors += error @ error, len(error)
                 if not task["open"]:
                     continue
                 chosen = np.flatnonzero(~valid & _row_sample(lot, task["tree"], task["seed"], task["subsample"]))
                 node = _reached(task["partial"], bins[chosen])
                 inside = np.isin(node, task["open"])
                 chosen, node = chosen[inside], node[inside]
-                if not len(chosen):
-                    continue
                 slot = np.searchsorted(task["open"], node)
                 place = ((slot[:, None] * n_f + np.arange(n_f)) * width + bins[chosen]).ravel()
-                size = len(task["open"]) * n_f * width
-                G = np.bincount(place, weights=np.repeat(margins[chosen, i] - y[chosen], n_f), minlength=size)
-                H = np.bincount(place, minlength=size)
-                used = np.flatnonzero(H)
-                slots, places = np.divmod(used, n_f * width)
-                yield pd.DataFrame({"model": i, "node": np.asarray(task["open"])[slots], "place": places, "G": G[used], "H": H[used].astype(float)})
+                G += np.bincount(place, weights=np.repeat(margins[chosen, i] - y[chosen], n_f), minlength=len(G))
+                H += np.bincount(place, minlength=len(H))
+        yield sums
 
     return run
 
 
+def _added(a: dict[int, list[np.ndarray]], b: dict[int, list[np.ndarray]]) -> dict[int, list[np.ndarray]]:
+    return {i: [x + y for x, y in zip(a[i], b[i], strict=True)] for i in a}
+
+
 def _refreshed(held):
-    """The training rows with the recent trees added to their stored margins."""
+    """The stored blocks with the recent trees added to their margins."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = held.value
         for batch in batches:
-            if len(batch):
-                bins, margins = _unpack(batch, state["features"])
-                _add_trees(bins, margins, state["recent"])
-                yield batch.assign(_margins=[m.tobytes() for m in margins])
+            yield batch.assign(margins=[_with_trees(b, state["features"], state["recent"])[1].tobytes() for b in batch.itertuples()])
 
     return run
 
@@ -367,16 +365,21 @@ def _binned(prepared: DataFrame, features: Sequence[str], cuts: list[np.ndarray]
     """The training rows with their features as bins and one margin per model, stored once for all trees."""
     spark = prepared.sparkSession
     held = spark.sparkContext.broadcast(cuts)
-    start = np.array(bases).tobytes()
+    start = np.array(bases, dtype=np.float64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            if batch.empty:
+                continue
             X = np.column_stack([batch[f].to_numpy(dtype="float64") for f in features])
-            kept = batch[["_h", "_y", "_valid"]]
-            yield kept.assign(_bins=[b.tobytes() for b in _bins_of(X, held.value)], _margins=start)
+            yield pd.DataFrame({
+                "h": [batch["_h"].to_numpy(dtype=np.int64).tobytes()], "y": [batch["_y"].to_numpy(dtype=np.float64).tobytes()],
+                "valid": [batch["_valid"].to_numpy(dtype=bool).tobytes()],
+                "bins": [_bins_of(X, held.value).tobytes()], "margins": [np.tile(start, (len(batch), 1)).tobytes()],
+            })
 
     rows = prepared.select("_h", F.col("_y").cast("double").alias("_y"), "_valid", *features)
-    return rows.mapInPandas(run, _ROWS).checkpoint()
+    return rows.mapInPandas(run, _BLOCKS).checkpoint()
 
 
 def fit_boosted_models(prepared: DataFrame, features: Sequence[str], settings: Sequence[BoostParams]) -> list[Boosted]:
@@ -402,15 +405,13 @@ def fit_boosted_models(prepared: DataFrame, features: Sequence[str], settings: S
     rngs = [np.random.default_rng(p.seed) for p in settings]
     has_valid = not prepared.where("_valid").isEmpty()
     rows = _binned(prepared, features, cuts, [base] * len(models))
+    stored = rows.rdd
     recent: list[list[dict]] = [[] for _ in models]
 
-    def summed(tasks: dict[int, dict]) -> dict[int, pd.DataFrame]:
-        held = spark.sparkContext.broadcast({"features": n_f, "width": width, "recent": recent, "tasks": tasks})
-        partial = rows.mapInPandas(_histograms(held), "model int, node long, place long, G double, H double")
-        # At most models x open nodes x features x bins rows, whatever the number of lots.
-        sums = partial.groupBy("model", "node", "place").agg(F.sum("G").alias("G"), F.sum("H").alias("H")).toPandas()
-        held.unpersist()
-        return dict(list(sums.groupby("model")))
+    def summed(tasks: dict[int, dict]) -> dict[int, list[np.ndarray]]:
+        state = {"features": n_f, "width": width, "recent": recent, "tasks": tasks}
+        # One array per model of at most open nodes x features x bins numbers, whatever the number of lots.
+        return stored.mapPartitions(_histograms(state)).treeReduce(_added, depth=1 if stored.getNumPartitions() <= SUMS_AT_DRIVER else 2)
 
     while not all(m.finished for m in models):
         growing = {}
@@ -442,26 +443,25 @@ def fit_boosted_models(prepared: DataFrame, features: Sequence[str], settings: S
             models[i].finished = len(models[i].trees) >= models[i].params.n_trees and not has_valid
         if max(map(len, recent)) >= REFRESH:
             held = spark.sparkContext.broadcast({"features": n_f, "recent": recent})
-            rows = rows.mapInPandas(_refreshed(held), _ROWS).checkpoint()
+            rows = rows.mapInPandas(_refreshed(held), _BLOCKS).checkpoint()
+            stored = rows.rdd
             recent = [[] for _ in models]
     return models
 
 
-def _grow_level(model: Boosted, growing: dict, sums: pd.DataFrame, cuts: list[np.ndarray], width: int, level: int) -> None:
+def _grow_level(model: Boosted, growing: dict, sums: list[np.ndarray], cuts: list[np.ndarray], width: int, level: int) -> None:
     """Note the validation error, stop the model if it is time, else split its open nodes."""
     p, nodes = model.params, growing["nodes"]
-    error = sums[sums["node"] == -1]
-    if len(error):
-        model.curve.append(float(np.sqrt(error["G"].iloc[0] / error["H"].iloc[0])))
+    (error, n_valid), G, H = sums
+    if n_valid:
+        model.curve.append(float(np.sqrt(error / n_valid)))
         model.finished = len(model.trees) >= p.n_trees or len(model.trees) - model.rounds >= p.patience
     if model.finished:
         return
     opened = []
-    for n in growing["open"]:
-        mine = sums[sums["node"] == n]
-        hist = np.zeros((len(cuts) * width, 2))
-        hist[mine["place"]] = mine[["G", "H"]]
-        gain, j, k, sides, nodes[n]["totals"] = _best_split(hist.reshape(len(cuts), width, 2), cuts, growing["allowed"], p)
+    histograms = np.stack([G, H], axis=1).reshape(-1, len(cuts), width, 2)
+    for n, hist in zip(growing["open"], histograms, strict=True):
+        gain, j, k, sides, nodes[n]["totals"] = _best_split(hist, cuts, growing["allowed"], p)
         if gain > 0 and np.isfinite(gain):
             left, right = len(nodes), len(nodes) + 1
             nodes[n].update(feat=j, bin=k, thr=float(cuts[j][k]), left=left, right=right, gain=gain)

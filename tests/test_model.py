@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -354,3 +355,20 @@ def test_incomplete_splits_count_as_leaves(spark):
     model = M.build_model(meta, rows)
     lots = spark.createDataFrame([(0.1,), (2.0,), (None,)], "x double")
     assert [r.p for r in M.with_prediction(lots, model, "p").collect()] == [2.0, 2.0, 2.0]
+
+
+def test_a_task_adds_up_all_its_lots_before_it_sends_sums():
+    """Made-up bins of two blocks: one set of sums per task, of one size however many blocks it reads."""
+    rng = np.random.default_rng(6)
+    blocks, rows = [], []
+    for n in (5, 9):
+        bins, y = rng.integers(0, 4, (n, 2)).astype(np.uint16), rng.random(n)
+        rows += list(zip(bins.tolist(), y, strict=True))
+        blocks.append(SimpleNamespace(h=np.arange(n).tobytes(), y=y.tobytes(), valid=np.zeros(n, dtype=bool).tobytes(), bins=bins.tobytes(), margins=np.zeros(n).tobytes()))
+    root = TR._to_arrays({0: {"depth": 0}}, TR.BoostParams(), final=False)
+    task = {"tree": 0, "seed": 1, "subsample": 1.0, "report": False, "partial": root, "open": [0]}
+    (sums,) = TR._histograms({"features": 2, "width": 5, "recent": [[]], "tasks": {0: task}})(iter(blocks))
+    _, G, H = sums[0]
+    for f, b in np.ndindex(2, 5):
+        there = [-y for bins, y in rows if bins[f] == b]
+        assert H[f * 5 + b] == len(there) and G[f * 5 + b] == pytest.approx(sum(there))
