@@ -25,6 +25,9 @@ from pyspark.sql import types as T
 
 from kilnwise.sources.workspace import ship_package
 
+# Rows that descend the trees at a time: bounds the (rows x trees) work arrays.
+ROWS_AT_ONCE = 512
+
 
 @dataclass
 class TreeModel:
@@ -188,19 +191,31 @@ def load_model(models: DataFrame, nodes: DataFrame, model_id: str | None = None)
 # ---------------------------------------------------------------- numpy scoring
 
 
+def row_blocks(n: int, most: int) -> Iterator[slice]:
+    """Slices of at most ``most`` of n rows."""
+    for at in range(0, n, most):
+        yield slice(at, min(n, at + most))
+
+
 def leaf_positions(model: TreeModel, X: np.ndarray) -> np.ndarray:
     """(rows x trees) positions of the reached leaves; NaN goes the missing way."""
-    n = X.shape[0]
-    t_idx = np.arange(model.n_trees)[None, :]
-    r_idx = np.arange(n)[:, None]
-    idx = np.zeros((n, model.n_trees), dtype=np.int32)
-    for _ in range(model.depth):
-        f = model.feat[t_idx, idx]
-        x = X[r_idx, np.maximum(f, 0)]
-        go_left = np.where(np.isnan(x), model.missing_left[t_idx, idx], x < model.thr[t_idx, idx])
-        nxt = np.where(go_left, model.left[t_idx, idx], model.right[t_idx, idx])
-        idx = np.where(model.is_leaf[t_idx, idx], idx, nxt)
-    return idx
+    # A leaf is its own child, so a row that has reached one stays there.
+    feat, thr, missing_left = np.maximum(model.feat, 0).ravel(), model.thr.ravel(), model.missing_left.ravel()
+    tree = np.arange(model.n_trees) * model.feat.shape[1]
+    left, right = ((side + tree[:, None]).ravel() for side in (model.left, model.right))
+    out = np.zeros((len(X), model.n_trees), dtype=np.int32)
+    for rows in row_blocks(len(X) if X.shape[1] else 0, ROWS_AT_ONCE):
+        block = np.ascontiguousarray(X[rows])
+        first, gaps = np.arange(len(block))[:, None] * X.shape[1], np.isnan(block).any()
+        node = np.tile(tree, (len(block), 1))
+        for _ in range(model.depth):
+            x = block.take(first + feat.take(node))
+            go_left = x < thr.take(node)
+            if gaps:
+                go_left |= np.isnan(x) & missing_left.take(node)
+            node = np.where(go_left, left.take(node), right.take(node))
+        out[rows] = node - tree
+    return out
 
 
 def leaf_values(model: TreeModel, X: np.ndarray) -> np.ndarray:
@@ -210,7 +225,10 @@ def leaf_values(model: TreeModel, X: np.ndarray) -> np.ndarray:
 
 
 def predict_rate(model: TreeModel, X: np.ndarray) -> np.ndarray:
-    return (model.base_score + leaf_values(model, X).sum(axis=1)) / model.scale_factor
+    total = np.zeros(len(X))
+    for rows in row_blocks(len(X), ROWS_AT_ONCE):
+        total[rows] = leaf_values(model, X[rows]).sum(axis=1)
+    return (model.base_score + total) / model.scale_factor
 
 
 def feature_matrix(pdf: pd.DataFrame, names: Sequence[str]) -> np.ndarray:

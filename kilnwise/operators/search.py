@@ -21,12 +21,14 @@ from pyspark.sql import types as T
 from kilnwise.operators import model as M
 from kilnwise.operators.features import feature_ranges, median_profile
 from kilnwise.operators.ordering import number_within_groups
+from kilnwise.operators.ranges import leaf_boxes
 from kilnwise.sources.workspace import ship_package
 
 LOT = "lot_no"
 PRED = "predicted_defect_rate"
 GRID = 40
 LOTS_AT_ONCE = 256
+GRID_LOTS = 64
 _U53 = float(2**53)
 
 
@@ -253,44 +255,66 @@ def response_surface(lots: DataFrame, model: M.TreeModel, importance: DataFrame)
     return scored.select("i", "j", "a_feature", "b_feature", "a_value", "b_value", PRED)
 
 
-def _grid_batches(bmodel, grid: dict, block: int = 16):
+def _grid_leaves(model: M.TreeModel, grid: dict) -> dict[str, np.ndarray]:
+    """The leaves that a grid point can change: where on the grid each is reached, and what it asks of the other features.
+
+    Values are whole numbers of a small unit, so that sums of them are exact in any order.
+    """
+    leaves = leaf_boxes(model.subset(model.trees_using([grid["a"], grid["b"]])))
+    corners, on_grid = [], np.zeros(leaves.feature.shape, dtype=bool)
+    for f in ("a", "b"):
+        own = leaves.feature == model.inputs.index(grid[f])
+        low, high = np.where(own, leaves.low, -np.inf).max(axis=1), np.where(own, leaves.high, np.inf).min(axis=1)
+        corners += [np.searchsorted(grid[f"{f}_values"], low), np.searchsorted(grid[f"{f}_values"], high)]
+        on_grid |= own
+    i0, i1, j0, j1 = corners
+    unit = 2.0 ** np.ceil(np.log2(max(np.abs(leaves.value).sum(), 1e-300)) - 51)
+    found = {
+        "value": np.rint(leaves.value / unit), "i0": i0, "i1": i1, "j0": j0, "j1": j1, "feature": leaves.feature,
+        "low": np.where(on_grid, -np.inf, leaves.low), "high": np.where(on_grid, np.inf, leaves.high), "missing": leaves.missing | on_grid,
+    }
+    return {name: part[(i0 < i1) & (j0 < j1)] for name, part in found.items()}
+
+
+def _best_cells(leaves: dict[str, np.ndarray], X: np.ndarray) -> np.ndarray:
+    """Per row, the grid point (i * GRID + j) with the lowest sum of leaves; the first of equal ones.
+
+    A leaf adds its value to a rectangle of the grid. Only the corners are noted; running sums along
+    both sides fill the rectangles in.
+    """
+    met = np.ones((len(X), len(leaves["value"])), dtype=bool)
+    for feature, low, high, missing in zip(*(leaves[name].T for name in ("feature", "low", "high", "missing")), strict=True):
+        x = X[:, feature]
+        met &= np.where(np.isnan(x), missing, (x >= low) & (x < high))
+    row, leaf = np.nonzero(met)
+    side = GRID + 1
+    value, surface = leaves["value"][leaf], np.zeros(len(X) * side * side)
+    for i, j, sign in (("i0", "j0", 1), ("i0", "j1", -1), ("i1", "j0", -1), ("i1", "j1", 1)):
+        surface += np.bincount((row * side + leaves[i][leaf]) * side + leaves[j][leaf], weights=sign * value, minlength=len(surface))
+    sums = surface.reshape(-1, side, side).cumsum(axis=1).cumsum(axis=2)
+    return sums[:, :GRID, :GRID].reshape(len(X), -1).argmin(axis=1)
+
+
+def _grid_batches(held, grid: dict):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = bmodel.value
-        ia, ib = model.inputs.index(grid["a"]), model.inputs.index(grid["b"])
-        # Only trees splitting on a or b change across the grid; the others add
-        # a per-lot constant that is scored once per lot.
-        varying = model.trees_using([grid["a"], grid["b"]])
-        fixed = np.setdiff1d(np.arange(model.n_trees), varying)
-        grid_model = model.subset(varying)
-        fixed_model = model.subset(fixed)
-        av = np.repeat(np.asarray(grid["a_values"]), GRID)
-        bv = np.tile(np.asarray(grid["b_values"]), GRID)
-        cells = GRID * GRID
+        model, leaves = held.value
+        places = [model.inputs.index(grid["a"]), model.inputs.index(grid["b"])]
+        points = np.stack([np.repeat(grid["a_values"], GRID), np.tile(grid["b_values"], GRID)], axis=1)
         for pdf in batches:
             if pdf.empty:
                 continue
             X = M.feature_matrix(pdf, model.inputs)
+            best = np.concatenate([points[_best_cells(leaves, X[rows])] for rows in M.row_blocks(len(X), GRID_LOTS)])
             base = M.predict_rate(model, X)
-            const = M.leaf_values(fixed_model, X).sum(axis=1)
-            best_p = np.empty(len(pdf))
-            best_k = np.empty(len(pdf), dtype=np.int64)
-            for lo in range(0, len(pdf), block):
-                rows = X[lo : lo + block]
-                g = np.repeat(rows, cells, axis=0)
-                g[:, ia] = np.tile(av, len(rows))
-                g[:, ib] = np.tile(bv, len(rows))
-                varying_sum = M.leaf_values(grid_model, g).sum(axis=1).reshape(len(rows), cells)
-                p = (model.base_score + const[lo : lo + block, None] + varying_sum) / model.scale_factor
-                k = np.argmin(p, axis=1)
-                best_k[lo : lo + block] = k
-                best_p[lo : lo + block] = p[np.arange(len(rows)), k]
+            X[:, places] = best
+            best_p = M.predict_rate(model, X)
             yield pd.DataFrame(
                 {
                     LOT: pdf[LOT].to_numpy(),
                     "a_feature": grid["a"],
                     "b_feature": grid["b"],
-                    "a_value": av[best_k],
-                    "b_value": bv[best_k],
+                    "a_value": best[:, 0],
+                    "b_value": best[:, 1],
                     PRED: best_p,
                     "baseline_prediction": base,
                     "improvement": base - best_p,
@@ -303,12 +327,12 @@ def _grid_batches(bmodel, grid: dict, block: int = 16):
 def grid_search(lots: DataFrame, model: M.TreeModel, grid: dict) -> DataFrame:
     """Per lot, the best of the 1,600 grid points (ties: lowest i, then j).
 
-    Each task builds, scores and reduces its lots' grids in blocks, so the
-    1,600-fold expansion never leaves the task.
+    No grid point is scored on its own: with the other features fixed, every leaf
+    a lot can reach covers a rectangle of its grid, and the values of these are added up.
     """
     spark = lots.sparkSession
     ship_package(spark)
-    bmodel = spark.sparkContext.broadcast(model)
+    held = spark.sparkContext.broadcast((model, _grid_leaves(model, grid)))
     schema = T.StructType(
         [
             T.StructField(LOT, T.StringType()),
@@ -322,10 +346,10 @@ def grid_search(lots: DataFrame, model: M.TreeModel, grid: dict) -> DataFrame:
         ]
     )
     cols = list(dict.fromkeys([LOT, *model.inputs]))
-    # Scoring 1,600 points per lot is compute-heavy for few rows: spread the
+    # A grid per lot is compute-heavy for few rows: spread the
     # lots over at least every core (a round-robin shuffle of the lot table).
     tasks = max(lots.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    return lots.select(*cols).repartition(tasks).mapInPandas(_grid_batches(bmodel, grid), schema)
+    return lots.select(*cols).repartition(tasks).mapInPandas(_grid_batches(held, grid), schema)
 
 
 # ---------------------------------------------------------------- requests

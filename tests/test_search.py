@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from kilnwise.operators import model as M
 from kilnwise.operators import search as S
+from tests.test_ranges import small_model
 
 
 def test_density_of_kernels():
@@ -39,3 +42,22 @@ def test_search_beats_even_draws(spark):
     even = S.score_candidates(lots, model, bounds).groupBy("lot_no").min(S.PRED).toPandas()
     assert len(found) == 40 and (found["improvement"] >= 0).all()
     assert found[S.PRED].mean() < 0.7 * even[f"min({S.PRED})"].mean()
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_grid_search_scores_no_point_on_its_own(seed, monkeypatch):
+    """Made-up lots: the first lowest of all 1,600 points is found while each lot passes the model only twice."""
+    model, rng = small_model(seed, n_trees=9), np.random.default_rng(seed)
+    lots = pd.DataFrame(rng.random((70, 3)), columns=model.inputs).assign(lot_no=[f"L{i}" for i in range(70)])
+    lots.loc[::5, "x2"] = None
+    values = [i / 39 for i in range(40)]
+    grid = {"a": "x1", "b": "x0", "a_values": values, "b_values": values}
+    rows, score = [], M.predict_rate
+    monkeypatch.setattr(M, "predict_rate", lambda model, X: rows.append(len(X)) or score(model, X))
+    (got,) = S._grid_batches(SimpleNamespace(value=(model, S._grid_leaves(model, grid))), grid)(iter([lots]))
+    assert sum(rows) == 2 * len(lots)
+    for lot, found in zip(lots.itertuples(), got.itertuples(), strict=True):
+        every = np.array([(b, a, lot.x2) for a in values for b in values], dtype=float)
+        rates = np.round(score(model, every), 12)
+        assert (found.a_value, found.b_value) == (every[rates.argmin(), 1], every[rates.argmin(), 0])
+        assert found.predicted_defect_rate == pytest.approx(rates.min(), abs=1e-11)
