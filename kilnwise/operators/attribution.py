@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kilnwise.operators.model import TreeModel, feature_matrix
+from kilnwise.operators.model import TreeModel, feature_matrix, row_blocks
 from kilnwise.sources.workspace import ship_package
 
 # Rows per block inside a batch: bounds the (rows x leaf-features) work arrays.
@@ -343,17 +343,20 @@ def _interaction_batches(btab, key: str):
         for pdf in batches:
             if pdf.empty or u == 0:
                 continue
-            X = feature_matrix(pdf, tab.inputs)
-            inter = interaction_tensor(tab, X, shap_matrix(tab, X)) / tab.scale
-            n = len(pdf)
-            yield pd.DataFrame(
-                {
-                    key: np.repeat(pdf[key].to_numpy(), u * u),
-                    "feature_a": np.tile(np.repeat(names, u), n),
-                    "feature_b": np.tile(np.tile(names, u), n),
-                    "interaction": inter.ravel(),
-                }
-            )
+            # Every lot becomes a row per pair, so only a few lots are laid out at a time.
+            for rows in row_blocks(len(pdf), PAIR_ROW_BLOCK):
+                lots = pdf.iloc[rows]
+                X = feature_matrix(lots, tab.inputs)
+                inter = interaction_tensor(tab, X, shap_matrix(tab, X)) / tab.scale
+                n = len(lots)
+                yield pd.DataFrame(
+                    {
+                        key: np.repeat(lots[key].to_numpy(), u * u),
+                        "feature_a": np.tile(np.repeat(names, u), n),
+                        "feature_b": np.tile(np.tile(names, u), n),
+                        "interaction": inter.ravel(),
+                    }
+                )
 
     return run
 

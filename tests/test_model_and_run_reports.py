@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections import defaultdict
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from kilnwise.operators import attribution as A
 from kilnwise.operators import lots as L
+from kilnwise.operators import model as M
 from kilnwise.operators import readings as R
 from kilnwise.operators.model_checks import check_models
 from kilnwise.plans import modeling, prepare
@@ -90,3 +93,17 @@ def test_combined_effects_match_the_interaction_values(spark, monkeypatch):
     assert set(got) == set(want)
     for key, values in want.items():
         assert got[key] == (len(values), pytest.approx(np.mean([v[0] for v in values])), pytest.approx(np.mean([v[1] for v in values])))
+
+
+def test_interactions_are_laid_out_a_few_lots_at_a_time():
+    """Made-up lots in one batch: neither pairs x lots rows nor a tensor of all lots are ever held."""
+    model = small_model(2)
+    lots = pd.DataFrame(np.random.default_rng(1).random((600, 3)), columns=model.inputs).assign(lot_no=[f"L{i}" for i in range(600)])
+    held = SimpleNamespace(value=A.build_tables(model))
+    parts = list(A._interaction_batches(held, "lot_no")(iter([lots])))
+    pairs = len(model.split_features) ** 2
+    assert max(map(len, parts)) <= A.PAIR_ROW_BLOCK * pairs and sum(map(len, parts)) == 600 * pairs
+    mean = pd.concat(parts).assign(size=lambda d: d["interaction"].abs()).groupby(["feature_a", "feature_b"])["size"].mean()
+    (strength,) = A._strength_batches(held)(iter([lots]))
+    assert (strength["n"] == 600).all()
+    assert (strength.set_index(["feature_a", "feature_b"])["abs_sum"] / 600).sort_index().to_numpy() == pytest.approx(mean.sort_index().to_numpy())
