@@ -388,12 +388,14 @@ def _strength_batches(btab):
             if pdf.empty or u == 0:
                 continue
             X = feature_matrix(pdf, tab.inputs)
-            inter = interaction_tensor(tab, X, shap_matrix(tab, X)) / tab.scale
+            total = np.zeros((u, u))
+            for rows in row_blocks(len(X), ROW_BLOCK):
+                total += np.abs(interaction_tensor(tab, X[rows], shap_matrix(tab, X[rows]))).sum(axis=0) / tab.scale
             yield pd.DataFrame(
                 {
                     "feature_a": np.repeat(names, u),
                     "feature_b": np.tile(names, u),
-                    "abs_sum": np.abs(inter).sum(axis=0).ravel(),
+                    "abs_sum": total.ravel(),
                     "n": np.full(u * u, len(pdf), dtype="int64"),
                 }
             )
