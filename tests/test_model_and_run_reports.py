@@ -107,3 +107,11 @@ def test_interactions_are_laid_out_a_few_lots_at_a_time():
     (strength,) = A._strength_batches(held)(iter([lots]))
     assert (strength["n"] == 600).all()
     assert (strength.set_index(["feature_a", "feature_b"])["abs_sum"] / 600).sort_index().to_numpy() == pytest.approx(mean.sort_index().to_numpy())
+
+
+def test_strength_holds_a_block_of_lots(monkeypatch):
+    model, sizes, tensor = small_model(2), [], A.interaction_tensor
+    monkeypatch.setattr(A, "interaction_tensor", lambda tab, X, shap: sizes.append(len(X)) or tensor(tab, X, shap))
+    lots = pd.DataFrame(np.random.default_rng(1).random((600, 3)), columns=model.inputs)
+    list(A._strength_batches(SimpleNamespace(value=A.build_tables(model)))(iter([lots])))
+    assert max(sizes) <= A.ROW_BLOCK and sum(sizes) == 600
