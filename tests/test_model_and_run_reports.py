@@ -115,3 +115,11 @@ def test_strength_holds_a_block_of_lots(monkeypatch):
     lots = pd.DataFrame(np.random.default_rng(1).random((600, 3)), columns=model.inputs)
     list(A._strength_batches(SimpleNamespace(value=A.build_tables(model)))(iter([lots])))
     assert max(sizes) <= A.ROW_BLOCK and sum(sizes) == 600
+
+
+def test_scoring_holds_a_block_of_rows(monkeypatch):
+    model, sizes, values = small_model(2), [], M.leaf_values
+    monkeypatch.setattr(M, "leaf_values", lambda model, X: sizes.append(len(X)) or values(model, X))
+    X = np.random.default_rng(1).random((1300, 3))
+    assert M.predict_rate(model, X) == pytest.approx((model.base_score + values(model, X).sum(axis=1)) / model.scale_factor)
+    assert max(sizes) <= M.ROWS_AT_ONCE and sum(sizes) == 1300
