@@ -65,16 +65,42 @@ def leaf_boxes(model: TreeModel) -> Leaves:
     return Leaves(np.array([r[1] for r in rows]), np.array([r[0] for r in rows]), feature, low, high, missing)
 
 
-def _highest(leaves: Leaves, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Sum over trees of the highest leaf that each row's box [low, high] of inputs can reach."""
+def _within(x: tuple[np.ndarray, np.ndarray], low: np.ndarray, high: np.ndarray, missing: np.ndarray) -> np.ndarray:
+    """Whether ranges of values, given by both ends, hold one that is at least ``low`` and below ``high``."""
+    inside, gaps = (x[0] < high) & (x[1] >= low), np.isnan(x[0])
+    return np.where(gaps, missing, inside) if gaps.any() else inside
+
+
+def _tops(leaves: Leaves, reached: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    """(rows x trees) the highest leaf that is reached, by the leaves' values or those given per row."""
     if not len(leaves.value):
-        return np.zeros(len(low))
-    a, b = low[:, leaves.feature], high[:, leaves.feature]
-    reached = np.where(np.isnan(a), leaves.missing, (a < leaves.high) & (b >= leaves.low)).all(axis=2)
-    # A leaf whose own conditions contradict each other is reached by no value.
-    reached &= (leaves.low < leaves.high).all(axis=1)
-    starts = np.flatnonzero(np.diff(leaves.tree, prepend=-1))
-    return np.maximum.reduceat(np.where(reached, leaves.value, -np.inf), starts, axis=1).sum(axis=1)
+        return np.zeros((len(reached), 0))
+    found = np.where(reached, leaves.value if values is None else values, -np.inf)
+    return np.maximum.reduceat(found, np.flatnonzero(np.diff(leaves.tree, prepend=-1)), axis=1)
+
+
+def _reached(leaves: Leaves, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """(rows x leaves) whether each row's box [low, high] of inputs can reach the leaf."""
+    return _within((low[:, leaves.feature], high[:, leaves.feature]), leaves.low, leaves.high, leaves.missing).all(axis=2)
+
+
+class Setting(NamedTuple):
+    """The trees that split on one setting: their leaves without its conditions, and these conditions per leaf."""
+
+    trees: np.ndarray
+    others: Leaves
+    low: np.ndarray
+    high: np.ndarray
+    missing: np.ndarray
+
+
+def _setting(leaves: Leaves, f: int) -> Setting:
+    split_here = (leaves.feature == f) & (np.isfinite(leaves.low) | np.isfinite(leaves.high))
+    trees = np.unique(leaves.tree[split_here.any(axis=1)])
+    mine = Leaves(*(part[np.isin(leaves.tree, trees)] for part in leaves))
+    own = mine.feature == f
+    others = mine._replace(low=np.where(own, -np.inf, mine.low), high=np.where(own, np.inf, mine.high), missing=mine.missing | own)
+    return Setting(trees, others, np.where(own, mine.low, -np.inf).max(axis=1), np.where(own, mine.high, np.inf).min(axis=1), (mine.missing | ~own).all(axis=1))
 
 
 def widest_ranges(
@@ -87,19 +113,27 @@ def widest_ranges(
     """
     low, high = inputs.copy(), inputs.copy()
     low[:, settings] = high[:, settings] = start
-    base = _highest(leaves, low, high)
+    # A leaf whose own conditions contradict each other is reached by no value.
+    leaves = Leaves(*(part[(leaves.low < leaves.high).all(axis=1)] for part in leaves))
+    parts = [_setting(leaves, f) for f in settings]
+    tops = _tops(leaves, _reached(leaves, low, high))
+    base = tops.sum(axis=1)
     allowed = np.maximum(limit * model.scale_factor - model.base_score, base)
     rows = np.arange(len(inputs))
     for share in SHARES:
         target = base + share * (allowed - base) + _ROUNDING * np.maximum(1, np.abs(allowed))
         for k, f in enumerate(settings):
-            # Only trees that split on this setting can change.
-            split_here = (leaves.feature == f) & (np.isfinite(leaves.low) | np.isfinite(leaves.high))
-            mine = Leaves(*(part[np.isin(leaves.tree, leaves.tree[split_here.any(axis=1)])] for part in leaves))
-            own = mine.feature == f
-            cuts = np.unique(np.concatenate([mine.low[own], mine.high[own]]))
+            # Only trees that split on this setting can change, and in them only its own conditions.
+            mine = parts[k]
+            values = np.where(_reached(mine.others, low, high), mine.others.value, -np.inf)
+            cuts = np.unique(np.concatenate([mine.low, mine.high]))
             cuts = cuts[np.isfinite(cuts)]
-            rest = _highest(leaves, low, high) - _highest(mine, low, high)
+            rest = tops.sum(axis=1) - tops[:, mine.trees].sum(axis=1)
+
+            def highest(f=f, mine=mine, values=values) -> np.ndarray:
+                own = _within((low[:, f, None], high[:, f, None]), mine.low, mine.high, mine.missing)
+                return _tops(mine.others, own, values)
+
             for ends, side in ((high, 1), (low, -1)):
                 far = np.fmax(bounds[1, k], start[:, k]) if side == 1 else np.fmin(bounds[0, k], start[:, k])
                 # Places to stop at: just below a threshold going up, on a threshold going down, and the bound.
@@ -111,10 +145,11 @@ def widest_ranges(
                 while (fails - fits > 1).any():
                     middle = np.where(fails - fits > 1, (fits + fails) // 2, np.maximum(fits, 0))
                     ends[:, f] = steps[rows, middle]
-                    ok = rest + _highest(mine, low, high) <= target
+                    ok = rest + highest().sum(axis=1) <= target
                     open_ = fails - fits > 1
                     fits, fails = np.where(open_ & ok, middle, fits), np.where(open_ & ~ok, middle, fails)
                 ends[:, f] = np.where(fits >= 0, steps[rows, np.maximum(fits, 0)], here)
+            tops[:, mine.trees] = highest()
     return low[:, settings], high[:, settings]
 
 
@@ -155,5 +190,6 @@ def safe_ranges(best: DataFrame, model: TreeModel, bounds: dict[str, tuple[float
 
     columns = dict.fromkeys(["lot_no", *model.inputs, *names, *(f"best_{f}" for f in names), "predicted_defect_rate", "baseline_prediction"])
     schema = "lot_no string, feature string, low double, high double, current_value double, max_defect_rate double"
-    tasks = max(best.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    # Asking ``best`` for its partitions would run the search that made it once more.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return best.select(*columns).repartition(tasks, "lot_no").mapInPandas(run, schema)

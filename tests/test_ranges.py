@@ -76,3 +76,19 @@ def test_ranges_of_lots(spark):
     assert {(r.low, r.high) for r in got if r.feature == "idle"} == {(0.2, 0.8)}
     middle = sorted(r[-2] for r in rows)[4]
     assert {r.lot_no for r in ranges.safe_ranges(lots, model, bounds, middle).collect()} == {r[0] for r in rows if r[-2] <= middle}
+
+
+def test_preparing_ranges_runs_nothing(spark):
+    """The lots may come from a long search, so it must not run before the ranges are asked for."""
+    model, seen = small_model(3), spark.sparkContext.accumulator(0)
+
+    def searched(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    columns = "lot_no string, x0 double, x1 double, x2 double, best_x0 double, predicted_defect_rate double, baseline_prediction double"
+    lots = spark.createDataFrame([("L1", 0.1, 0.2, 0.3, 0.4, 0.5, 0.9)], columns).mapInPandas(searched, columns).repartition("lot_no")
+    found = ranges.safe_ranges(lots, model, {"x0": (0.0, 1.0)})
+    assert seen.value == 0
+    assert found.count() == 1 and seen.value == 1
