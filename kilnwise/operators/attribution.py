@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kilnwise.operators.model import TreeModel, feature_matrix, row_blocks
+from kilnwise.operators.model import TreeModel, feature_matrix, row_blocks, spread
 from kilnwise.sources.workspace import ship_package
 
 # Rows per block inside a batch: bounds the (rows x leaf-features) work arrays.
@@ -296,18 +296,21 @@ def _shap_batches(btab, key: str):
         for pdf in batches:
             if pdf.empty:
                 continue
-            X = feature_matrix(pdf, tab.inputs)
-            phi = shap_matrix(tab, X)[:, name_idx] / tab.scale
-            n, m = phi.shape
-            yield pd.DataFrame(
-                {
-                    key: np.repeat(pdf[key].to_numpy(), m),
-                    "feature": np.tile(np.array(tab.names, dtype=object), n),
-                    "shap_value": phi.ravel(),
-                    "base_value": np.full(n * m, base),
-                    "feature_value": X[:, name_idx].ravel(),
-                }
-            )
+            # Every lot becomes a row per feature, so only a block of lots is laid out at a time.
+            for rows in row_blocks(len(pdf), ROW_BLOCK):
+                lots = pdf.iloc[rows]
+                X = feature_matrix(lots, tab.inputs)
+                phi = shap_matrix(tab, X)[:, name_idx] / tab.scale
+                n, m = phi.shape
+                yield pd.DataFrame(
+                    {
+                        key: np.repeat(lots[key].to_numpy(), m),
+                        "feature": np.tile(np.array(tab.names, dtype=object), n),
+                        "shap_value": phi.ravel(),
+                        "base_value": np.full(n * m, base),
+                        "feature_value": X[:, name_idx].ravel(),
+                    }
+                )
 
     return run
 
@@ -332,7 +335,7 @@ def shap_values(lots: DataFrame, model: TreeModel, key: str = "lot_no", tables:
         ]
     )
     cols = list(dict.fromkeys([key, *model.inputs]))
-    return lots.select(*cols).mapInPandas(_shap_batches(btab, key), schema)
+    return spread(lots.select(*cols)).mapInPandas(_shap_batches(btab, key), schema)
 
 
 def _interaction_batches(btab, key: str):
@@ -376,7 +379,7 @@ def interaction_values(lots: DataFrame, model: TreeModel, key: str = "lot_no", t
         ]
     )
     cols = list(dict.fromkeys([key, *model.inputs]))
-    return lots.select(*cols).mapInPandas(_interaction_batches(btab, key), schema)
+    return spread(lots.select(*cols)).mapInPandas(_interaction_batches(btab, key), schema)
 
 
 def _strength_batches(btab):
@@ -421,7 +424,7 @@ def interaction_strength(lots: DataFrame, model: TreeModel, tables: ShapTables |
             T.StructField("n", T.LongType()),
         ]
     )
-    partial = lots.select(*model.inputs).mapInPandas(_strength_batches(btab), schema)
+    partial = spread(lots.select(*model.inputs)).mapInPandas(_strength_batches(btab), schema)
     agg = partial.groupBy("feature_a", "feature_b").agg(F.sum("abs_sum").alias("s"), F.sum("n").alias("n"))
     return agg.select(
         "feature_a",

@@ -258,6 +258,14 @@ def with_prediction(df: DataFrame, model: TreeModel, out: str = "predicted_defec
     return df.withColumn(out, predict(inputs))
 
 
+def spread(lots: DataFrame) -> DataFrame:
+    """The lots dealt out evenly over all cores.
+
+    A lot table is small, so Spark keeps it in few partitions, however long the work on each lot takes.
+    """
+    return lots.repartition(2 * lots.sparkSession.sparkContext.defaultParallelism)
+
+
 def _staged_batches(bmodel, target: str):
     def staged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = bmodel.value

@@ -80,10 +80,14 @@ def _log_density(x: np.ndarray, centres: np.ndarray, width: float) -> np.ndarray
 
     One even kernel over [0, 1] joins them, so no point is ruled out. Missing centres count as even kernels too.
     """
-    total = np.ones_like(x)
+    total, gaps = np.ones_like(x), np.isnan(centres).any()
     for trial in range(centres.shape[1]):
         away = (x - centres[:, trial, :, None]) / np.float32(width)
-        total += np.nan_to_num(np.exp(-0.5 * away * away) / np.float32(width * np.sqrt(2 * np.pi)), nan=1.0)
+        kernel = -0.5 * away
+        kernel *= away
+        np.exp(kernel, out=kernel)
+        kernel /= np.float32(width * np.sqrt(2 * np.pi))
+        total += np.nan_to_num(kernel, nan=1.0) if gaps else kernel
     return np.log(total / (centres.shape[1] + 1))
 
 
@@ -184,7 +188,7 @@ def search_trials(
     settings = "".join(f", `{f}` double" for f in bounds)
     schema = f"{LOT} string, trial int, rank int, {PRED} double, baseline_prediction double{settings}"
     cols = list(dict.fromkeys([LOT, *model.inputs, *bounds]))
-    return lots.select(*cols).mapInPandas(_search_batches(held, bounds, n_trials, seed, start, step, points, good_share, width), schema)
+    return M.spread(lots.select(*cols)).mapInPandas(_search_batches(held, bounds, n_trials, seed, start, step, points, good_share, width), schema)
 
 
 def best_settings(trials: DataFrame, tunable: Sequence[str]) -> DataFrame:

@@ -70,7 +70,8 @@ def model_reports(spark: SparkSession, lots: DataFrame, model: M.TreeModel, tags
         search_lots = search_lots.where(F.col(S.LOT).isin(*lot_ids))
     if max_lots is not None:
         search_lots = search_lots.orderBy(S.LOT).limit(max_lots)
-    best = S.best_settings(S.search_trials(search_lots, model, bounds), list(bounds))
+    # Stored, because a sort reads its input twice and the search would run each time.
+    best = S.best_settings(S.search_trials(search_lots, model, bounds), list(bounds)).checkpoint()
     reports = {
         "metrics": RP.error_metrics(scored, group="split", constant_target="one_or_zero"),
         "feature_importance": RP.gain_importance(nodes),

@@ -15,6 +15,7 @@ from kilnwise.operators import attribution as A
 from kilnwise.operators import lots as L
 from kilnwise.operators import model as M
 from kilnwise.operators import readings as R
+from kilnwise.operators import search as S
 from kilnwise.operators.model_checks import check_models
 from kilnwise.plans import modeling, prepare
 from kilnwise.schemas import TREE_NODES
@@ -123,3 +124,25 @@ def test_scoring_holds_a_block_of_rows(monkeypatch):
     X = np.random.default_rng(1).random((1300, 3))
     assert M.predict_rate(model, X) == pytest.approx((model.base_score + values(model, X).sum(axis=1)) / model.scale_factor)
     assert max(sizes) <= M.ROWS_AT_ONCE and sum(sizes) == 1300
+
+
+def test_attributions_are_laid_out_a_block_of_lots_at_a_time():
+    model = small_model(2)
+    lots = pd.DataFrame(np.random.default_rng(1).random((600, 3)), columns=model.inputs).assign(lot_no=[f"L{i}" for i in range(600)])
+    tab = A.build_tables(model)
+    parts = list(A._shap_batches(SimpleNamespace(value=tab), "lot_no")(iter([lots])))
+    assert max(map(len, parts)) <= A.ROW_BLOCK * len(tab.names)
+    whole = A.shap_matrix(tab, M.feature_matrix(lots, model.inputs))[:, [tab.inputs.index(f) for f in tab.names]] / tab.scale
+    assert pd.concat(parts)["shap_value"].to_numpy() == pytest.approx(whole.ravel())
+
+
+@pytest.mark.parametrize("work", ["search", "attributions", "interactions"])
+def test_lots_in_one_partition_are_worked_on_by_all_cores(spark, work):
+    model = small_model(2)
+    rows = [(f"L{i}", *map(float, x)) for i, x in enumerate(np.random.default_rng(1).random((200, 3)))]
+    lots, bounds = spark.createDataFrame(rows, "lot_no string, x0 double, x1 double, x2 double").coalesce(1), {"x0": (0.0, 1.0)}
+    done = {
+        "search": lambda: S.search_trials(lots, model, bounds, 12),
+        "attributions": lambda: A.shap_values(lots, model), "interactions": lambda: A.interaction_values(lots, model),
+    }[work]()
+    assert done.select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism
