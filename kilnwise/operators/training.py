@@ -26,7 +26,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -271,11 +272,12 @@ def _bins_of(X: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
 
 def _reached(tree: dict, bins: np.ndarray) -> np.ndarray:
     """Node id that each binned row ends in."""
-    node = np.zeros(len(bins), dtype=np.int64)
+    node, flat = np.zeros(len(bins), dtype=np.int64), bins.ravel()
+    first, feat = np.arange(len(bins)) * bins.shape[1], np.maximum(tree["feat"], 0)
+    # A leaf is its own child, so a row that has reached one stays there.
     for _ in range(tree["depth"]):
-        f = tree["feat"][node]
-        left = bins[np.arange(len(bins)), np.maximum(f, 0)] <= tree["bin"][node]
-        node = np.where(f >= 0, np.where(left, tree["left"][node], tree["right"][node]), node)
+        left = flat.take(first + feat.take(node)) <= tree["bin"].take(node)
+        node = np.where(left, tree["left"].take(node), tree["right"].take(node))
     return node
 
 
@@ -382,6 +384,15 @@ def _binned(prepared: DataFrame, features: Sequence[str], cuts: list[np.ndarray]
     return rows.mapInPandas(run, _BLOCKS).checkpoint()
 
 
+def _held(rows: DataFrame) -> RDD:
+    """The stored blocks kept as Python wrote them, so that no job turns them from Spark's rows into Python's again."""
+    return rows.rdd.map(_plain).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _plain(block: Row) -> Row:
+    return Row(**{name: bytes(part) for name, part in block.asDict().items()})
+
+
 def fit_boosted_models(prepared: DataFrame, features: Sequence[str], settings: Sequence[BoostParams]) -> list[Boosted]:
     """Grow one model per entry of ``settings`` over the same rows, all in the same Spark jobs.
 
@@ -405,7 +416,7 @@ def fit_boosted_models(prepared: DataFrame, features: Sequence[str], settings: S
     rngs = [np.random.default_rng(p.seed) for p in settings]
     has_valid = not prepared.where("_valid").isEmpty()
     rows = _binned(prepared, features, cuts, [base] * len(models))
-    stored = rows.rdd
+    stored = _held(rows)
     recent: list[list[dict]] = [[] for _ in models]
 
     def summed(tasks: dict[int, dict]) -> dict[int, list[np.ndarray]]:
@@ -444,8 +455,10 @@ def fit_boosted_models(prepared: DataFrame, features: Sequence[str], settings: S
         if max(map(len, recent)) >= REFRESH:
             held = spark.sparkContext.broadcast({"features": n_f, "recent": recent})
             rows = rows.mapInPandas(_refreshed(held), _BLOCKS).checkpoint()
-            stored = rows.rdd
+            stored.unpersist()
+            stored = _held(rows)
             recent = [[] for _ in models]
+    stored.unpersist()
     return models
 
 

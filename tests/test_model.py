@@ -285,6 +285,18 @@ def test_models_that_grow_together_match_plain_boosting(spark, monkeypatch):
         assert len(model.trees) == p.n_trees and 1 <= model.rounds <= p.n_trees
 
 
+def test_training_blocks_are_kept_only_while_models_grow(spark, monkeypatch):
+    # Made-up rows; margins are stored anew after every second tree.
+    monkeypatch.setattr(TR, "REFRESH", 2)
+    kept, held = [], TR._held
+    monkeypatch.setattr(TR, "_held", lambda rows: kept.append(held(rows)) or kept[-1])
+    rows = [(float(i % 9), float(i % 5), i % 4 == 0, i) for i in range(80)]
+    prepared = spark.createDataFrame(rows, "a double, _y double, _valid boolean, _h long")
+    TR.fit_boosted_models(prepared, ["a"], [TR.BoostParams(n_trees=3, max_depth=2)])
+    assert len(kept) == 2 and not any(rdd.getStorageLevel().useMemory for rdd in kept)
+    assert all(isinstance(part, bytes) for block in kept[0].collect() for part in block)
+
+
 def test_exact_tree_matches_a_search_over_all_splits(spark):
     # Made-up lots with repeated values, in so many partitions that features straddle their edges.
     rng = np.random.default_rng(8)
