@@ -69,7 +69,7 @@ def score_candidates(
     """
     tunable = list(bounds)
     others = [c for c in lots.columns if c not in tunable]
-    trials = lots.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(n_trials - 1))))
+    trials = M.spread(lots).withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(n_trials - 1))))
     cand = trials.select(*others, "trial", *_trial_values(seed, bounds))
     scored = M.with_prediction(cand, model, PRED)
     return scored.select(LOT, F.col("trial").cast("int").alias("trial"), PRED, *tunable)

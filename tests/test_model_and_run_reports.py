@@ -136,13 +136,13 @@ def test_attributions_are_laid_out_a_block_of_lots_at_a_time():
     assert pd.concat(parts)["shap_value"].to_numpy() == pytest.approx(whole.ravel())
 
 
-@pytest.mark.parametrize("work", ["search", "attributions", "interactions"])
+@pytest.mark.parametrize("work", ["search", "candidates", "attributions", "interactions"])
 def test_lots_in_one_partition_are_worked_on_by_all_cores(spark, work):
     model = small_model(2)
     rows = [(f"L{i}", *map(float, x)) for i, x in enumerate(np.random.default_rng(1).random((200, 3)))]
     lots, bounds = spark.createDataFrame(rows, "lot_no string, x0 double, x1 double, x2 double").coalesce(1), {"x0": (0.0, 1.0)}
     done = {
-        "search": lambda: S.search_trials(lots, model, bounds, 12),
+        "search": lambda: S.search_trials(lots, model, bounds, 12), "candidates": lambda: S.score_candidates(lots, model, bounds, 3),
         "attributions": lambda: A.shap_values(lots, model), "interactions": lambda: A.interaction_values(lots, model),
     }[work]()
     assert done.select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism
