@@ -41,6 +41,7 @@ from kilnwise.sources.workspace import ship_package
 # Rows per block inside a batch: bounds the (rows x leaf-features) work arrays.
 ROW_BLOCK = 256
 PAIR_ROW_BLOCK = 32
+PAIR_CELLS = 1 << 19
 # Path features per leaf up to which contributions are tabulated; cells per block beyond.
 TABULATED = 6
 CELLS = 1 << 22
@@ -244,9 +245,9 @@ def _contributions(tab: ShapTables, X: np.ndarray, pairs: bool) -> np.ndarray:
     return out * tab.leaf_value[leaf] * gap[:, a] * (gap[:, b] if pairs else 1)
 
 
-def _row_blocks(n: int, most: int, width: int) -> Iterator[slice]:
-    """Slices of at most ``most`` rows and about CELLS cells."""
-    step = max(1, min(most, CELLS // max(1, width)))
+def _row_blocks(n: int, most: int, width: int, cells: int = CELLS) -> Iterator[slice]:
+    """Slices of at most ``most`` rows and about ``cells`` cells."""
+    step = max(1, min(most, cells // max(1, width)))
     for at in range(0, n, step):
         yield slice(at, at + step)
 
@@ -277,7 +278,7 @@ def interaction_tensor(tab: ShapTables, X: np.ndarray, shap: np.ndarray) -> np.n
         flat_sorted = flat[order]
         starts = np.flatnonzero(np.r_[True, flat_sorted[1:] != flat_sorted[:-1]])
         flat_out = out.reshape(n, u * u)
-        for rows in _row_blocks(n, PAIR_ROW_BLOCK, len(order)):
+        for rows in _row_blocks(n, PAIR_ROW_BLOCK, len(order), PAIR_CELLS):
             flat_out[rows, flat_sorted[starts]] = np.add.reduceat(_contributions(tab, X[rows], pairs=True)[:, order], starts, axis=1)
     diag = shap[:, tab.used] - out.sum(axis=2)
     idx = np.arange(u)

@@ -136,6 +136,15 @@ def test_attributions_are_laid_out_a_block_of_lots_at_a_time():
     assert pd.concat(parts)["shap_value"].to_numpy() == pytest.approx(whole.ravel())
 
 
+def test_pairs_of_features_fill_small_arrays(monkeypatch):
+    monkeypatch.setattr(A, "PAIR_CELLS", 60)
+    model, sizes, contributions = small_model(2), [], A._contributions
+    monkeypatch.setattr(A, "_contributions", lambda tab, X, pairs: sizes.append((len(X), pairs)) or contributions(tab, X, pairs))
+    tab, X = A.build_tables(model), np.random.default_rng(1).random((100, 3))
+    A.interaction_tensor(tab, X, A.shap_matrix(tab, X))
+    assert max(n for n, pairs in sizes if pairs) <= max(1, 60 // len(tab.pair_leaf))
+
+
 @pytest.mark.parametrize("work", ["search", "candidates", "attributions", "interactions"])
 def test_lots_in_one_partition_are_worked_on_by_all_cores(spark, work):
     model = small_model(2)
