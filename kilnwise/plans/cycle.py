@@ -103,7 +103,7 @@ def run_full_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Returns one row per table the cycle wrote (report, path, rows).
     """
     out_dir = out_dir or new_run_dir(spark, "cycle")
-    lots = prepare_lot_dataset(spark, data_dir, os.path.join(out_dir, "prepare")).checkpoint(eager=True)
+    lots = M.spread(prepare_lot_dataset(spark, data_dir, os.path.join(out_dir, "prepare"))).checkpoint(eager=True)
     model, _metrics = train_model(spark, lots, os.path.join(out_dir, "models"))
     reports = model_reports(spark, lots, model, tables.sensor_tags(spark, data_dir), **options)
     return _write_all(spark, reports, os.path.join(out_dir, "reports"), model.model_id)
@@ -112,7 +112,7 @@ def run_full_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def write_model_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every report of the latest saved model, written under its model_id."""
     out_dir = out_dir or new_run_dir(spark, "reports")
-    lots = split_lot_dataset(spark, data_dir).drop("stratum").checkpoint(eager=True)
+    lots = M.spread(split_lot_dataset(spark, data_dir).drop("stratum")).checkpoint(eager=True)
     model = load_latest(spark, data_dir)
     reports = model_reports(spark, lots, model, tables.sensor_tags(spark, data_dir))
     return _write_all(spark, reports, out_dir, model.model_id)

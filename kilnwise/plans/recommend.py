@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kilnwise.operators import features as FT
 from kilnwise.operators import search as S
 from kilnwise.operators.lots import lot_columns
+from kilnwise.operators.model import spread
 from kilnwise.operators.ranges import safe_ranges
 from kilnwise.plans.modeling import load_latest
 from kilnwise.plans.prepare import lot_table, split_lot_dataset
@@ -30,7 +31,7 @@ def tunable_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _setup(spark: SparkSession, data_dir: str, split: str | None = None, model_id: str | None = None, model_dir: str | None = None):
     """Lots (optionally one split), the latest model and train-split bounds."""
-    lots = split_lot_dataset(spark, data_dir).checkpoint(eager=True)
+    lots = spread(split_lot_dataset(spark, data_dir)).checkpoint(eager=True)
     tunable = [f for f, _ in FT.tunable_features(tables.sensor_tags(spark, data_dir), lots.columns)]
     bounds = S.train_bounds(lots.where(F.col("split") == "train"), tunable)
     model = load_latest(spark, model_dir or data_dir, model_id)

@@ -17,7 +17,7 @@ from kilnwise.operators import model as M
 from kilnwise.operators import readings as R
 from kilnwise.operators import search as S
 from kilnwise.operators.model_checks import check_models
-from kilnwise.plans import modeling, prepare
+from kilnwise.plans import modeling, prepare, recommend
 from kilnwise.schemas import TREE_NODES
 from kilnwise.sources import tables
 from tests.helpers import label, labels_df, reading, readings_df
@@ -145,13 +145,18 @@ def test_pairs_of_features_fill_small_arrays(monkeypatch):
     assert max(n for n, pairs in sizes if pairs) <= max(1, 60 // len(tab.pair_leaf))
 
 
-@pytest.mark.parametrize("work", ["search", "candidates", "attributions", "interactions"])
+@pytest.mark.parametrize("work", ["candidates", "attributions", "interactions"])
 def test_lots_in_one_partition_are_worked_on_by_all_cores(spark, work):
     model = small_model(2)
     rows = [(f"L{i}", *map(float, x)) for i, x in enumerate(np.random.default_rng(1).random((200, 3)))]
     lots, bounds = spark.createDataFrame(rows, "lot_no string, x0 double, x1 double, x2 double").coalesce(1), {"x0": (0.0, 1.0)}
     done = {
-        "search": lambda: S.search_trials(lots, model, bounds, 12), "candidates": lambda: S.score_candidates(lots, model, bounds, 3),
+        "candidates": lambda: S.score_candidates(lots, model, bounds, 3),
         "attributions": lambda: A.shap_values(lots, model), "interactions": lambda: A.interaction_values(lots, model),
     }[work]()
     assert done.select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism
+
+
+def test_lots_to_search_are_stored_for_all_cores(spark, small_dir):
+    lots, _, _ = recommend._setup(spark, small_dir)
+    assert lots.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
