@@ -38,19 +38,26 @@ from pyspark.sql import types as T
 from kilnwise.operators.model import TreeModel, feature_matrix, row_blocks, spread
 from kilnwise.sources.workspace import ship_package
 
-# Rows per block inside a batch: bounds the (rows x leaf-features) work arrays.
+# Rows per block inside a batch, and cells of a block's (rows x leaf-features) and (rows x pairs) work arrays.
+# With a large model a few rows fill the cells, so a task with many lots needs hardly more memory than one with few.
 ROW_BLOCK = 256
 PAIR_ROW_BLOCK = 32
+CELLS = 1 << 19
 PAIR_CELLS = 1 << 19
-# Path features per leaf up to which contributions are tabulated; cells per block beyond.
+# Path features per leaf up to which contributions are tabulated.
 TABULATED = 6
-CELLS = 1 << 22
 # Stands in for a factor of 0, so that a product can be divided by it.
 _LEAST = 1e-60
 
 
 @dataclass
 class ShapTables:
+    """Path features of all leaves (``group_*``), and unordered pairs of them within a leaf (``pair_*``).
+
+    ``by_feat`` orders the path features by feature, and ``phi`` has its rows in that order; the
+    pairs lie ordered by their two features. Sums over leaves then run over neighbours.
+    """
+
     inputs: list[str]
     names: list[str]
     used: list[int]
@@ -67,6 +74,8 @@ class ShapTables:
     group_bit: np.ndarray
     leaf_start: np.ndarray
     group_z: np.ndarray
+    by_feat: np.ndarray
+    feat_start: np.ndarray
     leaf_value: np.ndarray
     tabulated: bool
     phi: np.ndarray
@@ -74,6 +83,7 @@ class ShapTables:
     pair_groups: np.ndarray
     pair_fa: np.ndarray
     pair_fb: np.ndarray
+    pair_start: np.ndarray
     inter: np.ndarray
 
 
@@ -96,6 +106,11 @@ def _quadrature(d: int) -> list[tuple[float, float]]:
     return list(zip((t + 1) / 2, w / 2, strict=True))
 
 
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)][: len(keys[0])])
+
+
 def _pattern_tables(Z: np.ndarray, V: np.ndarray, d: int):
     """Main and pairwise contributions of leaves with d path features, per pattern."""
     o = (np.arange(1 << d)[:, None] >> np.arange(d)) & 1
@@ -179,7 +194,7 @@ def build_tables(model: TreeModel) -> ShapTables:
                 phi_rows.append(row)
         for a in range(d):
             for b in range(d):
-                if a == b:
+                if feats[a] >= feats[b]:
                     continue
                 pair_leaf.append(n)
                 pair_groups.append((leaf_start[n] + a, leaf_start[n] + b))
@@ -191,6 +206,10 @@ def build_tables(model: TreeModel) -> ShapTables:
                     inter_rows.append(row)
 
     used = sorted({f for _, feats, _, _ in leaves for f in feats})
+    by_feat = np.argsort(np.array(group_feat, dtype=np.int64), kind="stable")
+    fa, fb = np.array(pair_fa, dtype=np.int64), np.array(pair_fb, dtype=np.int64)
+    by_pair = np.lexsort((fb, fa))
+    fa, fb = fa[by_pair], fb[by_pair]
     return ShapTables(
         inputs=list(model.inputs),
         names=list(model.feature_names),
@@ -208,14 +227,17 @@ def build_tables(model: TreeModel) -> ShapTables:
         group_bit=np.array(group_bit, dtype=np.int64),
         leaf_start=np.array(leaf_start, dtype=np.int64),
         group_z=np.array(group_z),
+        by_feat=by_feat,
+        feat_start=_run_starts(np.array(group_feat, dtype=np.int64)[by_feat]),
         leaf_value=np.array([leaf[0] for leaf in leaves]),
         tabulated=tabulated,
-        phi=np.array(phi_rows).reshape(len(phi_rows), max_pat),
-        pair_leaf=np.array(pair_leaf, dtype=np.int64),
-        pair_groups=np.array(pair_groups, dtype=np.int64).reshape(-1, 2),
-        pair_fa=np.array(pair_fa, dtype=np.int64),
-        pair_fb=np.array(pair_fb, dtype=np.int64),
-        inter=np.array(inter_rows).reshape(len(inter_rows), max_pat),
+        phi=np.array(phi_rows).reshape(len(phi_rows), max_pat)[by_feat if tabulated else []],
+        pair_leaf=np.array(pair_leaf, dtype=np.int64)[by_pair],
+        pair_groups=np.array(pair_groups, dtype=np.int64).reshape(-1, 2)[by_pair],
+        pair_fa=fa,
+        pair_fb=fb,
+        pair_start=_run_starts(fa, fb),
+        inter=np.array(inter_rows).reshape(len(inter_rows), max_pat)[by_pair if tabulated else []],
     )
 
 
@@ -228,13 +250,15 @@ def _satisfied(tab: ShapTables, X: np.ndarray) -> np.ndarray:
 
 
 def _contributions(tab: ShapTables, X: np.ndarray, pairs: bool) -> np.ndarray:
-    """(rows x path features, or x pairs of them) contributions, looked up or integrated."""
+    """(rows x path features by feature, or x pairs of them) contributions, looked up or integrated."""
     o = _satisfied(tab, X)
     if tab.tabulated:
         pattern = np.add.reduceat(o * tab.group_bit[None, :], tab.leaf_start, axis=1)
-        leaf, table = (tab.pair_leaf, tab.inter) if pairs else (tab.group_leaf, tab.phi)
-        return table[np.arange(len(leaf))[None, :], pattern[:, leaf]]
-    a, b = tab.pair_groups.T if pairs else (np.arange(len(tab.group_leaf)), None)
+        leaf, table = (tab.pair_leaf, tab.inter) if pairs else (tab.group_leaf[tab.by_feat], tab.phi)
+        cell = pattern.take(leaf, axis=1)
+        cell += np.arange(len(leaf)) * table.shape[1]
+        return table.take(cell)
+    a, b = tab.pair_groups.T if pairs else (tab.by_feat, None)
     leaf = tab.group_leaf[a]
     out = np.zeros((len(X), len(a)))
     for t, w in _quadrature(int(np.bincount(tab.group_leaf).max())):
@@ -245,7 +269,7 @@ def _contributions(tab: ShapTables, X: np.ndarray, pairs: bool) -> np.ndarray:
     return out * tab.leaf_value[leaf] * gap[:, a] * (gap[:, b] if pairs else 1)
 
 
-def _row_blocks(n: int, most: int, width: int, cells: int = CELLS) -> Iterator[slice]:
+def _row_blocks(n: int, most: int, width: int, cells: int) -> Iterator[slice]:
     """Slices of at most ``most`` rows and about ``cells`` cells."""
     step = max(1, min(most, cells // max(1, width)))
     for at in range(0, n, step):
@@ -258,11 +282,9 @@ def shap_matrix(tab: ShapTables, X: np.ndarray) -> np.ndarray:
     out = np.zeros((n, len(tab.inputs)))
     if len(tab.group_leaf) == 0 or n == 0:
         return out
-    order = np.argsort(tab.group_feat, kind="stable")
-    feats_sorted = tab.group_feat[order]
-    starts = np.flatnonzero(np.r_[True, feats_sorted[1:] != feats_sorted[:-1]])
-    for rows in _row_blocks(n, ROW_BLOCK, len(order)):
-        out[rows, feats_sorted[starts]] = np.add.reduceat(_contributions(tab, X[rows], pairs=False)[:, order], starts, axis=1)
+    feats = tab.group_feat[tab.by_feat[tab.feat_start]]
+    for rows in _row_blocks(n, ROW_BLOCK, len(tab.by_feat), CELLS):
+        out[rows, feats] = np.add.reduceat(_contributions(tab, X[rows], pairs=False), tab.feat_start, axis=1)
     return out
 
 
@@ -270,16 +292,11 @@ def interaction_tensor(tab: ShapTables, X: np.ndarray, shap: np.ndarray) -> np.n
     """(rows x used x used) interaction values in scaled units, diagonal completed."""
     n = X.shape[0]
     u = len(tab.used)
-    pos = {f: i for i, f in enumerate(tab.used)}
     out = np.zeros((n, u, u))
     if len(tab.pair_leaf):
-        flat = np.array([pos[a] * u + pos[b] for a, b in zip(tab.pair_fa, tab.pair_fb)])
-        order = np.argsort(flat, kind="stable")
-        flat_sorted = flat[order]
-        starts = np.flatnonzero(np.r_[True, flat_sorted[1:] != flat_sorted[:-1]])
-        flat_out = out.reshape(n, u * u)
-        for rows in _row_blocks(n, PAIR_ROW_BLOCK, len(order), PAIR_CELLS):
-            flat_out[rows, flat_sorted[starts]] = np.add.reduceat(_contributions(tab, X[rows], pairs=True)[:, order], starts, axis=1)
+        a, b = (np.searchsorted(tab.used, f[tab.pair_start]) for f in (tab.pair_fa, tab.pair_fb))
+        for rows in _row_blocks(n, PAIR_ROW_BLOCK, len(tab.pair_leaf), PAIR_CELLS):
+            out[rows, a, b] = out[rows, b, a] = np.add.reduceat(_contributions(tab, X[rows], pairs=True), tab.pair_start, axis=1)
     diag = shap[:, tab.used] - out.sum(axis=2)
     idx = np.arange(u)
     out[:, idx, idx] = diag
@@ -391,10 +408,10 @@ def _strength_batches(btab):
         for pdf in batches:
             if pdf.empty or u == 0:
                 continue
-            X = feature_matrix(pdf, tab.inputs)
             total = np.zeros((u, u))
-            for rows in row_blocks(len(X), ROW_BLOCK):
-                total += np.abs(interaction_tensor(tab, X[rows], shap_matrix(tab, X[rows]))).sum(axis=0) / tab.scale
+            for rows in row_blocks(len(pdf), PAIR_ROW_BLOCK):
+                X = feature_matrix(pdf.iloc[rows], tab.inputs)
+                total += np.abs(interaction_tensor(tab, X, shap_matrix(tab, X))).sum(axis=0) / tab.scale
             yield pd.DataFrame(
                 {
                     "feature_a": np.repeat(names, u),

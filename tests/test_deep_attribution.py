@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from kilnwise.operators import attribution as A
@@ -58,3 +61,32 @@ def test_a_model_of_depth_twelve_is_explained_quickly():
     assert tab.base + shap.sum(axis=1) == pytest.approx(M.predict_rate(model, X))
     assert inter == pytest.approx(inter.transpose(0, 2, 1))
     assert inter.sum(axis=2) == pytest.approx(shap[:4, tab.used])
+
+
+def test_many_lots_need_no_more_memory_than_few():
+    """A large made-up model: the arrays of a block are full with a few lots, whatever the batch holds."""
+    model = deep_model(5, 100)
+    held = SimpleNamespace(value=A.build_tables(model))
+
+    def peak(n_lots: int) -> int:
+        lots = pd.DataFrame(np.random.default_rng(0).random((n_lots, len(model.inputs))), columns=model.inputs)
+        tracemalloc.start()
+        (strength,) = A._strength_batches(held)(iter([lots]))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert (strength["n"] == n_lots).all()
+        return most
+
+    peak(1)
+    assert peak(400) < 1.2 * peak(40)
+
+
+def test_a_model_without_pairs_or_splits_is_explained():
+    """Made-up models: one split in a tree, and none."""
+    for depth in (1, 0):
+        model = deep_model(depth, 2)
+        X = np.random.default_rng(0).random((5, len(model.inputs)))
+        tab = A.build_tables(model)
+        shap = A.shap_matrix(tab, X)
+        assert tab.base + shap.sum(axis=1) == pytest.approx(M.predict_rate(model, X))
+        assert A.interaction_tensor(tab, X, shap).sum(axis=2) == pytest.approx(shap[:, tab.used])
